@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwise.functions.expressions import DEFAULT_AS_OF
 from screenwise.functions.filters import Filters
-from screenwise.operators import reports
+from screenwise.operators import periods, reports, risk
 from screenwise.sources.tables import load_tables
 
 
@@ -90,3 +90,66 @@ def headcount(spark: SparkSession, path: str) -> DataFrame:
 def multi_value_visit_counts(spark: SparkSession, path: str,
                              categories=("EMPLOYEE", "DEPENDENT"), stations=()) -> DataFrame:
     return reports.multi_value_visit_counts(load_tables(spark, path), categories, stations)
+
+
+# ---------------------------------------------------------------- periods
+
+def participation_periods(spark: SparkSession, path: str,
+                          filters: Filters = Filters()) -> DataFrame:
+    return periods.participation_periods(load_tables(spark, path), filters)
+
+
+def latest_period(spark: SparkSession, path: str) -> DataFrame:
+    return periods.latest_period(load_tables(spark, path))
+
+
+def latest_period_abnormal(spark: SparkSession, path: str, vital: str = "rbs",
+                           category: str | None = None) -> DataFrame:
+    return periods.latest_period_abnormal(load_tables(spark, path), vital, category)
+
+
+# ---------------------------------------------------------------- risk
+
+def abnormal_reading_counts(spark: SparkSession, path: str,
+                            filters: Filters = Filters()) -> DataFrame:
+    return risk.abnormal_reading_counts(load_tables(spark, path), filters)
+
+
+def cumulative_risk(spark: SparkSession, path: str, filters: Filters = Filters(),
+                    limit: int = 100) -> DataFrame:
+    return risk.cumulative_risk(load_tables(spark, path), filters, limit)
+
+
+def multi_visit_persons(spark: SparkSession, path: str, filters: Filters = Filters(),
+                        min_visits: int = 2, limit: int = 100) -> DataFrame:
+    return risk.multi_visit_persons(load_tables(spark, path), filters, min_visits, limit)
+
+
+def person_risk(spark: SparkSession, path: str, filters: Filters = Filters()) -> DataFrame:
+    return risk.person_risk(load_tables(spark, path), filters)
+
+
+def population_health(spark: SparkSession, path: str, filters: Filters = Filters()) -> DataFrame:
+    return risk.population_health(load_tables(spark, path), filters)
+
+
+def status_distribution(spark: SparkSession, path: str, filters: Filters = Filters()) -> DataFrame:
+    return risk.status_distribution(load_tables(spark, path), filters)
+
+
+def high_risk_persons(spark: SparkSession, path: str, filters: Filters = Filters()) -> DataFrame:
+    return risk.high_risk_persons(load_tables(spark, path), filters)
+
+
+def risk_cohort(spark: SparkSession, path: str, level: str = "HIGH",
+                category: str | None = None) -> DataFrame:
+    return risk.risk_cohort(load_tables(spark, path), level, category)
+
+
+def recent_abnormal_pattern(spark: SparkSession, path: str, filters: Filters = Filters(),
+                            vital: str = "rbs", n: int = 2) -> DataFrame:
+    return risk.recent_abnormal_pattern(load_tables(spark, path), filters, vital, n)
+
+
+def vital_status_history(spark: SparkSession, path: str, vital: str = "bp") -> DataFrame:
+    return risk.vital_status_history(load_tables(spark, path), vital)
