@@ -22,19 +22,26 @@ from screenwise.sources.tables import Tables
 PERSON_COLUMNS = ("full_name", "id_number", "phone_number", "category", "station", "gender")
 
 
-def recency_order() -> list[Column]:
+# Columns that break ties between visits with equal time and id (repeated
+# rows), so that ranks are the same on every run and partitioning.
+TIE_BREAK_COLUMNS = ("bp_id", "bmi_id", "rbs_id", "systolic", "diastolic", "weight", "height",
+                     "bmi_value", "rbs_value")
+
+
+def recency_order(columns=TIE_BREAK_COLUMNS) -> list[Column]:
     """Newest visit first: time descending with unknown times first, then id descending.
 
-    The label ids break remaining ties so that repeated rows order the same
-    way on every run.
+    The remaining ``columns`` (ascending, nulls first) break ties between
+    repeated rows.
     """
-    return [F.col("posted_on").desc_nulls_first(), F.col("id").desc(),
-            F.col("bp_id").asc(), F.col("bmi_id").asc(), F.col("rbs_id").asc()]
+    return ([F.col("posted_on").desc_nulls_first(), F.col("id").desc()]
+            + [F.col(c).asc_nulls_first() for c in columns])
 
 
 def ranked(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Number each person's visits from the newest (``rank``), optionally keeping the first ``limit``."""
-    w = Window.partitionBy("client_id").orderBy(*recency_order())
+    ties = [c for c in TIE_BREAK_COLUMNS if c in df.columns]
+    w = Window.partitionBy("client_id").orderBy(*recency_order(ties))
     out = df.withColumn("rank", F.row_number().over(w))
     if limit is not None:
         out = out.where(F.col("rank") <= limit)
@@ -214,8 +221,9 @@ WHERE v.deleted = false AND v.status = true AND p.deleted = false AND p.status =
 def _person_risk_sql() -> str:
     # Lists ordered newest first; the vote reads the first three entries.
     lists = ", ".join(
-        f"list(trim({a}.title) ORDER BY v.posted_on DESC NULLS FIRST, v.id DESC, v.bp_id, v.bmi_id,"
-        f" v.rbs_id) AS {t}_list" for a, t in (("b", "bp"), ("m", "bmi"), ("r", "rbs")))
+        f"list(trim({a}.title) ORDER BY v.posted_on DESC NULLS FIRST, v.id DESC, "
+        "v.bp_id ASC NULLS FIRST, v.bmi_id ASC NULLS FIRST, v.rbs_id ASC NULLS FIRST)"
+        f" AS {t}_list" for a, t in (("b", "bp"), ("m", "bmi"), ("r", "rbs")))
     h = f"""
 WITH h AS (
   SELECT p.id AS client_id, any_value(p.full_name) AS full_name, any_value(p.id_number) AS id_number,
@@ -422,7 +430,8 @@ WITH s AS (
   SELECT p.id AS client_id, p.full_name, p.id_number, p.phone_number, c.title AS category,
     coalesce(s.title, 'Unknown') AS station, g.title AS gender, v.posted_on, trim(r.title) AS t,
     row_number() OVER (PARTITION BY p.id ORDER BY v.posted_on DESC NULLS FIRST, v.id DESC,
-                       v.bp_id, v.bmi_id, v.rbs_id) AS rn,
+                       v.bp_id ASC NULLS FIRST, v.bmi_id ASC NULLS FIRST,
+                       v.rbs_id ASC NULLS FIRST) AS rn,
     count(*) OVER (PARTITION BY p.id) AS total_visits
   """ + _CLIENT_ACTIVE_LABELLED + """)
 SELECT client_id, any_value(full_name), any_value(id_number), any_value(phone_number),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwise.functions.expressions import DEFAULT_AS_OF
 from screenwise.functions.filters import Filters
-from screenwise.operators import periods, reports, risk
+from screenwise.operators import listings, periods, reports, risk
 from screenwise.sources.tables import load_tables
 
 
@@ -153,3 +153,75 @@ def recent_abnormal_pattern(spark: SparkSession, path: str, filters: Filters = F
 
 def vital_status_history(spark: SparkSession, path: str, vital: str = "bp") -> DataFrame:
     return risk.vital_status_history(load_tables(spark, path), vital)
+
+
+# ---------------------------------------------------------------- listings
+
+def list_stations_categories(spark: SparkSession, path: str) -> DataFrame:
+    return listings.list_stations_categories(load_tables(spark, path))
+
+
+def lookup_values(spark: SparkSession, path: str, test: str | None = None) -> DataFrame:
+    return listings.lookup_values(load_tables(spark, path), test)
+
+
+def staff_by_role(spark: SparkSession, path: str, role: str | None = "FieldAgent") -> DataFrame:
+    return listings.staff_by_role(load_tables(spark, path), role)
+
+
+def field_agents(spark: SparkSession, path: str) -> DataFrame:
+    return listings.field_agents(load_tables(spark, path))
+
+
+def staff_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return listings.staff_profiles(load_tables(spark, path))
+
+
+def staff_role_lists(spark: SparkSession, path: str) -> DataFrame:
+    return listings.staff_role_lists(load_tables(spark, path))
+
+
+def audit_trail(spark: SparkSession, path: str, user_id=None, action=None, start=None,
+                end=None, limit: int = 100) -> DataFrame:
+    return listings.audit_trail(load_tables(spark, path), user_id, action, start, end, limit)
+
+
+def failed_login_attempts(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
+    return listings.failed_login_attempts(load_tables(spark, path), limit)
+
+
+def person_profiles(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return listings.person_profiles(load_tables(spark, path), as_of)
+
+
+def has_visits(spark: SparkSession, path: str) -> DataFrame:
+    return listings.has_visits(load_tables(spark, path))
+
+
+def search_persons(spark: SparkSession, path: str, q: str = "ka",
+                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return listings.search_persons(load_tables(spark, path), q, as_of)
+
+
+def suggest_persons(spark: SparkSession, path: str, term: str = "mi") -> DataFrame:
+    return listings.suggest_persons(load_tables(spark, path), term)
+
+
+def person_directory(spark: SparkSession, path: str) -> DataFrame:
+    return listings.person_directory(load_tables(spark, path))
+
+
+def visit_history(spark: SparkSession, path: str) -> DataFrame:
+    return listings.visit_history(load_tables(spark, path))
+
+
+def recent_hypertension(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
+    return listings.recent_hypertension(load_tables(spark, path), limit)
+
+
+def recent_overweight(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
+    return listings.recent_overweight(load_tables(spark, path), limit)
+
+
+def visit_preview(spark: SparkSession, path: str, limit: int = 100) -> DataFrame:
+    return listings.visit_preview(load_tables(spark, path), limit)
