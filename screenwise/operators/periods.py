@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from screenwise.functions.expressions import active, month_label
 from screenwise.functions.filters import Filters
-from screenwise.operators.scopes import CLIENT_ACTIVE, VISIT_TESTS, scoped_facts, with_labels
+from screenwise.operators.scopes import (
+    CLIENT_ACTIVE, VISIT_TESTS, attach_persons, scoped_facts, with_labels)
 from screenwise.sources.tables import Tables
 
 # A new period starts after a gap of strictly more than this many days.
@@ -129,13 +130,13 @@ def latest_period_abnormal(db: Tables, vital: str = "rbs", category: str | None
     v = v.where((F.col("posted_on") >= start)
                 & ((F.col("posted_on") < end) if whole_last_day else (F.col("posted_on") <= end)))
     per_visit = v.groupBy("client_id", "id").agg(
-        *[F.max(F.col(t) != "NORMAL").alias(f"a_{t}") for t in VISIT_TESTS],
-        *[F.any_value(c).alias(c) for c in _PERSON_COLUMNS[1:]])
+        *[F.max(F.col(t) != "NORMAL").alias(f"a_{t}") for t in VISIT_TESTS])
     per = per_visit.groupBy("client_id").agg(
-        *[F.any_value(c).alias(c) for c in _PERSON_COLUMNS[1:]],
         F.count(F.lit(1)).alias("visits_in_period"),
         *[F.count_if(F.col(f"a_{t}")).alias(f"abnormal_{t}") for t in VISIT_TESTS])
-    return (per.where(F.col(f"abnormal_{vital}") > 0)
+    per = attach_persons(per.where(F.col(f"abnormal_{vital}") > 0), db, CLIENT_ACTIVE,
+                         Filters(category=category))
+    return (per
             .select(*[F.coalesce("station", F.lit("Unknown")).alias("station") if c == "station"
                       else c for c in _PERSON_COLUMNS],
                     "visits_in_period", *[f"abnormal_{t}" for t in VISIT_TESTS])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from screenwise.functions.expressions import NORMAL
 from screenwise.functions.filters import Filters
 from screenwise.operators.scopes import (
-    CLIENT_ACTIVE, CLIENT_LIVE, VISIT_TESTS, scoped_facts, with_labels)
+    CLIENT_ACTIVE, CLIENT_LIVE, VISIT_TESTS, attach_persons, scoped_facts, with_labels)
 from screenwise.sources.tables import Tables
 
 PERSON_COLUMNS = ("full_name", "id_number", "phone_number", "category", "station", "gender")
@@ -60,14 +60,15 @@ def abnormal_reading_counts(db: Tables, f: Filters = Filters()) -> DataFrame:
     v = scoped_facts(db, CLIENT_LIVE, f=f, gender_like=False)
     v = with_labels(db, v, VISIT_TESTS)
     per_visit = v.groupBy("client_id", "id").agg(
-        *[F.any_value(c).alias(c) for c in PERSON_COLUMNS],
         *[F.max(F.col(t) != NORMAL).alias(f"a_{t}") for t in VISIT_TESTS],
         F.max("posted_on").alias("posted_on"))
-    return per_visit.groupBy("client_id").agg(
-        *[F.any_value(c).alias(c) for c in PERSON_COLUMNS],
+    per_person = per_visit.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("total_visits"),
         *[F.count_if(F.col(f"a_{t}")).alias(f"abnormal_{t}") for t in VISIT_TESTS],
         F.max("posted_on").alias("last_visit_date"))
+    return attach_persons(per_person, db, CLIENT_LIVE, f).select(
+        "client_id", *PERSON_COLUMNS, "total_visits", *[f"abnormal_{t}" for t in VISIT_TESTS],
+        "last_visit_date")
 
 
 _CLIENT_LIVE_LABELLED = """
@@ -165,10 +166,8 @@ def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
     """
     v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True)
     v = with_labels(db, v, VISIT_TESTS)
-    totals = v.groupBy("client_id").agg(
-        *[F.any_value(c).alias(c) for c in PERSON_COLUMNS],
-        F.count(F.lit(1)).alias("total_visits"),
-        F.max("posted_on").alias("last_visit_date"))
+    totals = v.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_visits"),
+                                        F.max("posted_on").alias("last_visit_date"))
     last3 = ranked(v.select("client_id", "id", "posted_on", "bp_id", "bmi_id", "rbs_id",
                             *VISIT_TESTS), limit=3)
     aggs = [F.count(F.lit(1)).alias("m")]
@@ -179,7 +178,7 @@ def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
                                             F.coalesce(F.trim(F.col(t)), F.lit("")).alias("t"))))
         aggs.append(newest.getField("t").alias(f"n_{t}"))
     votes = last3.groupBy("client_id").agg(*aggs)
-    out = totals.join(votes, "client_id")
+    out = attach_persons(totals.join(votes, "client_id"), db, CLIENT_ACTIVE, f, gender_like=True)
     for t in VISIT_TESTS:
         out = out.withColumn(f"{t}_class", _class(F.col(f"a_{t}"), F.col("m")))
         out = out.withColumn(f"{t}_status", F.when(
@@ -401,8 +400,7 @@ def recent_abnormal_pattern(db: Tables, f: Filters = Filters(), vital: str = "rb
         n = 2
     v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True)
     v = with_labels(db, v, VISIT_TESTS)
-    totals = v.groupBy("client_id").agg(*[F.any_value(c).alias(c) for c in PERSON_COLUMNS],
-                                        F.count(F.lit(1)).alias("total_visits"))
+    totals = v.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_visits"))
     top = ranked(v.select("client_id", "id", "posted_on", "bp_id", "bmi_id", "rbs_id", vital),
                  limit=max(n, 3))
     title = F.trim(F.col(vital))
@@ -417,6 +415,7 @@ def recent_abnormal_pattern(db: Tables, f: Filters = Filters(), vital: str = "rb
                .otherwise("MONITORING"))
     need = -(-n // 2)
     out = totals.join(votes, "client_id").where((F.col("total_visits") >= n) & (k >= need))
+    out = attach_persons(out, db, CLIENT_ACTIVE, f, gender_like=True)
     return (out.select("client_id", "full_name", "id_number", "phone_number", "category",
                        F.coalesce("station", F.lit("Unknown")).alias("station"), "gender",
                        "total_visits", "last_visit", "consecutive_abnormal_count",

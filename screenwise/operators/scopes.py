@@ -127,6 +127,24 @@ def with_titles(db: Tables, df: DataFrame, scope: Scope, need_station: bool = Tr
     return df
 
 
+def scoped_persons(db: Tables, scope: Scope, f: Filters | None = None,
+                   gender_like: bool = False, need_station: bool | None = None,
+                   need_gender: bool | None = None) -> DataFrame:
+    """Persons eligible under ``scope`` with their titles, keyed by ``client_id``.
+
+    Title filters of ``f`` apply here; the date bounds apply to facts.
+    """
+    f = f or Filters()
+    if need_station is None:
+        need_station = scope.station is not None
+    if need_gender is None:
+        need_gender = scope.gender is not None
+    need_station = need_station or bool(f.station)
+    need_gender = need_gender or bool(f.gender)
+    p = with_titles(db, persons_frame(db, scope.person), scope, need_station, need_gender)
+    return title_filter(p, f, gender_like)
+
+
 def scoped_facts(db: Tables, scope: Scope, fact: str = "visits", f: Filters | None = None,
                  gender_like: bool = False, need_station: bool | None = None,
                  need_gender: bool | None = None) -> DataFrame:
@@ -143,15 +161,21 @@ def scoped_facts(db: Tables, scope: Scope, fact: str = "visits", f: Filters | No
     if scope.timed:
         facts = facts.where(F.col("posted_on").isNotNull())
     facts = apply_dates(facts, "posted_on", f.start, f.end)
-    if need_station is None:
-        need_station = scope.station is not None
-    if need_gender is None:
-        need_gender = scope.gender is not None
-    need_station = need_station or bool(f.station)
-    need_gender = need_gender or bool(f.gender)
-    df = facts.join(persons_frame(db, scope.person), "client_id", "inner")
-    df = with_titles(db, df, scope, need_station, need_gender)
-    return title_filter(df, f, gender_like)
+    persons = scoped_persons(db, scope, f, gender_like, need_station, need_gender)
+    return facts.join(persons, "client_id", "inner")
+
+
+def attach_persons(per_person: DataFrame, db: Tables, scope: Scope, f: Filters | None = None,
+                   gender_like: bool = False,
+                   columns=("full_name", "id_number", "phone_number", "category", "station",
+                            "gender")) -> DataFrame:
+    """Join person attributes and titles to a per-person aggregate.
+
+    Aggregating on ``client_id`` alone keeps the aggregate hash-based and its
+    shuffle key narrow; the attributes, fixed per person, join afterwards.
+    """
+    persons = scoped_persons(db, scope, f, gender_like, need_station=True, need_gender=True)
+    return per_person.join(persons.select("client_id", *columns), "client_id", "inner")
 
 
 def with_labels(db: Tables, df: DataFrame, tests=VISIT_TESTS, how: str = "inner",
@@ -170,5 +194,5 @@ __all__ = [
     "Scope", "REPORT", "EMPLOYEE", "TREND", "VISIT_ACTIVE", "CLIENT_LIVE", "CLIENT_ACTIVE",
     "REPORT_CATEGORIES", "REPORT_GENDERS", "VISIT_TESTS", "LAB_TESTS", "ONCOLOGY_TESTS",
     "ALL_TESTS", "TEST_FACT", "label_column", "dimension", "labels", "persons_frame",
-    "with_titles", "scoped_facts", "with_labels", "is_true",
+    "with_titles", "scoped_persons", "scoped_facts", "attach_persons", "with_labels", "is_true",
 ]
