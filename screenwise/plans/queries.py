@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwise.functions.expressions import DEFAULT_AS_OF
 from screenwise.functions.filters import Filters
-from screenwise.operators import listings, periods, reports, risk
+from screenwise.operators import listings, periods, questions, reports, risk
 from screenwise.sources.tables import load_tables
 
 
@@ -225,3 +225,13 @@ def recent_overweight(spark: SparkSession, path: str, limit: int = 50) -> DataFr
 
 def visit_preview(spark: SparkSession, path: str, limit: int = 100) -> DataFrame:
     return listings.visit_preview(load_tables(spark, path), limit)
+
+
+# ---------------------------------------------------------------- questions
+
+def tag_questions(spark: SparkSession, path: str) -> DataFrame:
+    return questions.tag_questions(load_tables(spark, path))
+
+
+def feedback_stats(spark: SparkSession, path: str) -> DataFrame:
+    return questions.feedback_stats(load_tables(spark, path))

@@ -41,16 +41,20 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._paths: dict[str, str] = dict(paths or {})
 
-    def path_of(self, name: str) -> str:
+    def paths_of(self, name: str) -> list[str]:
+        """Folders holding the table: its main version plus any appended parts."""
         if name in self._paths:
-            return self._paths[name]
+            return list(self._paths[name])
         if self.base is None:
             raise KeyError(name)
-        return table_path(self.base, name)
+        return [table_path(self.base, name)]
+
+    def path_of(self, name: str) -> str:
+        return self.paths_of(name)[0]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path_of(name))
+            self._frames[name] = self.spark.read.parquet(*self.paths_of(name))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -66,10 +70,7 @@ class Tables:
             self.path_of(name)
         except KeyError:
             return False
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path_of(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        return path_exists(self.spark, self.path_of(name))
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A view of the same store with some tables replaced."""
@@ -77,17 +78,33 @@ class Tables:
         out._frames.update(frames)
         return out
 
-    def with_paths(self, **paths: str) -> "Tables":
-        """A view of the same store reading some tables from other folders."""
+    def with_paths(self, **paths) -> "Tables":
+        """A view of the same store reading some tables from other folders (str or list)."""
         out = Tables(self.spark, self.base,
                      {k: v for k, v in self._frames.items() if k not in paths}, self._paths)
-        out._paths.update(paths)
+        out._paths.update({k: [v] if isinstance(v, str) else list(v) for k, v in paths.items()})
         return out
 
+    def with_part(self, name: str, path: str) -> "Tables":
+        """A view in which ``name`` also reads the rows appended at ``path``."""
+        return self.with_paths(**{name: self.paths_of(name) + [path]})
+
+    def manifest(self, names=ALL_TABLES) -> dict[str, list[str]]:
+        """Table name -> folders, for the tables this view knows."""
+        return {n: self.paths_of(n) for n in names if n in self._paths or self.has(n)}
+
     def names(self, candidates: Iterable[str] = ALL_TABLES) -> list[str]:
         return [n for n in candidates if self.has(n)]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
 def load_tables(spark: SparkSession, base: str) -> Tables:
     """Open the store at ``base`` (a folder of ``<table>.parquet`` datasets)."""
     return Tables(spark, base)
