@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwise.functions.expressions import DEFAULT_AS_OF
 from screenwise.functions.filters import Filters
-from screenwise.operators import listings, periods, questions, reports, risk
+from screenwise.operators import listings, periods, quality, questions, reports, risk
 from screenwise.sources.tables import load_tables
 
 
@@ -235,3 +235,17 @@ def tag_questions(spark: SparkSession, path: str) -> DataFrame:
 
 def feedback_stats(spark: SparkSession, path: str) -> DataFrame:
     return questions.feedback_stats(load_tables(spark, path))
+
+
+# ---------------------------------------------------------------- integrity
+
+def orphan_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_report(load_tables(spark, path))
+
+
+def key_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.key_report(load_tables(spark, path))
+
+
+def label_band_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.label_band_check(load_tables(spark, path))
