@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwise.functions.expressions import DEFAULT_AS_OF
 from screenwise.functions.filters import Filters
-from screenwise.operators import listings, periods, quality, questions, reports, risk
+from screenwise.operators import listings, periods, quality, questions, reports, risk, sync
 from screenwise.sources.tables import load_tables
 
 
@@ -249,3 +249,9 @@ def key_report(spark: SparkSession, path: str) -> DataFrame:
 
 def label_band_check(spark: SparkSession, path: str) -> DataFrame:
     return quality.label_band_check(load_tables(spark, path))
+
+
+# ---------------------------------------------------------------- sync
+
+def pending_changes(spark: SparkSession, path: str) -> DataFrame:
+    return sync.pending_changes(load_tables(spark, path))
