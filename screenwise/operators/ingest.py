@@ -314,24 +314,24 @@ _FACT_SPECS = {
 }
 
 
-def live_visit_clients(db: Tables, extra_visits: DataFrame | None = None) -> DataFrame:
-    """Distinct client ids with a live visit (plus any extra accepted visits)."""
-    v = db.visits.where(live()).select("client_id")
-    if extra_visits is not None:
-        v = v.unionByName(extra_visits.select("client_id"))
-    return v.where(F.col("client_id").isNotNull()).distinct()
+def live_visit_clients(db: Tables) -> DataFrame:
+    """Distinct client ids with a live visit in the store."""
+    return (db.visits.where(live()).select("client_id").where(F.col("client_id").isNotNull())
+            .distinct())
 
 
 def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
-                 gate_visits: DataFrame | None = None) -> IngestResult:
+                 gate_visits: DataFrame | None = None, start_after=None) -> IngestResult:
     """Validate and store 'visit', 'lab' or 'oncology' submissions.
 
     Visits need a live person (status unchecked); lab and oncology records
-    need a live visit of that person in ``db.visits`` (plus ``gate_visits``,
-    accepted visits that count as already stored).  Any measurement or label
-    id present but not numeric is 'bad_value'.  Visits copy gender and
-    category from the person and compute the age at receipt (null or 0 means
-    40); flags default to false and the user to 1.
+    need a live visit of that person in ``db.visits`` or, when given, an
+    accepted visit in ``gate_visits`` (client_id, seq) from an earlier
+    submission.  Any measurement or label id present but not numeric is
+    'bad_value'.  Visits copy gender and category from the person and
+    compute the age at receipt (null or 0 means 40); flags default to false
+    and the user to 1.  New ids follow ``start_after`` (default: the
+    table's highest id).
     """
     table, measures = _FACT_SPECS[kind]
     subs = db.submissions if subs is None else subs
@@ -343,18 +343,25 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
         gate = (F.col("_client").isNull() | ~F.coalesce(F.col("deleted") == F.lit(False),
                                                         F.lit(False)), "unknown_client")
     else:
-        clients = live_visit_clients(db, gate_visits).select(
-            F.col("client_id").alias("_client")).withColumn("_seen", F.lit(True))
+        clients = live_visit_clients(db).select(F.col("client_id").alias("_client")) \
+            .withColumn("_seen", F.lit(True))
         s = s.join(clients, "_client", "left")
-        gate = (F.col("_client").isNull() | F.col("_seen").isNull(), "no_field_findings")
+        seen = F.col("_seen").isNotNull()
+        if gate_visits is not None:
+            first = gate_visits.groupBy(F.col("client_id").alias("_client")).agg(
+                F.min("seq").alias("_first_visit_seq"))
+            s = s.join(first, "_client", "left")
+            seen = seen | F.coalesce(F.col("_first_visit_seq") < F.col("seq"), F.lit(False))
+        gate = (F.col("_client").isNull() | ~seen, "no_field_findings")
     bad = None
     for key in measures:
         c = sb.not_numeric(sb.field(key))
         bad = c if bad is None else bad | c
     s = s.withColumn("reason", _first_reason([(F.col("m").isNull(), "bad_json"), gate,
                                               (bad, "bad_value")]))
-    accepted = assign_ids(s.where(F.col("reason").isNull()), "seq", max_id(db.table(table)),
-                          "new_id")
+    if start_after is None:
+        start_after = max_id(db.table(table))
+    accepted = assign_ids(s.where(F.col("reason").isNull()), "seq", start_after, "new_id")
     cols = [F.col("new_id").alias("id"), F.col("_client").alias("client_id"),
             "gender_id", "category_id",
             sb.cast_text(sb.field("StationId"), "bigint").alias("station_id"),
@@ -385,14 +392,12 @@ def ingest_visits(db: Tables, subs: DataFrame | None = None) -> IngestResult:
     return ingest_facts(db, "visit", subs)
 
 
-def ingest_lab_findings(db: Tables, subs: DataFrame | None = None,
-                        gate_visits: DataFrame | None = None) -> IngestResult:
-    return ingest_facts(db, "lab", subs, gate_visits)
+def ingest_lab_findings(db: Tables, subs: DataFrame | None = None) -> IngestResult:
+    return ingest_facts(db, "lab", subs)
 
 
-def ingest_oncology_findings(db: Tables, subs: DataFrame | None = None,
-                             gate_visits: DataFrame | None = None) -> IngestResult:
-    return ingest_facts(db, "oncology", subs, gate_visits)
+def ingest_oncology_findings(db: Tables, subs: DataFrame | None = None) -> IngestResult:
+    return ingest_facts(db, "oncology", subs)
 
 
 def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, IngestResult]:

@@ -1,0 +1,77 @@
+"""Exactly-once effects for ``foreachBatch`` sinks, keyed by batch id.
+
+A micro-batch may run more than once (after a failure Spark replays the last
+uncommitted batch with the same id).  Each batch writes its outputs to fresh
+folders and then writes one commit file naming them; a batch whose commit
+file exists is skipped, and readers only ever see folders named by commit
+files.  Leftovers of an attempt that failed before committing are ignored.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from screenwise.plans.store import read_text, write_text
+from screenwise.sources.tables import path_exists
+
+
+class BatchLedger:
+    """Commit log of one streaming job's batch outputs below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _commit_files(self) -> list[str]:
+        folder = self._commit_dir()
+        if not path_exists(self.spark, folder):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(str(s.getPath()) for s in fs.listStatus(jpath)
+                      if re.search(r"/\d{12}\.json$", str(s.getPath())))
+
+    def commits(self) -> list[dict]:
+        """Payloads of every committed batch, in batch order."""
+        return [json.loads(read_text(self.spark, f)) for f in self._commit_files()]
+
+    def is_committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self._commit_dir()}/{batch_id:012d}.json")
+
+    def folder(self, batch_id: int, name: str) -> str:
+        """A fresh output folder for one attempt of a batch."""
+        return f"{self.root}/{name}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+
+    def commit(self, batch_id: int, payload: dict) -> None:
+        write_text(self.spark, f"{self._commit_dir()}/{batch_id:012d}.json",
+                   json.dumps({**payload, "batch_id": batch_id}))
+
+    def parts(self, name: str) -> list[str]:
+        """Committed folders of one output, in batch order."""
+        out = []
+        for c in self.commits():
+            out.extend(c.get("outputs", {}).get(name, []))
+        return out
+
+    def read(self, name: str, schema) -> DataFrame:
+        """All committed rows of one output (empty with ``schema`` when none)."""
+        parts = self.parts(name)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def last(self, key: str, default=None):
+        """The most recent committed value of a scalar kept in the payloads."""
+        value = default
+        for c in self.commits():
+            if key in c:
+                value = c[key]
+        return value
