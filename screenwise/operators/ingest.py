@@ -504,3 +504,18 @@ def audit_entries(db: Tables, subs: DataFrame | None = None) -> DataFrame:
         ellipsize(normalize_ip(F.col("ip_address")), AUDIT_CAPS["ip_address"]).alias("ip_address"),
         ellipsize(F.col("user_agent"), AUDIT_CAPS["user_agent"]).alias("user_agent"),
         F.col("received_at").alias("timestamp"))
+
+
+def ingest_in_order(db: Tables, subs: DataFrame | None = None) -> dict[str, IngestResult]:
+    """Visits, lab and oncology submissions of one batch, handled in seq order.
+
+    Visits depend only on the persons table; a lab or oncology record also
+    passes its gate with a visit accepted from an earlier submission of the
+    same batch.
+    """
+    subs = db.submissions if subs is None else subs
+    visits = ingest_facts(db, "visit", subs)
+    gate = visits.extra["accepted"].select("client_id", "seq")
+    return {"visits": visits,
+            "lab_findings": ingest_facts(db, "lab", subs, gate_visits=gate),
+            "oncology_findings": ingest_facts(db, "oncology", subs, gate_visits=gate)}

@@ -51,3 +51,35 @@ def test_daily_counts_single_file_store(spark):
     base = store("sf0.01")
     assert_same(daily_counts.stream_daily_visit_counts(spark, base), duck(base),
                 daily_counts.STREAM_DAILY_VISIT_COUNTS_SQL)
+
+
+def test_ingest_stream_equals_batch_in_order(spark):
+    from screenwise.operators import ingest
+    from screenwise.sources.tables import load_tables
+    from screenwise.streaming import ingest_stream
+
+    base = store("sf0.01")
+    work = tempfile.mkdtemp(prefix="stream-ingest-")
+    staging, source = os.path.join(work, "staging"), os.path.join(work, "source")
+    os.makedirs(staging)
+    os.makedirs(source)
+    files = split_table(os.path.join(base, "submissions.parquet"), 4, staging)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for group in (files[:1], files[1:3], files[3:]):
+        for f in group:
+            os.rename(f, os.path.join(source, os.path.basename(f)))
+        ingest_stream.start(spark, base, out, checkpoint, {"availableNow": True}, max_files=1,
+                            source=source + "/").awaitTermination()
+    got = ingest_stream.outcomes(spark, out).collect()
+    batch = ingest.ingest_in_order(load_tables(spark, base))
+    want = []
+    for r in batch.values():
+        want += r.outcomes.collect()
+    assert sorted((r.seq, r.outcome, r.reason) for r in got) == \
+        sorted((r.seq, r.outcome, r.reason) for r in want)
+    assert all((r.new_id is not None) == (r.outcome == "accepted") for r in got)
+    kinds = {r.seq: r.kind for r in spark.read.parquet(
+        os.path.join(base, "submissions.parquet")).select("seq", "kind").collect()}
+    for kind in ("visit", "lab", "oncology"):
+        ids = [r.new_id for r in got if r.new_id is not None and kinds[r.seq] == kind]
+        assert len(ids) == len(set(ids))
