@@ -321,7 +321,8 @@ def live_visit_clients(db: Tables) -> DataFrame:
 
 
 def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
-                 gate_visits: DataFrame | None = None, start_after=None) -> IngestResult:
+                 gate_visits: DataFrame | None = None, start_after=None,
+                 person_lifetimes: DataFrame | None = None) -> IngestResult:
     """Validate and store 'visit', 'lab' or 'oncology' submissions.
 
     Visits need a live person (status unchecked); lab and oncology records
@@ -331,7 +332,9 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
     'bad_value'.  Visits copy gender and category from the person and
     compute the age at receipt (null or 0 means 40); flags default to false
     and the user to 1.  New ids follow ``start_after`` (default: the
-    table's highest id).
+    table's highest id).  ``person_lifetimes`` (id, _valid_from,
+    _deleted_from) limits a person to the submissions between their
+    registration and their deletion in the same log.
     """
     table, measures = _FACT_SPECS[kind]
     subs = db.submissions if subs is None else subs
@@ -339,9 +342,14 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
     persons = db.persons.select(F.col("id").alias("_client"), "gender_id", "category_id",
                                 "date_of_birth", "deleted")
     s = s.join(persons, "_client", "left")
+    alive = F.coalesce(F.col("deleted") == F.lit(False), F.lit(False))
+    if person_lifetimes is not None:
+        s = s.join(person_lifetimes.select(F.col("id").alias("_client"), "_valid_from",
+                                           "_deleted_from"), "_client", "left")
+        alive = (alive & F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
+                 & F.coalesce(F.col("_deleted_from") > F.col("seq"), F.lit(True)))
     if kind == "visit":
-        gate = (F.col("_client").isNull() | ~F.coalesce(F.col("deleted") == F.lit(False),
-                                                        F.lit(False)), "unknown_client")
+        gate = (F.col("_client").isNull() | ~alive, "unknown_client")
     else:
         clients = live_visit_clients(db).select(F.col("client_id").alias("_client")) \
             .withColumn("_seen", F.lit(True))
