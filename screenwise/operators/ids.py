@@ -47,3 +47,49 @@ def assign_ids(df: DataFrame, order_cols, start_after, name: str = "new_id") ->
 def max_id(df: DataFrame, col: str = "id"):
     """Scalar subquery of the highest id (null for an empty table)."""
     return df.agg(F.max(col)).scalar()
+
+
+def ranks_within(df: DataFrame, key: str, order_cols, name: str = "rank",
+                 partitions: int | None = None) -> DataFrame:
+    """1-based rank of each row within its ``key`` group in the given order.
+
+    Unlike a window partitioned by ``key``, a key holding a large share of the
+    rows is not sent to one task: rows are range-partitioned on (key, order),
+    which splits a hot key over several partitions.  Within a partition the
+    row index comes from ``monotonically_increasing_id``; the first index of
+    each (partition, key) comes from a window over (partition, key), a group
+    no larger than one partition.  Only the first key of a partition can
+    continue from earlier partitions, so the offsets come from a table with
+    one row per partition.  ``order_cols`` must order rows totally within a
+    key for ranks to repeat exactly across runs, and ``key`` must not be null.
+    """
+    sort_cols = [F.col(key).asc_nulls_first()] + list(order_cols)
+    ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
+              else df.repartitionByRange(*sort_cols))
+    tagged = (ranged.sortWithinPartitions(*sort_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS))
+    tagged = tagged.checkpoint(eager=True)
+    group = Window.partitionBy("_pid", key)
+    tagged = (tagged.withColumn("_first", F.min("_local").over(group))
+              .withColumn("_n", F.count(F.lit(1)).over(group)))
+    per_run = tagged.select("_pid", F.col(key).alias("_key"), "_first", "_n").distinct()
+    bounds = per_run.groupBy("_pid").agg(
+        F.min_by("_key", "_first").alias("_first_key"),
+        F.max_by(F.struct("_key", "_n"), "_first").alias("_last"))
+    bounds = bounds.select("_pid", "_first_key", F.col("_last._key").alias("_last_key"),
+                           F.col("_last._n").alias("_last_n"))
+    earlier = bounds.select(F.col("_pid").alias("_q"), F.col("_last_key").alias("_first_key"),
+                            "_last_n")
+    # One row per partition on both sides: bounded by the partition count.
+    offsets = (bounds.select("_pid", "_first_key")
+               .join(earlier, ["_first_key"], "inner")
+               .where(F.col("_q") < F.col("_pid"))
+               .groupBy("_pid", "_first_key").agg(F.sum("_last_n").alias("_offset")))
+    out = tagged.join(F.broadcast(offsets.withColumnRenamed("_first_key", key)),
+                      ["_pid", key], "left")
+    rank = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") - F.col("_first") + 1
+    return (out.withColumn(name, rank.cast("bigint"))
+            .drop("_pid", "_mid", "_local", "_first", "_n", "_offset"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from screenwise.functions.expressions import (
     DEFAULT_AS_OF, active, age_at, full_name, is_true, live, ts_lit)
 from screenwise.functions.filters import apply_dates, given
-from screenwise.operators.risk import ranked
+from screenwise.operators.ids import ranks_within
+from screenwise.operators.risk import TIE_BREAK_COLUMNS, recency_order
 from screenwise.operators.scopes import ALL_TESTS, VISIT_TESTS, with_labels
 from screenwise.sources.tables import Tables
 
@@ -287,10 +288,15 @@ PERSON_DIRECTORY_SQL = ("SELECT p.id, p.id_number, p.full_name, p.first_name, p.
 # ---------------------------------------------------------------- visits
 
 def visit_history(db: Tables) -> DataFrame:
-    """Every person's live, fully labelled visits with measurements, ranked newest first."""
+    """Every person's live, fully labelled visits with measurements, ranked newest first.
+
+    The rank covers a person's whole history, so it is computed with
+    :func:`~screenwise.operators.ids.ranks_within`, which splits a person
+    holding a large share of all visits over several tasks.
+    """
     v = db.visits.where(live() & F.col("client_id").isNotNull())
     v = with_labels(db, v, VISIT_TESTS)
-    r = ranked(v)
+    r = ranks_within(v, "client_id", recency_order(TIE_BREAK_COLUMNS), "rank")
     return r.select("client_id", F.col("rank").cast("int").alias("visit_rank"),
                     F.col("id").alias("visit_id"), "posted_on", "systolic", "diastolic",
                     "weight", "height", "bmi_value", "rbs_value", "bp", "bmi", "rbs")

@@ -78,3 +78,19 @@ def test_resolve_identifiers_brute_force(spark):
                and (s[5] is None or s[5] < as_of)]
         want[i] = min(ids) if ids else None
     assert got == want
+
+
+def test_ranks_within_split_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from screenwise.operators.ids import ranks_within
+
+    # Made-up rows: key 1 holds most rows, so range partitioning splits it.
+    rows = [(1 if i % 5 else 2 + i % 7, i % 13, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, t long, id long")
+    order = [F.col("t").desc(), F.col("id").desc()]
+    got = ranks_within(df, "k", order, partitions=16)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(tuple(r) for r in got.select("k", "t", "id", "rank").collect()) == \
+        sorted(tuple(r) for r in want.select("k", "t", "id", "rank").collect())
