@@ -374,3 +374,49 @@ VISIT_PREVIEW_SQL = """
 SELECT v.id AS visit_id, v.client_id, p.full_name, p.id_number, v.posted_on, v.bp_id, v.bmi_id,
   v.rbs_id FROM visits v JOIN persons p ON p.id = v.client_id ORDER BY v.id LIMIT 100
 """
+
+
+# ---------------------------------------------------------------- lookups by id
+
+def persons_by_id(db: Tables, ids: DataFrame) -> DataFrame:
+    """Raw live person rows for a table of ids (column ``id``)."""
+    return db.persons.where(live()).join(ids.select("id").distinct(), "id", "left_semi")
+
+
+def person_profiles_by_id(db: Tables, ids: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Profiles (titles and age) of the live persons named in ``ids``."""
+    return person_profiles(db, as_of).join(ids.select("id").distinct(), "id", "left_semi")
+
+
+def staff_by_id(db: Tables, ids: DataFrame) -> DataFrame:
+    """Staff rows, active or not, with full name, for a table of ids."""
+    return staff_profiles(db).join(ids.select("id").distinct(), "id", "left_semi")
+
+
+# ---------------------------------------------------------------- audit presets
+
+def user_audit_trail(db: Tables, user_id: int, limit: int = 50) -> DataFrame:
+    """The newest audit entries of one staff member."""
+    return audit_trail(db, user_id=user_id, limit=limit)
+
+
+def action_audit_trail(db: Tables, action: str, limit: int = 100) -> DataFrame:
+    """The newest audit entries of one action."""
+    return audit_trail(db, action=action, limit=limit)
+
+
+def date_range_audit_trail(db: Tables, start, end, limit: int = 100) -> DataFrame:
+    """The newest audit entries between two times (inclusive)."""
+    return audit_trail(db, start=start, end=end, limit=limit)
+
+
+def successful_logins(db: Tables, limit: int = 50) -> DataFrame:
+    """The newest successful logins from the audit trail."""
+    return (audit_trail(db, action="LOGIN_SUCCESS", limit=limit)
+            .select("id", "user_id", "entity_id", "ip_address", "user_agent", "timestamp"))
+
+
+SUCCESSFUL_LOGINS_SQL = """
+SELECT id, user_id, entity_id, ip_address, user_agent, timestamp FROM audit_logs
+WHERE action = 'LOGIN_SUCCESS' ORDER BY timestamp DESC, id DESC LIMIT 50
+"""

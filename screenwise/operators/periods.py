@@ -165,3 +165,45 @@ WHERE v.deleted = false AND v.status = true AND p.deleted = false AND p.status =
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 HAVING count(DISTINCT CASE WHEN r.title <> 'NORMAL' THEN v.id END) > 0
 """
+
+
+def period_station_coverage(db: Tables, f: Filters = Filters(),
+                            gap_days: int = PERIOD_GAP_DAYS) -> DataFrame:
+    """Distinct persons screened per station in each campaign period.
+
+    Periods are numbered over the scoped screening days as in the period
+    report (all periods, whatever their length).  The day-to-period table
+    has one row per screening day, so it is bounded by the calendar.
+    """
+    v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True, need_station=True,
+                     need_gender=False).where(F.col("posted_on").isNotNull())
+    per_day = (v.select(F.to_date("posted_on").alias("day"), "client_id",
+                        F.coalesce("station", F.lit("Unknown")).alias("station"))
+               .distinct())
+    days = number_periods(per_day.select("day").distinct(), "day", gap_days)
+    bounds = days.groupBy("period_id").agg(F.min("day").alias("period_start"),
+                                           F.max("day").alias("period_end"))
+    per = (per_day.join(days, "day").select("period_id", "station", "client_id").distinct()
+           .groupBy("period_id", "station").agg(F.count(F.lit(1)).alias("persons")))
+    return per.join(bounds, "period_id").select("period_id", "period_start", "period_end",
+                                                "station", "persons")
+
+
+PERIOD_STATION_COVERAGE_SQL = """
+WITH s AS (
+  SELECT CAST(v.posted_on AS DATE) AS day, p.id AS client_id,
+    coalesce(st.title, 'Unknown') AS station
+  FROM visits v JOIN persons p ON p.id = v.client_id
+  JOIN categories c ON c.id = p.category_id
+  LEFT JOIN stations st ON st.id = p.station_id
+  WHERE v.deleted = false AND v.status = true AND p.deleted = false AND p.status = true
+    AND v.posted_on IS NOT NULL),
+d AS (SELECT DISTINCT day FROM s),
+g AS (SELECT day, CASE WHEN day - lag(day) OVER (ORDER BY day) <= 20 THEN 0 ELSE 1 END AS x FROM d),
+n AS (SELECT day, sum(x) OVER (ORDER BY day ROWS UNBOUNDED PRECEDING) AS period_id FROM g),
+b AS (SELECT period_id, min(day) AS period_start, max(day) AS period_end FROM n GROUP BY 1)
+SELECT CAST(n.period_id AS BIGINT), any_value(b.period_start), any_value(b.period_end), s.station,
+  count(DISTINCT s.client_id) AS persons
+FROM s JOIN n ON n.day = s.day JOIN b ON b.period_id = n.period_id
+GROUP BY n.period_id, s.station
+"""

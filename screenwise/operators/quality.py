@@ -159,26 +159,7 @@ def label_band_check(db: Tables) -> DataFrame:
     joined to every reading as one array by test, so the range match is a
     filter over that list inside the row, with no range join.
     """
-    tests = list(BANDED_VALUES)
-    bands = (db.result_labels.where(F.col("test").isin(*tests) & F.col("start_index").isNotNull()
-                                    & F.col("stop_index").isNotNull())
-             .groupBy("test").agg(F.collect_list(F.struct(
-                 F.col("start_index").alias("lo"), F.col("stop_index").alias("hi"),
-                 F.col("id").alias("id"))).alias("bands")))
-    parts = [F.struct(F.lit(t).alias("test"), F.col(v).cast("decimal(18,4)").alias("value"),
-                      F.col(label_column(t)).alias("stored_id")) for t, v in BANDED_VALUES.items()]
-    readings = (db.visits.select(F.col("id").alias("visit_id"), F.explode(F.array(*parts))
-                                 .alias("r")).select("visit_id", "r.*")
-                .where(F.col("value").isNotNull()))
-    # At most one row per banded test.
-    joined = readings.join(F.broadcast(bands), "test", "left")
-    band_id = F.array_min(F.transform(
-        F.filter(F.col("bands"),
-                 lambda b: (b["lo"] <= F.col("value")) & (F.col("value") < b["hi"])),
-        lambda b: b["id"]))
-    return joined.select("visit_id", "test", F.col("value").cast("double").alias("value"),
-                         "stored_id", band_id.alias("band_id")).withColumn(
-        "agrees", F.coalesce(F.col("stored_id") == F.col("band_id"), F.lit(False)))
+    return _band_readings(db).drop("client_id")
 
 
 LABEL_BAND_CHECK_SQL = " UNION ALL ".join(f"""
@@ -246,3 +227,99 @@ SELECT count(DISTINCT p.id) AS matched FROM persons p WHERE p.id IN (
   SELECT client_id FROM visits WHERE year(updated_on) = 2021 AND month(updated_on) = 3
     AND day(updated_on) >= 1 AND user_id = 1)
 """
+
+
+def cascade_delete(db: Tables, table: str, ids: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Hard-delete rows by id and everything the cascading references take with them.
+
+    persons take their facts; staff take the persons and facts they entered
+    (and those persons' facts), the dimension rows they entered and their
+    role links; roles take their links.  Returns the next version of every
+    changed table and (table_name, removed) counts.
+    """
+    ids = ids.select("id").distinct()
+    gone: dict[str, DataFrame] = {}
+    if table == "persons":
+        gone["persons"] = ids
+    elif table == "staff":
+        gone["staff"] = ids
+        entered = db.persons.join(ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+        gone["persons"] = entered.select("id").distinct()
+        for d in ("stations", "categories", "genders"):
+            gone[d] = db.table(d).join(ids.withColumnRenamed("id", "user_id"), "user_id",
+                                       "left_semi").select("id")
+    elif table != "roles":
+        raise ValueError(f"no cascading references from {table!r}")
+    versions = {}
+    for t, t_ids in gone.items():
+        versions[t] = db.table(t).join(t_ids, "id", "left_anti")
+    if "persons" in gone:
+        client_ids = gone["persons"].withColumnRenamed("id", "client_id")
+        for fact in FACTS:
+            kept = db.table(fact).join(client_ids, "client_id", "left_anti")
+            if table == "staff":
+                kept = kept.join(ids.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
+            versions[fact] = kept
+    if table in ("staff", "roles"):
+        key = "user_id" if table == "staff" else "role_id"
+        versions["staff_roles"] = db.staff_roles.join(ids.withColumnRenamed("id", key), key,
+                                                      "left_anti")
+    report = None
+    for t, version in versions.items():
+        row = db.table(t).agg(F.count(F.lit(1)).alias("before")).select(
+            F.lit(t).alias("table_name"),
+            (F.col("before") - version.agg(F.count(F.lit(1))).scalar()).alias("removed"))
+        report = row if report is None else report.unionByName(row)
+    return versions, report
+
+
+def _band_readings(db: Tables) -> DataFrame:
+    """Stored label and measured band per visit row and banded test, with the person id."""
+    tests = list(BANDED_VALUES)
+    bands = (db.result_labels.where(F.col("test").isin(*tests) & F.col("start_index").isNotNull()
+                                    & F.col("stop_index").isNotNull())
+             .groupBy("test").agg(F.collect_list(F.struct(
+                 F.col("start_index").alias("lo"), F.col("stop_index").alias("hi"),
+                 F.col("id").alias("id"))).alias("bands")))
+    parts = [F.struct(F.lit(t).alias("test"), F.col(v).cast("decimal(18,4)").alias("value"),
+                      F.col(label_column(t)).alias("stored_id")) for t, v in BANDED_VALUES.items()]
+    readings = (db.visits.select(F.col("id").alias("visit_id"), "client_id",
+                                 F.explode(F.array(*parts)).alias("r"))
+                .select("visit_id", "client_id", "r.*").where(F.col("value").isNotNull()))
+    # At most one row per banded test.
+    joined = readings.join(F.broadcast(bands), "test", "left")
+    band_id = F.array_min(F.transform(
+        F.filter(F.col("bands"), lambda b: (b["lo"] <= F.col("value")) & (F.col("value") < b["hi"])),
+        lambda b: b["id"]))
+    return joined.select("visit_id", "client_id", "test",
+                         F.col("value").cast("double").alias("value"), "stored_id",
+                         band_id.alias("band_id")).withColumn(
+        "agrees", F.coalesce(F.col("stored_id") == F.col("band_id"), F.lit(False)))
+
+
+def label_agreement_rates(db: Tables) -> DataFrame:
+    """Per test and the person's station: readings, agreeing labels and the agreement share.
+
+    A data-entry quality figure: how often the label a field agent picked
+    matches the band of the value they measured.  Station titles come from
+    the person's current row (null or missing becomes 'Unknown').
+    """
+    readings = _band_readings(db)
+    stations = db.persons.select(F.col("id").alias("client_id"), "station_id").join(
+        db.stations.select(F.col("id").alias("station_id"), F.col("title").alias("station")),
+        "station_id", "left")
+    out = readings.join(stations.select("client_id", "station"), "client_id", "left")
+    out = out.groupBy("test", F.coalesce("station", F.lit("Unknown")).alias("station")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("agrees").alias("agreeing"))
+    return out.withColumn("agreement_pct", F.round(F.col("agreeing") * 100.0 / F.col("readings"), 2))
+
+
+LABEL_AGREEMENT_RATES_SQL = """
+WITH r AS (""" + LABEL_BAND_CHECK_SQL.replace("SELECT v.id AS visit_id,",
+                                              "SELECT v.id AS visit_id, v.client_id,") + """)
+SELECT test, coalesce(s.title, 'Unknown') AS station, count(*) AS readings,
+  count(*) FILTER (WHERE agrees) AS agreeing,
+  round(count(*) FILTER (WHERE agrees) * 100.0 / count(*), 2) AS agreement_pct
+FROM r LEFT JOIN persons p ON p.id = r.client_id LEFT JOIN stations s ON s.id = p.station_id
+GROUP BY 1, 2
+"""

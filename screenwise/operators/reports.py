@@ -601,3 +601,17 @@ JOIN stations s ON s.id = p.station_id AND s.deleted = false
 WHERE v.deleted = false AND p.deleted = false AND c.title IN ('EMPLOYEE', 'DEPENDENT')
 GROUP BY 1, 2
 """
+
+
+def data_date_range(db: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Earliest and latest live visit time; ``as_of`` for both when there is none."""
+    r = visit_date_range(db)
+    return r.select(F.coalesce("earliest", ts_lit(as_of)).alias("earliest"),
+                    F.coalesce("latest", ts_lit(as_of)).alias("latest"))
+
+
+DATA_DATE_RANGE_SQL = """
+SELECT coalesce(min(posted_on), TIMESTAMP '2025-07-01 00:00:00') AS earliest,
+  coalesce(max(posted_on), TIMESTAMP '2025-07-01 00:00:00') AS latest
+FROM visits WHERE deleted = false
+"""

@@ -474,3 +474,28 @@ JOIN result_labels b ON b.test = 'bp' AND b.id = v.bp_id
 WHERE v.deleted = false AND v.status = true AND p.deleted = false AND p.status = true
 GROUP BY p.id
 """
+
+
+def station_risk_profile(db: Tables, f: Filters = Filters()) -> DataFrame:
+    """Persons per risk level of the last-three-visits model, per station.
+
+    Shows where follow-up screening is most needed: for each station title
+    (null shown as 'Unknown') the persons at LOW, MEDIUM and HIGH risk, their
+    total and the HIGH share in percent (two decimals).
+    """
+    r = person_risk(db, f)
+    out = r.groupBy("station").agg(
+        F.count_if(F.col("risk_level") == "LOW").alias("low"),
+        F.count_if(F.col("risk_level") == "MEDIUM").alias("medium"),
+        F.count_if(F.col("risk_level") == "HIGH").alias("high"),
+        F.count(F.lit(1)).alias("persons"))
+    return out.withColumn("high_pct", F.round(F.col("high") * 100.0 / F.col("persons"), 2))
+
+
+STATION_RISK_PROFILE_SQL = """
+SELECT station, count(*) FILTER (WHERE risk_level = 'LOW') AS low,
+  count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium,
+  count(*) FILTER (WHERE risk_level = 'HIGH') AS high, count(*) AS persons,
+  round(count(*) FILTER (WHERE risk_level = 'HIGH') * 100.0 / count(*), 2) AS high_pct
+FROM (""" + PERSON_RISK_SQL + """) GROUP BY station
+"""

@@ -255,3 +255,27 @@ def label_band_check(spark: SparkSession, path: str) -> DataFrame:
 
 def pending_changes(spark: SparkSession, path: str) -> DataFrame:
     return sync.pending_changes(load_tables(spark, path))
+
+
+# ---------------------------------------------------------------- further reports
+
+def data_date_range(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return reports.data_date_range(load_tables(spark, path), as_of)
+
+
+def successful_logins(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
+    return listings.successful_logins(load_tables(spark, path), limit)
+
+
+def station_risk_profile(spark: SparkSession, path: str,
+                         filters: Filters = Filters()) -> DataFrame:
+    return risk.station_risk_profile(load_tables(spark, path), filters)
+
+
+def label_agreement_rates(spark: SparkSession, path: str) -> DataFrame:
+    return quality.label_agreement_rates(load_tables(spark, path))
+
+
+def period_station_coverage(spark: SparkSession, path: str,
+                            filters: Filters = Filters()) -> DataFrame:
+    return periods.period_station_coverage(load_tables(spark, path), filters)

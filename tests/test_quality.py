@@ -51,3 +51,27 @@ def test_corrected_stations_change_only_the_window(spark):
     by_new = sorted((n.id, n.updated_on, n.station_id) for n in new)
     assert by_old == by_new
     assert matched.first().matched == sum(1 for o in old if o.hit)
+
+
+def test_cascade_delete_staff_by_brute_force(spark):
+    import pandas as pd
+
+    base = store("sf0.001")
+    db = load_tables(spark, base)
+    gone_staff = {1, 2, 3}
+    ids = spark.createDataFrame([(i,) for i in gone_staff], "id long")
+    versions, report = quality.cascade_delete(db, "staff", ids)
+
+    def pdf(t):
+        return pd.read_parquet(f"{base}/{t}.parquet")
+    persons = pdf("persons")
+    gone_persons = set(persons[persons.user_id.isin(gone_staff)].id)
+    assert {r.id for r in versions["persons"].collect()} == set(persons.id) - gone_persons
+    for fact in ("visits", "lab_findings", "oncology_findings"):
+        f = pdf(fact)
+        keep = f[~f.client_id.isin(gone_persons) & ~f.user_id.isin(gone_staff)]
+        assert versions[fact].count() == len(keep), fact
+    roles = pdf("staff_roles")
+    assert versions["staff_roles"].count() == int((~roles.user_id.isin(gone_staff)).sum())
+    removed = {r.table_name: r.removed for r in report.collect()}
+    assert removed["staff"] == len(gone_staff & set(pdf("staff").id))
