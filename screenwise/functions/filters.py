@@ -70,3 +70,31 @@ def title_filter(df: DataFrame, f: Filters, gender_like: bool,
         else:
             df = df.where(F.col(gender_col) == F.lit(f.gender))
     return df
+
+
+def in_lists(df: DataFrame, **lists) -> DataFrame:
+    """Keep rows whose column is in the given list; an empty or missing list disables it."""
+    for column, values in lists.items():
+        if values:
+            df = df.where(F.col(column).isin(*values))
+    return df
+
+
+def matches_any(columns, term: str, ignore_case: bool = True, lower_first: bool = False) -> Column:
+    """``term`` found in any of ``columns``; % and _ in the term stay wildcards.
+
+    ``ignore_case`` uses ILIKE; ``lower_first`` lower-cases both sides and uses LIKE.
+    """
+    if lower_first:
+        pattern = f"%{term.lower()}%"
+        parts = [F.lower(F.col(c)).like(pattern) for c in columns]
+    elif ignore_case:
+        pattern = f"%{term}%"
+        parts = [F.col(c).ilike(pattern) for c in columns]
+    else:
+        pattern = f"%{term}%"
+        parts = [F.col(c).like(pattern) for c in columns]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out | p
+    return out

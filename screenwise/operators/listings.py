@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screenwise.functions.expressions import (
     DEFAULT_AS_OF, active, age_at, full_name, is_true, live, ts_lit)
-from screenwise.functions.filters import apply_dates, given
+from screenwise.functions.filters import apply_dates, given, matches_any
 from screenwise.operators.ids import ranks_within
 from screenwise.operators.risk import TIE_BREAK_COLUMNS, recency_order
 from screenwise.operators.scopes import ALL_TESTS, VISIT_TESTS, with_labels
@@ -225,13 +225,9 @@ def search_persons(db: Tables, q: str = "ka", as_of: str = DEFAULT_AS_OF,
     """Live persons whose identity fields contain ``q`` (case-insensitive; % and _ are wildcards)."""
     if not q:
         raise ValueError("a search term is required")
-    pattern = f"%{q.lower()}%"
-    p = db.persons.where(live())
-    cond = None
-    for c in ("id_number", "full_name", "first_name", "last_name", "phone_number"):
-        m = F.lower(F.col(c)).like(pattern)
-        cond = m if cond is None else cond | m
-    p = persons_with_titles(db, p.where(cond))
+    cond = matches_any(("id_number", "full_name", "first_name", "last_name", "phone_number"), q,
+                       lower_first=True)
+    p = persons_with_titles(db, db.persons.where(live()).where(cond))
     return (p.orderBy(F.col("full_name").asc_nulls_last(), "id").limit(limit)
             .select("id", "id_number", "full_name", "first_name", "last_name", "phone_number",
                     "date_of_birth", age_at("date_of_birth", ts_lit(as_of)).alias("age"),
@@ -256,9 +252,7 @@ def suggest_persons(db: Tables, term: str = "mi", limit: int = 20) -> DataFrame:
     if term is None or len(term.strip()) < 2:
         p = p.where(F.lit(False))
     else:
-        pattern = f"%{term}%"
-        p = p.where(F.col("full_name").ilike(pattern) | F.col("id_number").ilike(pattern)
-                    | F.col("phone_number").ilike(pattern))
+        p = p.where(matches_any(("full_name", "id_number", "phone_number"), term))
     return (p.orderBy(F.col("full_name").asc_nulls_last(), "id").limit(limit)
             .select("id", "full_name", "id_number", "phone_number"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, StringType, StructType, TimestampNTZType,
                                TimestampType)
 
+from screenwise.operators.ids import assign_ids
 from screenwise.sources.tables import Tables
 
 # Tables a live copy filters on the soft-delete flag, and those it copies whole.
@@ -143,3 +144,20 @@ def key_ranges(df: DataFrame, key: str, ranges: int) -> DataFrame:
     width = (hi - lo + F.lit(1)).cast("decimal(38,0)")
     bucket = F.floor((F.col(key) - lo).cast("decimal(38,0)") * F.lit(ranges) / width)
     return df.withColumn("_range", F.coalesce(bucket.cast("int"), F.lit(-1)))
+
+
+# The roles every store starts with, by name.
+ROLE_NAMES = ("Administrator", "Support", "FieldAgent", "LabAssistant", "OncologyTechnician",
+              "Epidemiologist", "Guest")
+
+
+def seed_roles(spark, target: DataFrame) -> DataFrame:
+    """Add the standard roles missing from ``target`` (matched by name), ids after its highest.
+
+    The normalized name is the upper-cased name.
+    """
+    names = spark.createDataFrame([(i, n) for i, n in enumerate(ROLE_NAMES)],
+                                  "seq long, name string")
+    missing = names.join(target.select("name"), "name", "left_anti")
+    new = assign_ids(missing, "seq", target.agg(F.max("id")).scalar(), "id")
+    return target.unionByName(new.select("id", "name", F.upper("name").alias("normalized_name")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.functions.expressions import DEFAULT_AS_OF, date_label, live, ts_lit
-from screenwise.functions.filters import Filters, apply_dates, given
+from screenwise.functions.filters import Filters, apply_dates, given, in_lists
 from screenwise.operators.scopes import (
     CLIENT_ACTIVE, CLIENT_LIVE, EMPLOYEE, LAB_TESTS, ONCOLOGY_TESTS, REPORT, TREND, VISIT_ACTIVE,
     VISIT_TESTS, Scope, label_column, labels, scoped_facts, with_labels)
@@ -585,11 +585,7 @@ def multi_value_visit_counts(db: Tables, categories=("EMPLOYEE", "DEPENDENT"),
                              stations=()) -> DataFrame:
     """Live visits per (category, station) under list filters; an empty list disables one."""
     scope = Scope(fact="live", person="live", category="live", station="live", gender=None)
-    v = scoped_facts(db, scope)
-    if categories:
-        v = v.where(F.col("category").isin(*categories))
-    if stations:
-        v = v.where(F.col("station").isin(*stations))
+    v = in_lists(scoped_facts(db, scope), category=categories, station=stations)
     return v.groupBy("category", "station").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -154,3 +154,18 @@ def bad_value(c: Column, spark_type: str) -> Column:
 def not_numeric(c: Column) -> Column:
     """A present, non-null value that is not a number (numeric text is fine)."""
     return c.isNotNull() & c.try_cast("double").isNull()
+
+
+# Columns of a submitted request as received.
+SUBMISSION_SCHEMA = ("seq bigint, received_at timestamp_ntz, kind string, user_id bigint, "
+                     "target_id bigint, ip_address string, user_agent string, body string")
+
+
+def read_records(spark, path: str, schema: str = SUBMISSION_SCHEMA):
+    """Read request records (JSON lines) into a submissions table with an explicit schema.
+
+    Each line is one request; ``body`` holds the request body as JSON text
+    (an object in the line is kept as its JSON text), so bodies are parsed
+    later, column by column, with rejects.
+    """
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)

@@ -43,3 +43,23 @@ def test_report_json_export_matches_report(spark):
     base = store("sf0.01")
     assert_same(export_jobs.export_report_json(spark, base), duck(base),
                 reports.SUMMARY_METRICS_SQL)
+
+
+def test_request_records_read_into_submissions(spark):
+    from screenwise.sources.submissions import read_records
+
+    subs = spark.read.parquet(os.path.join(store("sf0.01"), "submissions.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="records-"), "requests.json")
+    exports.export_json(subs, out)
+    assert spark_rows(read_records(spark, out)) == spark_rows(subs)
+
+
+def test_seed_roles_adds_only_missing_names(spark):
+    from screenwise.operators.migration import ROLE_NAMES, seed_roles
+
+    target = spark.createDataFrame([(4, "Support", "SUPPORT"), (9, "Guest", "GUEST")],
+                                   "id long, name string, normalized_name string")
+    rows = seed_roles(spark, target).collect()
+    assert sorted(r.name for r in rows) == sorted(ROLE_NAMES)
+    assert sorted(r.id for r in rows) == [4, 9, 10, 11, 12, 13, 14]
+    assert all(r.normalized_name == r.name.upper() for r in rows)
