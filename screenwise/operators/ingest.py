@@ -161,7 +161,7 @@ def register_persons(db: Tables, subs: DataFrame | None = None) -> IngestResult:
         (~_all([sb.filled(n) for n in _REQUIRED_PERSON_FIELDS]), "missing_fields"),
         (F.col("_known_idn") | F.col("_known_phone"), "duplicate"),
     ])
-    s = s.withColumn("reason", reason)
+    s = s.withColumn("reason", reason).checkpoint(eager=True)
     candidates = s.where(F.col("reason").isNull()).select("seq", "idn", "phone")
     accepted_seqs = _first_on_both_keys(candidates)
     s = (s.join(accepted_seqs.withColumn("_acc", F.lit(True)), "seq", "left")
@@ -367,6 +367,8 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
         bad = c if bad is None else bad | c
     s = s.withColumn("reason", _first_reason([(F.col("m").isNull(), "bad_json"), gate,
                                               (bad, "bad_value")]))
+    # Decided once: the outcomes, rejects, stored rows and audit rows all read it.
+    s = s.checkpoint(eager=True)
     if start_after is None:
         start_after = max_id(db.table(table))
     accepted = assign_ids(s.where(F.col("reason").isNull()), "seq", start_after, "new_id")
@@ -438,7 +440,7 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, I
             bad = c if bad is None else bad | c
         s = s.withColumn("reason", _first_reason([
             (F.col("_live").isNull(), "not_found"), (F.col("m").isNull(), "bad_json"),
-            (unknown, "unknown_column"), (bad, "bad_value")]))
+            (unknown, "unknown_column"), (bad, "bad_value")])).checkpoint(eager=True)
         acc = s.where(F.col("reason").isNull())
         entries = acc.select("target_id", "seq", F.explode(F.map_filter(
             "m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS))).alias("key", "value"))
