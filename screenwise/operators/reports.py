@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from screenwise.functions.expressions import DEFAULT_AS_OF, date_label, live, ts_lit
 from screenwise.functions.filters import Filters, apply_dates, given, in_lists
 from screenwise.operators.scopes import (
-    CLIENT_ACTIVE, CLIENT_LIVE, EMPLOYEE, LAB_TESTS, ONCOLOGY_TESTS, REPORT, TREND, VISIT_ACTIVE,
+    CLIENT_ACTIVE, CLIENT_LIVE, EMPLOYEE, ONCOLOGY_TESTS, REPORT, TREND, VISIT_ACTIVE,
     VISIT_TESTS, Scope, label_column, labels, scoped_facts, with_labels)
 from screenwise.sources.tables import Tables
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenwise.functions.expressions import active, is_false, is_true, live
+from screenwise.functions.expressions import active, is_false, live
 from screenwise.functions.filters import Filters, apply_dates, title_filter
 from screenwise.sources.tables import Tables
 
@@ -186,13 +186,9 @@ def with_labels(db: Tables, df: DataFrame, tests=VISIT_TESTS, how: str = "inner"
     return df
 
 
-def visit_flags(scope_rule: str):
-    return {"any": None, "live": live(), "active": active()}[scope_rule]
-
-
 __all__ = [
     "Scope", "REPORT", "EMPLOYEE", "TREND", "VISIT_ACTIVE", "CLIENT_LIVE", "CLIENT_ACTIVE",
     "REPORT_CATEGORIES", "REPORT_GENDERS", "VISIT_TESTS", "LAB_TESTS", "ONCOLOGY_TESTS",
     "ALL_TESTS", "TEST_FACT", "label_column", "dimension", "labels", "persons_frame",
-    "with_titles", "scoped_persons", "scoped_facts", "attach_persons", "with_labels", "is_true",
+    "with_titles", "scoped_persons", "scoped_facts", "attach_persons", "with_labels",
 ]
