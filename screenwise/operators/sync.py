@@ -111,7 +111,11 @@ def push_facts(local: DataFrame, remote: DataFrame, table: str) -> tuple[DataFra
     outcomes = ids.join(remote_ids, "id", "left").select(
         F.lit(table).alias("table_name"), "id",
         F.when(F.col("_exists"), "conflict").otherwise("inserted").alias("outcome"))
-    new_rows = changes.join(remote_ids, "id", "left_anti").dropDuplicates(["id"])
+    fresh = changes.join(remote_ids, "id", "left_anti")
+    # One row per id: the smallest by value, so reruns and streams pick the same one.
+    others = [c for c in fresh.columns if c != "id"]
+    new_rows = (fresh.groupBy("id").agg(F.min(F.struct(*others)).alias("_row"))
+                .select("id", *[F.col(f"_row.{c}").alias(c) for c in others]))
     if table == "visits":
         for flag in VISIT_FLAGS:
             if flag in new_rows.columns:
