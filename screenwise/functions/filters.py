@@ -50,10 +50,31 @@ def date_filter(c: str | Column, start=None, end=None) -> Column:
     return cond
 
 
+# Month partition column of fact tables written with a month layout.
+MONTH_COLUMN = "posted_month"
+
+
+def with_month(df: DataFrame, c: str = "posted_on") -> DataFrame:
+    """Add the month partition column (first day of the month of ``c``)."""
+    return df.withColumn(MONTH_COLUMN, F.trunc(F.col(c), "month"))
+
+
 def apply_dates(df: DataFrame, c: str, start=None, end=None) -> DataFrame:
+    """Keep rows inside the optional bounds.
+
+    When the table is laid out by month (it has the month column) the bounds
+    are also stated on that column, which lets Spark skip whole partitions;
+    it does not derive that predicate from the time column by itself.
+    """
     if not (given(start) or given(end)):
         return df
-    return df.where(date_filter(c, start, end))
+    out = df.where(date_filter(c, start, end))
+    if c == "posted_on" and MONTH_COLUMN in df.columns:
+        if given(start):
+            out = out.where(F.col(MONTH_COLUMN) >= F.trunc(ts_lit(start), "month"))
+        if given(end):
+            out = out.where(F.col(MONTH_COLUMN) <= F.trunc(ts_lit(end), "month"))
+    return out
 
 
 def title_filter(df: DataFrame, f: Filters, gender_like: bool,

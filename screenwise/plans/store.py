@@ -8,6 +8,9 @@ new folder in the shared checkpoint area, and ``_tables.json`` there records
 which folders make up each table afterwards.  Spark's output committer makes
 every write safe against lost tasks and executors; a failed run leaves only
 its own unreferenced folder behind.
+
+With ``month_layout`` the fact tables are written in one folder per month of
+``posted_on``; date-bounded reports then read only the months they need.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenwise.functions.filters import MONTH_COLUMN, with_month
 from screenwise.operators.ingest import IngestResult, conform_to
 from screenwise.session import new_run_dir
-from screenwise.sources.tables import ALL_TABLES, Tables, path_exists
+from screenwise.sources.tables import ALL_TABLES, FACT_TABLES, Tables, path_exists
 
 MANIFEST = "_tables.json"
 
@@ -48,32 +52,47 @@ def open_run(spark: SparkSession, run_dir: str) -> Tables:
 class StoreWriter:
     """Collects the writes of one run against a store view ``db``."""
 
-    def __init__(self, spark: SparkSession, db: Tables, job: str, run_dir: str | None = None):
+    def __init__(self, spark: SparkSession, db: Tables, job: str, run_dir: str | None = None,
+                 month_layout: bool = False):
         self.spark = spark
         self.db = db
         self.run = run_dir or new_run_dir(spark, job)
+        self.month_layout = month_layout
         self._step = 0
 
+    def _write(self, df: DataFrame, path: str, by_month: bool) -> None:
+        """Write one folder, in month sub-folders when ``by_month``."""
+        if by_month:
+            if MONTH_COLUMN not in df.columns:
+                df = with_month(df)
+            df.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+
     def _next(self, name: str) -> str:
         self._step += 1
         return f"{self.run}/{self._step:03d}-{name}.parquet"
 
     def append(self, table: str, rows: DataFrame) -> str:
-        """Append rows (conformed to the table's columns) as a new part of ``table``."""
-        if self.db.has(table):
-            rows = conform_to(rows, self.db.table(table))
+        """Append rows as a new part of ``table``, in the table's columns and layout."""
         path = self._next(table)
-        rows.write.mode("errorifexists").parquet(path)
         if self.db.has(table):
+            existing = self.db.table(table)
+            by_month = MONTH_COLUMN in existing.columns
+            if by_month and MONTH_COLUMN not in rows.columns:
+                rows = with_month(rows)
+            self._write(conform_to(rows, existing), path, by_month)
             self.db = self.db.with_part(table, path)
         else:
+            self._write(rows, path, self.month_layout and table in FACT_TABLES)
             self.db = self.db.with_paths(**{table: path})
         return path
 
     def replace(self, table: str, version: DataFrame) -> str:
         """Write the whole next version of ``table``."""
         path = self._next(table)
-        version.write.mode("errorifexists").parquet(path)
+        by_month = table in FACT_TABLES and (self.month_layout or MONTH_COLUMN in version.columns)
+        self._write(version, path, by_month)
         self.db = self.db.with_paths(**{table: path})
         return path
 

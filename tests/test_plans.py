@@ -56,3 +56,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert first == again
+
+
+def test_month_layout_prunes_partitions_and_keeps_results(spark):
+    from screenwise.operators import reports
+    from screenwise.plans.store import StoreWriter
+    from screenwise.sources.tables import load_tables
+
+    db = load_tables(spark, store("sf0.01"))
+    writer = StoreWriter(spark, db, "month_layout_test", month_layout=True)
+    writer.replace("visits", db.visits)
+    by_month = writer.finish()
+    assert "posted_month" in by_month.visits.columns
+    flat = reports.visits_by_category(db, "2021-03-01", "2021-05-31")
+    pruned = reports.visits_by_category(by_month, "2021-03-01", "2021-05-31")
+    assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, pruned.collect()))
+    scans = [line for line in _plan(pruned).splitlines() if "FileScan parquet" in line
+             and "posted_month" in line]
+    assert scans and "PartitionFilters: [isnotnull(posted_month" in scans[0]
+    all_rows = sorted(map(tuple, reports.dashboard_overview(db).collect()))
+    assert all_rows == sorted(map(tuple, reports.dashboard_overview(by_month).collect()))
