@@ -410,7 +410,8 @@ def ingest_oncology_findings(db: Tables, subs: DataFrame | None = None) -> Inges
     return ingest_facts(db, "oncology", subs)
 
 
-def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, IngestResult]:
+def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
+                       lifetimes: dict[str, DataFrame] | None = None) -> dict[str, IngestResult]:
     """Partial updates of live fact rows from '*_patch' submissions.
 
     Rejected: 'not_found' (no live row with the target id), 'bad_json',
@@ -421,6 +422,8 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, I
     updated_on becomes the receipt time of the latest accepted patch.  The
     patches are exploded to (target, column, value) rows, reduced to the
     latest per (target, column) and pivoted back, so one join applies them.
+    ``lifetimes`` (per table: id, _valid_from, _deleted_from) limits a
+    target to the patches between its creation and its deletion in a log.
     """
     subs = db.submissions if subs is None else subs
     out = {}
@@ -431,6 +434,13 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, I
         live_ids = target.where(live()).select(F.col("id").alias("target_id")).distinct() \
             .withColumn("_live", F.lit(True))
         s = s.join(live_ids, "target_id", "left")
+        if lifetimes and table in lifetimes:
+            life = lifetimes[table].select(F.col("id").alias("target_id"), "_valid_from",
+                                           "_deleted_from")
+            s = s.join(life, "target_id", "left")
+            in_life = (F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
+                       & F.coalesce(F.col("_deleted_from") > F.col("seq"), F.lit(True)))
+            s = s.withColumn("_live", F.when(F.col("_live") & in_life, F.lit(True)))
         keys = F.map_keys(F.map_filter("m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS)))
         known = F.array(*[F.lit(k) for k in fields])
         unknown = F.size(F.array_except(keys, known)) > 0
@@ -475,18 +485,26 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, I
     return out
 
 
-def soft_delete_visits(db: Tables, subs: DataFrame | None = None) -> IngestResult:
+def soft_delete_visits(db: Tables, subs: DataFrame | None = None,
+                       created: DataFrame | None = None) -> IngestResult:
     """Mark targeted visits deleted and stamp the latest accepted delete time.
 
     A target matching no visit id is 'not_found'; deleting an already deleted
-    visit is accepted.
+    visit is accepted.  ``created`` (id, _valid_from) marks visits created by
+    the same log, which a delete can only see after their creation.
     """
     subs = db.submissions if subs is None else subs
     s = subs.where(F.col("kind") == "visit_delete")
     ids = db.visits.select(F.col("id").alias("target_id")).distinct() \
         .withColumn("_known", F.lit(True))
-    s = s.join(ids, "target_id", "left").withColumn(
-        "reason", F.when(F.col("_known").isNull(), F.lit("not_found")))
+    s = s.join(ids, "target_id", "left")
+    if created is not None:
+        s = s.join(created.select(F.col("id").alias("target_id"), "_valid_from"), "target_id",
+                   "left")
+        s = s.withColumn("_known", F.when(
+            F.col("_known") & F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True)),
+            F.lit(True)))
+    s = s.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("not_found")))
     acc = s.where(F.col("reason").isNull())
     stamp = acc.groupBy(F.col("target_id").alias("id")).agg(
         F.max("received_at").alias("_new_updated_on")).withColumn("_hit", F.lit(True)) \

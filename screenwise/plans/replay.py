@@ -1,13 +1,14 @@
 """Replay the raw request log: every kind of submission, in dependency order.
 
-Registrations come first, then person updates and deletes, then visits, lab
-and oncology records, then patches, visit deletes and the question logs.
+Registrations come first, then visits, lab and oncology records, patches
+and visit deletes, then person updates and deletes, and the question logs.
 Within that order ``seq`` decides what a submission can see: a visit counts
 only for a person registered earlier and not deleted earlier in the log, and
 a lab or oncology record also passes its gate with a visit accepted from an
-earlier submission.  Patches and visit deletes apply to the tables as the
-log leaves them.  Every step writes its table versions, rejects and audit
-rows below one run folder.
+earlier submission.  A patch or visit delete sees a row created by the log
+only after the row's submission, and a patch no longer applies to a visit
+the log deleted before it.  Every step writes its table versions, rejects
+and audit rows below one run folder.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ def _tagged(outcomes: DataFrame, kind: str) -> DataFrame:
     return outcomes.select(*cols).toDF(*OUTCOME_COLUMNS)
 
 
+def _accepted(parts: list[DataFrame], kind: str) -> DataFrame:
+    out = None
+    for p in parts:
+        p = p.where((F.col("kind") == kind) & (F.col("outcome") == "accepted"))
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
 def replay(spark: SparkSession, db: Tables, subs: DataFrame | None = None,
            job: str = "process_submission_log") -> tuple[DataFrame, Tables]:
     """Apply a submission log to the store; (outcome per submission, resulting store)."""
@@ -44,16 +53,6 @@ def replay(spark: SparkSession, db: Tables, subs: DataFrame | None = None,
     lifetimes = (writer.db.table("persons").select("id")
                  .join(reg_seq, "id", "left").join(deletes, "id", "left"))
 
-    updated = ingest.replace_persons(writer.db, subs)
-    parts.append(_tagged(writer.commit(updated), "client_update"))
-    removed = ingest.soft_delete_persons(writer.db, subs)
-    known = writer.db.persons.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
-    parts.append(subs.where(F.col("kind") == "client_delete").join(known, "target_id", "left")
-                 .select("seq", F.lit("client_delete").alias("kind"),
-                         F.when(F.col("_known"), "accepted").otherwise("rejected").alias("outcome"),
-                         F.when(F.col("_known").isNull(), "not_found").alias("reason"),
-                         F.lit(None).cast("bigint").alias("new_id")))
-    writer.replace("persons", removed.version)
 
     visits = ingest.ingest_facts(writer.db, "visit", subs, person_lifetimes=lifetimes)
     parts.append(_tagged(writer.commit(visits), "visit"))
@@ -68,12 +67,43 @@ def replay(spark: SparkSession, db: Tables, subs: DataFrame | None = None,
         result = ingest.ingest_facts(before_log, kind, subs, gate_visits=gate)
         parts.append(_tagged(writer.commit(result), kind))
 
-    for table, result in ingest.apply_fact_patches(writer.db, subs).items():
+    # Rows created by the log exist from their submission on; visits deleted by
+    # the log stop taking patches from the delete on.
+    created = {}
+    for kind, table in (("visit", "visits"), ("lab", "lab_findings"),
+                        ("oncology", "oncology_findings")):
+        created[table] = (_accepted(parts, kind)
+                          .select(F.col("new_id").alias("id"), F.col("seq").alias("_valid_from")))
+    visit_deletes = (subs.where(F.col("kind") == "visit_delete")
+                     .groupBy(F.col("target_id").alias("id"))
+                     .agg(F.min("seq").alias("_deleted_from")))
+    lifetimes = {}
+    for table, rows in created.items():
+        ids = writer.db.table(table).select("id").distinct()
+        life = ids.join(rows, "id", "left")
+        if table == "visits":
+            life = life.join(visit_deletes, "id", "left")
+        else:
+            life = life.withColumn("_deleted_from", F.lit(None).cast("bigint"))
+        lifetimes[table] = life
+    for table, result in ingest.apply_fact_patches(writer.db, subs, lifetimes).items():
         kind = {v: k for k, v in ingest.sb.PATCH_KINDS.items()}[table]
         parts.append(_tagged(writer.commit(result), kind))
-    deleted = ingest.soft_delete_visits(writer.db, subs)
+    deleted = ingest.soft_delete_visits(writer.db, subs, created["visits"])
     parts.append(_tagged(writer.commit(deleted), "visit_delete"))
 
+    # Person updates and deletes last: earlier facts were gated by the lifetimes.
+    updated = ingest.replace_persons(writer.db, subs)
+    parts.append(_tagged(writer.commit(updated), "client_update"))
+    removed = ingest.soft_delete_persons(writer.db, subs)
+    known = writer.db.persons.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
+    parts.append(subs.where(F.col("kind") == "client_delete").join(known, "target_id", "left")
+                 .select("seq", F.lit("client_delete").alias("kind"),
+                         F.when(F.col("_known"), "accepted").otherwise("rejected").alias("outcome"),
+                         F.when(F.col("_known").isNull(), "not_found").alias("reason"),
+                         F.lit(None).cast("bigint").alias("new_id")))
+    writer.replace("persons", removed.version)
+
     entries = writer.output("log_entries", questions.log_entries(writer.db, subs))
     writer.append("query_history", questions.query_history_rows(entries))
     writer.append("feedback", questions.feedback_rows(entries))

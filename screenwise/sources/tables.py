@@ -87,7 +87,14 @@ class Tables:
 
     def with_part(self, name: str, path: str) -> "Tables":
         """A view in which ``name`` also reads the rows appended at ``path``."""
-        return self.with_paths(**{name: self.paths_of(name) + [path]})
+        try:
+            paths = self.paths_of(name)
+        except KeyError:
+            # A table given as a frame: read the part next to it.
+            frame = self.table(name)
+            part = self.spark.read.schema(frame.schema).parquet(path)
+            return self.replace(**{name: frame.unionByName(part)})
+        return self.with_paths(**{name: paths + [path]})
 
     def manifest(self, names=ALL_TABLES) -> dict[str, list[str]]:
         """Table name -> folders, for the tables this view knows."""

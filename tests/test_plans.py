@@ -76,3 +76,19 @@ def test_month_layout_prunes_partitions_and_keeps_results(spark):
     assert scans and "PartitionFilters: [isnotnull(posted_month" in scans[0]
     all_rows = sorted(map(tuple, reports.dashboard_overview(db).collect()))
     assert all_rows == sorted(map(tuple, reports.dashboard_overview(by_month).collect()))
+
+
+def test_last_visits_are_limited_before_the_shuffle(spark):
+    plan = _plan(queries.person_risk(spark, store("sf0.01")))
+    lines = plan.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(client_id" in line]
+    # A limit below (after, in the printed tree) some exchange: the partial limit runs map-side.
+    assert len(limits) >= 2 and any(e < lim for e in exchanges for lim in limits)
+
+
+def test_distinct_person_counts_aggregate_map_side(spark):
+    plan = _plan(queries.persons_by_station(spark, store("sf0.01")))
+    assert "partial_count" in plan or "HashAggregate(keys=[station" in plan
+    lines = [line for line in plan.splitlines() if "HashAggregate" in line]
+    assert len(lines) >= 3
