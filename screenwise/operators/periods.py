@@ -158,10 +158,9 @@ LEFT JOIN genders g ON g.id = p.gender_id
 JOIN result_labels b ON b.test = 'bp' AND b.id = v.bp_id
 JOIN result_labels m ON m.test = 'bmi' AND m.id = v.bmi_id
 JOIN result_labels r ON r.test = 'rbs' AND r.id = v.rbs_id
-CROSS JOIN lp
 WHERE v.deleted = false AND v.status = true AND p.deleted = false AND p.status = true
-  AND v.posted_on >= CAST(lp.period_start AS TIMESTAMP)
-  AND v.posted_on <= CAST(lp.period_end AS TIMESTAMP)
+  AND v.posted_on >= (SELECT CAST(period_start AS TIMESTAMP) FROM lp)
+  AND v.posted_on <= (SELECT CAST(period_end AS TIMESTAMP) FROM lp)
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 HAVING count(DISTINCT CASE WHEN r.title <> 'NORMAL' THEN v.id END) > 0
 """

@@ -298,7 +298,7 @@ WITH r AS (""" + PERSON_RISK_SQL + """),
 t AS (SELECT count(*) AS total_visits FROM visits v JOIN persons p ON p.id = v.client_id
       JOIN categories c ON c.id = p.category_id
       WHERE v.deleted = false AND v.status = true AND p.deleted = false)
-SELECT count(*) AS total_clients, any_value(t.total_visits) AS total_visits,
+SELECT count(*) AS total_clients, (SELECT total_visits FROM t) AS total_visits,
   count(*) FILTER (WHERE risk_level = 'LOW') AS healthy,
   count(*) FILTER (WHERE risk_level = 'MEDIUM') AS intermediate,
   count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk,
@@ -307,7 +307,7 @@ SELECT count(*) AS total_clients, any_value(t.total_visits) AS total_visits,
     AS intermediate_pct,
   coalesce(100.0 * count(*) FILTER (WHERE risk_level = 'HIGH') / nullif(count(*), 0), 0)
     AS high_risk_pct
-FROM t LEFT JOIN r ON true
+FROM r
 """
 
 # Display buckets of each vital's status and the statuses each one takes.
