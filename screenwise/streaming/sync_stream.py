@@ -1,9 +1,10 @@
 """Continuous push of changed persons and facts to a second store.
 
 One stream per table reads its rows as they arrive; each micro-batch applies
-the push rules to the remote: persons are upserted (the remote persons table
-gets a new version), fact rows with new ids are appended as a part and rows
-whose id the remote holds are skipped as conflicts.  Both rules are
+the push rules to the remote: persons are upserted (the upserted rows are
+written as a delta, compacted into a full version now and then), fact rows
+with new ids are appended as a part and rows whose id the remote holds are
+skipped as conflicts.  Both rules are
 idempotent, and each batch publishes its effect through one commit file
 keyed by batch id, so a replayed or restarted batch never applies twice and
 the final remote equals one batch push over the same rows.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from screenwise.operators import sync
 from screenwise.session import new_run_dir
@@ -22,15 +24,41 @@ from screenwise.streaming.sources import read_table_stream
 
 
 class RemoteTable:
-    """A remote table as its initial rows plus what committed batches added."""
-
-    def __init__(self, spark: SparkSession, name: str, initial: DataFrame, ledger: BatchLedger):
+    """A remote table as its initial rows plus what committed batches added.
+
+    Facts only ever gain rows, kept as append-only parts.  Persons change in
+    place: each batch writes just its upserted rows as a delta part, the
+    current table is the latest row per id over the last full version and
+    the deltas after it, and every ``compact_every`` deltas a full version is
+    written so reads stay short.  A batch therefore writes in proportion to
+    its own size, not to the remote table's.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, initial: DataFrame, ledger: BatchLedger,
+                 compact_every: int = 16):
         self.spark, self.name, self.initial, self.ledger = spark, name, initial, ledger
+        self.compact_every = compact_every
+
+    def _person_state(self) -> tuple[str | None, list[str]]:
+        version, deltas = None, []
+        for c in self.ledger.commits():
+            if "version" in c:
+                version, deltas = c["version"], []
+            deltas.extend(c.get("outputs", {}).get("delta", []))
+        return version, deltas
 
     def current(self) -> DataFrame:
         if self.name == "persons":
-            path = self.ledger.last("version")
-            return self.spark.read.parquet(path) if path else self.initial
+            version, deltas = self._person_state()
+            base = self.spark.read.parquet(version) if version else self.initial
+            if not deltas:
+                return base
+            cols = base.columns
+            schema = StructType(base.schema.fields + [StructField("_order", LongType())])
+            rows = base.withColumn("_order", F.lit(-1).cast("bigint")).unionByName(
+                self.spark.read.schema(schema).parquet(*deltas))
+            latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "_order").alias("_row"))
+            return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
         parts = self.ledger.parts("inserted")
         if not parts:
             return self.initial
@@ -42,10 +70,19 @@ class RemoteTable:
             return
         remote = self.current()
         if self.name == "persons":
-            new_remote, _ = sync.push_persons(batch, remote)
-            path = self.ledger.folder(batch_id, "version")
-            new_remote.write.parquet(path)
-            self.ledger.commit(batch_id, {"version": path})
+            _, deltas = self._person_state()
+            if len(deltas) + 1 >= self.compact_every:
+                new_remote, _ = sync.push_persons(batch, remote)
+                path = self.ledger.folder(batch_id, "version")
+                new_remote.write.parquet(path)
+                self.ledger.commit(batch_id, {"version": path})
+                return
+            changes = sync.pending(batch)
+            touched = remote.join(changes.select("id").distinct(), "id", "left_semi")
+            upserted, _ = sync.push_persons(changes, touched)
+            path = self.ledger.folder(batch_id, "delta")
+            upserted.withColumn("_order", F.lit(batch_id).cast("bigint")).write.parquet(path)
+            self.ledger.commit(batch_id, {"outputs": {"delta": [path]}})
         else:
             new_remote, outcomes = sync.push_facts(batch, remote, self.name)
             inserted = new_remote.join(
@@ -56,11 +93,13 @@ class RemoteTable:
 
 
 def start(spark: SparkSession, local: Tables, remote: Tables, out: str,
-          trigger: dict | None = None, max_files: int | None = None, sources: dict | None = None):
+          trigger: dict | None = None, max_files: int | None = None, sources: dict | None = None,
+          compact_every: int = 16):
     """Start one stream per synced table; returns the running queries."""
     queries = []
     for table in sync.SYNCED_TABLES:
-        target = RemoteTable(spark, table, remote.table(table), BatchLedger(spark, f"{out}/{table}"))
+        target = RemoteTable(spark, table, remote.table(table), BatchLedger(spark, f"{out}/{table}"),
+                             compact_every)
         source = (sources or {}).get(table) or local.path_of(table)
         stream = read_table_stream(spark, source, max_files)
         queries.append(stream.writeStream
