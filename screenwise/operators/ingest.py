@@ -277,7 +277,7 @@ def replace_persons(db: Tables, subs: DataFrame | None = None) -> IngestResult:
                                          "gender_id", "phone_number", "category_id",
                                          "station_id", "status", "updated_on"])
     return IngestResult(outcomes=_outcomes(s, None), table="persons", version=version,
-                        rejects=rejects_of(s))
+                        rejects=rejects_of(s), extra={"accepted": acc})
 
 
 def _overlay(table: DataFrame, updates: DataFrame, columns, key: str = "id") -> DataFrame:
@@ -481,7 +481,8 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
             F.to_json(F.map_filter("m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS))),
             F.coalesce(F.col("user_id"), F.lit(1)))
         out[table] = IngestResult(outcomes=_outcomes(s, None).drop("new_id"), table=table,
-                                  version=version, rejects=rejects_of(s), audit=audit)
+                                  version=version, rejects=rejects_of(s), audit=audit,
+                                  extra={"accepted": acc})
     return out
 
 
@@ -515,7 +516,7 @@ def soft_delete_visits(db: Tables, subs: DataFrame | None = None,
                        F.lit(None).cast("string"), F.coalesce(F.col("user_id"), F.lit(1)))
     return IngestResult(outcomes=_outcomes(s, None), table="visits", version=version,
                         rejects=rejects_of(s), audit=audit,
-                        extra={"targets": stamp.select("id")})
+                        extra={"targets": stamp.select("id"), "accepted": acc})
 
 
 # ---------------------------------------------------------------- audit of raw changes

@@ -103,10 +103,15 @@ class StoreWriter:
         return self.spark.read.parquet(path)
 
     def commit(self, result: IngestResult) -> DataFrame:
-        """Write every frame of an ingest result; return the outcomes as stored."""
+        """Write every frame of an ingest result; return the outcomes as stored.
+
+        A new version of a table is written only when some submission was
+        accepted; otherwise the table keeps its current folders.
+        """
         if result.rows is not None:
             self.append(result.table, result.rows)
-        if result.version is not None:
+        changed = "accepted" not in result.extra or not result.extra["accepted"].isEmpty()
+        if result.version is not None and changed:
             self.replace(result.table, result.version)
         if result.rejects is not None:
             self.append("rejected_submissions", result.rejects)
