@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from screenwise.functions.expressions import DEFAULT_AS_OF, date_label, live, ts_lit
 from screenwise.functions.filters import Filters, apply_dates, given, in_lists
 from screenwise.operators.scopes import (
-    CLIENT_ACTIVE, CLIENT_LIVE, EMPLOYEE, ONCOLOGY_TESTS, REPORT, TREND, VISIT_ACTIVE,
+    CLIENT_ACTIVE, CLIENT_LIVE, EMPLOYEE, LAB_TESTS, ONCOLOGY_TESTS, REPORT, TREND, VISIT_ACTIVE,
     VISIT_TESTS, Scope, label_column, labels, scoped_facts, with_labels)
 from screenwise.sources.tables import Tables
 
@@ -611,3 +611,36 @@ SELECT coalesce(min(posted_on), TIMESTAMP '2025-07-01 00:00:00') AS earliest,
   coalesce(max(posted_on), TIMESTAMP '2025-07-01 00:00:00') AS latest
 FROM visits WHERE deleted = false
 """
+
+
+def lab_results_by_month(db: Tables) -> DataFrame:
+    """Lab records per month, test and result label, for following results over time.
+
+    Live lab records of live persons (any category); each of the eight lab
+    tests is read from its own label column and matched to a live label of
+    that test.  One scan: the label columns are unpivoted and joined to the
+    lookup once.
+    """
+    scope = Scope(fact="live", person="live", category="any", station=None, gender=None)
+    rows = scoped_facts(db, scope, fact="lab_findings")
+    columns = [label_column(t) for t in LAB_TESTS]
+    stacked = rows.select(F.trunc("posted_on", "month").alias("month"), *columns).unpivot(
+        "month", columns, "column", "label_id")
+    mapping = F.create_map(*[x for t in LAB_TESTS for x in (F.lit(label_column(t)), F.lit(t))])
+    stacked = stacked.select("month", mapping[F.col("column")].alias("test"), "label_id")
+    joined = stacked.join(_live_labels(db, LAB_TESTS), ["test", "label_id"])
+    return joined.groupBy("month", "test", "result").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _lab_results_by_month_sql() -> str:
+    parts = [f"""
+SELECT CAST(date_trunc('month', x.posted_on) AS DATE) AS month, '{t}' AS test, l.title AS result
+FROM lab_findings x JOIN persons p ON p.id = x.client_id
+JOIN categories c ON c.id = p.category_id
+JOIN result_labels l ON l.test = '{t}' AND l.id = x.{t}_id AND l.deleted = false
+WHERE x.deleted = false AND p.deleted = false""" for t in LAB_TESTS]
+    return ("SELECT month, test, result, count(*) AS count FROM (" + " UNION ALL ".join(parts)
+            + ") GROUP BY 1, 2, 3")
+
+
+LAB_RESULTS_BY_MONTH_SQL = _lab_results_by_month_sql()

@@ -279,3 +279,7 @@ def label_agreement_rates(spark: SparkSession, path: str) -> DataFrame:
 def period_station_coverage(spark: SparkSession, path: str,
                             filters: Filters = Filters()) -> DataFrame:
     return periods.period_station_coverage(load_tables(spark, path), filters)
+
+
+def lab_results_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.lab_results_by_month(load_tables(spark, path))

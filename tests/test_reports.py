@@ -30,6 +30,7 @@ CASES = [
     ("person_daily_trends", reports.PERSON_DAILY_TRENDS_SQL),
     ("headcount", reports.HEADCOUNT_SQL),
     ("multi_value_visit_counts", reports.MULTI_VALUE_VISIT_COUNTS_SQL),
+    ("lab_results_by_month", reports.LAB_RESULTS_BY_MONTH_SQL),
 ]
 
 
