@@ -63,8 +63,7 @@ class StoreWriter:
     def _write(self, df: DataFrame, path: str, by_month: bool) -> None:
         """Write one folder, in month sub-folders when ``by_month``."""
         if by_month:
-            if MONTH_COLUMN not in df.columns:
-                df = with_month(df)
+            df = with_month(df)
             df.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
@@ -79,7 +78,7 @@ class StoreWriter:
         if self.db.has(table):
             existing = self.db.table(table)
             by_month = MONTH_COLUMN in existing.columns
-            if by_month and MONTH_COLUMN not in rows.columns:
+            if by_month:
                 rows = with_month(rows)
             self._write(conform_to(rows, existing), path, by_month)
             self.db = self.db.with_part(table, path)

@@ -54,7 +54,13 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(*self.paths_of(name))
+            paths = self.paths_of(name)
+            # Each folder is read on its own: folders laid out in partition
+            # sub-folders cannot be listed together as one dataset.
+            frame = self.spark.read.parquet(paths[0])
+            for path in paths[1:]:
+                frame = frame.unionByName(self.spark.read.parquet(path))
+            self._frames[name] = frame
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

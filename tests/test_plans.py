@@ -92,3 +92,23 @@ def test_distinct_person_counts_aggregate_map_side(spark):
     assert "partial_count" in plan or "HashAggregate(keys=[station" in plan
     lines = [line for line in plan.splitlines() if "HashAggregate" in line]
     assert len(lines) >= 3
+
+
+def test_appends_follow_the_month_layout(spark):
+    from screenwise.operators import ingest
+    from screenwise.plans.store import StoreWriter
+    from screenwise.sources.tables import load_tables
+
+    db = load_tables(spark, store("sf0.01"))
+    writer = StoreWriter(spark, db, "month_layout_append_test", month_layout=True)
+    writer.replace("visits", db.visits)
+    by_month = writer.finish()
+    result = ingest.ingest_visits(by_month)
+    writer2 = StoreWriter(spark, by_month, "month_layout_append_test")
+    writer2.commit(result)
+    after = writer2.finish()
+    added = result.rows.count()
+    assert after.visits.count() == db.visits.count() + added
+    assert "posted_month" in after.visits.columns
+    months = after.visits.where("posted_month IS NULL AND posted_on IS NOT NULL").count()
+    assert months == 0
