@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.llm import exact_dedup, near_dedup
+from screenwise.llm import token_counts as counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,8 @@ FROM normal WINDOW same AS (PARTITION BY text)
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds 1024 tokens."""
+    return counts.token_counts(_table(spark, folder, "documents"), "byte_bpe_50k.json", limit=1024)
