@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +27,8 @@ from screenwise.llm import textarrays as ta
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: A single space between two other characters always begins a pre-token.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: Marks the word that begins a text, as no space precedes it.
+FIRST = "\n"
 
 #: Words whose counts a worker remembers; beyond that it starts afresh.
 REMEMBERED = 500_000
@@ -65,11 +65,14 @@ class MergeTable:
         owner = np.repeat(np.arange(len(sequences)), lengths)
         result = np.ones(len(sequences), dtype=np.int64)
         none = len(self.merged)
+        rank = np.full(len(symbols), none)
+        fresh = np.arange(len(symbols) - 1)  # places whose pair is new
         while len(symbols) > 1:
-            pair = symbols[:-1] << 32 | symbols[1:]
+            pair = symbols[fresh] << 32 | symbols[fresh + 1]
             found = np.minimum(np.searchsorted(self.keys, pair), none - 1)
-            known = (self.keys[found] == pair) & (owner[:-1] == owner[1:])
-            rank = np.append(np.where(known, self.ranks[found], none), none)
+            known = (self.keys[found] == pair) & (owner[fresh] == owner[fresh + 1])
+            rank[fresh] = np.where(known, self.ranks[found], none)
+            rank[-1] = none
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lowest = np.minimum.reduceat(rank, first)
             sizes = np.diff(np.append(first, len(owner)))
@@ -80,21 +83,35 @@ class MergeTable:
             since = places - run[np.searchsorted(run, places, side="right") - 1]
             places = places[since % 2 == 0]
             symbols[places] = self.merged[rank[places]]
-            stays = np.ones(len(symbols), dtype=bool)
-            stays[places + 1] = False
-            going = np.repeat(lowest < none, sizes)
+            new = np.zeros(len(symbols), dtype=bool)
+            new[places] = True
+            stays = np.repeat(lowest < none, sizes)
             result[owner[first[lowest == none]]] = sizes[lowest == none]
-            stays &= going
-            symbols, owner = symbols[stays], owner[stays]
+            stays[places + 1] = False
+            symbols, owner, rank, new = symbols[stays], owner[stays], rank[stays], new[stays]
+            fresh = np.flatnonzero(new[:-1] | new[1:])
         return result
 
     def learn(self, words: set[str]) -> None:
-        """Remember the token counts of ``words``."""
-        pieces = {w: PRE_TOKEN.findall(w) for w in words}
-        distinct = list({p for found in pieces.values() for p in found})
-        known = dict(zip(distinct, self.count([p.encode("utf-8") for p in distinct]).tolist()))
-        for w, found in pieces.items():
-            self.counts[w] = sum(known[p] for p in found)
+        """Remember the token counts of ``words``; None where the words beside it matter."""
+        plain, mixed = [], {}
+        for w in words:
+            if w.isalpha():
+                plain.append(w)
+                continue
+            text = w[1:] if w[:1] == FIRST else " " + w
+            if text[-1:].isspace() or text[:2].isspace() or not text:
+                self.counts[w] = None
+            else:
+                mixed[w] = PRE_TOKEN.findall(text)
+        self.counts.update(zip(plain, self.count([b" " + w.encode() for w in plain]).tolist()))
+        known = self._count_distinct(p for found in mixed.values() for p in found)
+        for w, found in mixed.items():
+            self.counts[w] = sum(map(known.__getitem__, found))
+
+    def _count_distinct(self, pre_tokens: Iterable[str]) -> dict[str, int]:
+        distinct = list(set(pre_tokens))
+        return dict(zip(distinct, self.count([p.encode() for p in distinct]).tolist()))
 
     def token_counts(self, texts: list[str]) -> list[int]:
         """Token counts of whole texts; special strings inside a text are one token each."""
@@ -104,7 +121,7 @@ class MergeTable:
             totals[i] = len(found) - 1
             for part in found:
                 if part:
-                    parts.append(WORD_START.split(part))
+                    parts.append((FIRST + part).split(" "))
                     owner.append(i)
         if len(self.counts) > REMEMBERED:
             self.counts.clear()
@@ -112,7 +129,12 @@ class MergeTable:
         if new:
             self.learn(new)
         for i, words in zip(owner, parts):
-            totals[i] += sum(map(self.counts.__getitem__, words))
+            try:
+                totals[i] += sum(map(self.counts.__getitem__, words))
+            except TypeError:  # white space beside a space: cut the text as a whole
+                found = PRE_TOKEN.findall(" ".join(words)[1:])
+                known = self._count_distinct(found)
+                totals[i] += sum(map(known.__getitem__, found))
         return totals
 
 
