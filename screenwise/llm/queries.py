@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import exact_dedup, near_dedup
+from screenwise.llm import exact_dedup, near_dedup, packing
 from screenwise.llm import token_counts as counts
 
 
@@ -44,3 +44,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it exceeds 1024 tokens."""
     return counts.token_counts(_table(spark, folder, "documents"), "byte_bpe_50k.json", limit=1024)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as token pieces, each with its place in a sequence of at most 2048 tokens."""
+    docs = _table(spark, folder, "documents")
+    return packing.pack(packing.token_pieces(docs, "word_bpe_49k.json", tokens=2048), tokens=2048)
