@@ -18,24 +18,33 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.llm import textarrays as ta
+from screenwise.llm.bpe import MergeTable, tokenizer_file
 from screenwise.llm.scratch import stored
-from screenwise.llm.token_counts import tokenizer_file
 
 #: Pieces that are packed together in one task.
 GROUP_PIECES = 20_000
 
+#: What counts as one pre-token in this family of vocabularies.
+PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+#: The last character of the Latin blocks, none of which composes with another.
+LATIN_END = "\u024f"
+
 #: Words whose tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
-    """Token ids as the tokenizers library gives them, asked once for each new word.
+    """Token ids as the tokenizers library gives them, worked out once for each new word.
 
-    Only for tokenizers whose tokens never reach over white space.
+    For lower-casing tokenizers whose tokens never reach over white space.
+    Words in Latin script are merged here, all new ones at once; any other
+    word, where normal forms and cases are intricate, goes to the library.
     """
 
     def __init__(self, path: str):
@@ -43,22 +52,42 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        self.table = MergeTable(path)
         self.ids: dict[str, bytes] = {}
 
+    def _merged(self, pre_tokens: list[str]) -> dict[str, bytes]:
+        tokens, owner = self.table.merge([p.encode() for p in pre_tokens])
+        flat = tokens[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(pre_tokens)))).tolist()
+        return {p: flat[a:b] for p, a, b in zip(pre_tokens, [0, *ends], ends)}
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        plain, mixed, other = {}, {}, []
+        for w in words:
+            if "|>" in w or not w.isascii() and max(w) > LATIN_END:
+                other.append(w)
+                continue
+            lower = w.lower()
+            if lower.isalpha():
+                plain[w] = lower
+            else:
+                mixed[w] = PRE_TOKEN.findall(lower)
+        distinct = {*plain.values(), *(p for found in mixed.values() for p in found)}
+        known = self._merged(list(distinct))
+        self.ids.update((w, known[p]) for w, p in plain.items())
+        self.ids.update((w, b"".join([known[p] for p in found])) for w, found in mixed.items())
+        for w, e in zip(other, self.library.encode_batch_fast(other, add_special_tokens=False)):
+            self.ids[w] = np.array(e.ids, dtype="<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         parts = [t.split(" ") for t in texts]
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        new = list(set().union(*parts).difference(self.ids))
-        for at in range(0, len(new), 20_000):
-            words = new[at:at + 20_000]
-            found = self.library.encode_batch_fast(words, add_special_tokens=False)
-            flat = np.fromiter((i for e in found for i in e.ids), dtype="<u4").tobytes()
-            end = 0
-            for w, e in zip(words, found):
-                begin, end = end, end + 4 * len(e)
-                self.ids[w] = flat[begin:end]
+        new = set().union(*parts).difference(self.ids)
+        if new:
+            self.learn(new)
         return [b"".join(map(self.ids.__getitem__, words)) for words in parts]
 
 

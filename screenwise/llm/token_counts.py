@@ -1,17 +1,12 @@
-"""Token counts of byte-level BPE by rank-synchronous merging in numpy.
+"""Token counts of byte-level BPE by rank-synchronous merging.
 
-Pre-tokens are held together as one ragged array of symbols.  In each round
-every sequence applies its own lowest-ranked pair at all its places, all
-sequences at once; when no pair is left, the symbols that survive are the
-tokens.  A worker remembers the counts of the words it has seen, so merging
-is only done for new ones.
+Texts are cut into pre-tokens, and those not met before are merged together
+as ragged arrays (``bpe``).  A worker remembers the counts of the words it has
+seen, so most of a text is a sum of known counts.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,75 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.llm import textarrays as ta
+from screenwise.llm.bpe import MergeTable, tokenizer_file
 
 #: What counts as one pre-token in this family of vocabularies.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Marks the word that begins a text, as no space precedes it.
-FIRST = "\n"
+FIRST = " "
 
 #: Words whose counts a worker remembers; beyond that it starts afresh.
 REMEMBERED = 500_000
 
 
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next from 256 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
-
-
-class MergeTable:
-    """The merges of a tokenizer file as sorted arrays."""
+class TokenCounter:
+    """Counts the tokens of texts and remembers the counts of words."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            stored = json.load(f)
-        vocab = stored["model"]["vocab"]
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"]]
-        self.symbol = np.array([vocab[c] for c in _byte_symbols()], dtype=np.int64)
-        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks = keys[order], order
-        self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
-        special = sorted((t["content"] for t in stored["added_tokens"]), key=len, reverse=True)
-        self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        self.counts: dict[str, int] = {}
-
-    def count(self, sequences: list[bytes]) -> np.ndarray:
-        """Number of tokens of each byte sequence (none is empty)."""
-        lengths = np.fromiter(map(len, sequences), dtype=np.int64, count=len(sequences))
-        symbols = self.symbol[np.frombuffer(b"".join(sequences), dtype=np.uint8)]
-        owner = np.repeat(np.arange(len(sequences)), lengths)
-        result = np.ones(len(sequences), dtype=np.int64)
-        none = len(self.merged)
-        rank = np.full(len(symbols), none)
-        fresh = np.arange(len(symbols) - 1)  # places whose pair is new
-        while len(symbols) > 1:
-            pair = symbols[fresh] << 32 | symbols[fresh + 1]
-            found = np.minimum(np.searchsorted(self.keys, pair), none - 1)
-            known = (self.keys[found] == pair) & (owner[fresh] == owner[fresh + 1])
-            rank[fresh] = np.where(known, self.ranks[found], none)
-            rank[-1] = none
-            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            lowest = np.minimum.reduceat(rank, first)
-            sizes = np.diff(np.append(first, len(owner)))
-            chosen = (rank == np.repeat(lowest, sizes)) & (rank < none)
-            # In a run like "aaa" the places overlap: take every other one from the left.
-            run = np.flatnonzero(chosen & ~np.append(False, chosen[:-1]))
-            places = np.flatnonzero(chosen)
-            since = places - run[np.searchsorted(run, places, side="right") - 1]
-            places = places[since % 2 == 0]
-            symbols[places] = self.merged[rank[places]]
-            new = np.zeros(len(symbols), dtype=bool)
-            new[places] = True
-            stays = np.repeat(lowest < none, sizes)
-            result[owner[first[lowest == none]]] = sizes[lowest == none]
-            stays[places + 1] = False
-            symbols, owner, rank, new = symbols[stays], owner[stays], rank[stays], new[stays]
-            fresh = np.flatnonzero(new[:-1] | new[1:])
-        return result
+        self.table = MergeTable(path)
+        self.counts: dict[str, int | None] = {}
+
+    def count(self, sequences: list[bytes]) -> list[int]:
+        return np.bincount(self.table.merge(sequences)[1], minlength=len(sequences)).tolist()
 
     def learn(self, words: set[str]) -> None:
         """Remember the token counts of ``words``; None where the words beside it matter."""
@@ -104,24 +52,26 @@ class MergeTable:
                 self.counts[w] = None
             else:
                 mixed[w] = PRE_TOKEN.findall(text)
-        self.counts.update(zip(plain, self.count([b" " + w.encode() for w in plain]).tolist()))
+        self.counts.update(zip(plain, self.count([b" " + w.encode() for w in plain])))
         known = self._count_distinct(p for found in mixed.values() for p in found)
         for w, found in mixed.items():
             self.counts[w] = sum(map(known.__getitem__, found))
 
     def _count_distinct(self, pre_tokens: Iterable[str]) -> dict[str, int]:
         distinct = list(set(pre_tokens))
-        return dict(zip(distinct, self.count([p.encode() for p in distinct]).tolist()))
+        return dict(zip(distinct, self.count([p.encode() for p in distinct])))
 
     def token_counts(self, texts: list[str]) -> list[int]:
         """Token counts of whole texts; special strings inside a text are one token each."""
         parts, owner, totals = [], [], [0] * len(texts)
         for i, text in enumerate(texts):
-            found = self.special.split(text) if self.special else [text]
+            found = self.table.special.split(text) if self.table.special else [text]
             totals[i] = len(found) - 1
             for part in found:
                 if part:
-                    parts.append((FIRST + part).split(" "))
+                    words = part.split(" ")
+                    words[0] = FIRST + words[0]
+                    parts.append(words)
                     owner.append(i)
         if len(self.counts) > REMEMBERED:
             self.counts.clear()
@@ -139,13 +89,8 @@ class MergeTable:
 
 
 @lru_cache(maxsize=2)
-def _table(path: str) -> MergeTable:
-    return MergeTable(path)
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+def _counter(path: str) -> TokenCounter:
+    return TokenCounter(path)
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int, folder: str | None = None,
@@ -157,13 +102,13 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, folder: str | None
     Repeated rows give repeated results, other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(tokenizer_file(tokenizer, folder))
+        counter = _counter(tokenizer_file(tokenizer, folder))
         for batch in batches:
             for at, texts in ta.slices(batch.column(1)):
                 rows = batch.column(1).slice(at, len(texts)).fill_null("").to_pylist()
                 yield pa.record_batch(
                     [batch.column(0).slice(at, len(texts)).cast(pa.int64()),
-                     pa.array(np.diff(texts.offsets)), pa.array(table.token_counts(rows), pa.int64())],
+                     pa.array(np.diff(texts.offsets)), pa.array(counter.token_counts(rows), pa.int64())],
                     names=["doc_id", "n_bytes", "n_tokens"])
 
     counted = docs.select(id_column, text_column).mapInArrow(

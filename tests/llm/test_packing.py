@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from screenwise.llm import packing, queries
-from screenwise.llm.token_counts import tokenizer_file
+from screenwise.llm.bpe import tokenizer_file
 
 
 def test_documents(spark, folder):

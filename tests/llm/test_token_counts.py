@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from screenwise.llm import queries
-from screenwise.llm.token_counts import MergeTable, token_counts, tokenizer_file
+from screenwise.llm.bpe import tokenizer_file
+from screenwise.llm.token_counts import TokenCounter, token_counts
 
 FILE = "byte_bpe_50k.json"
 
@@ -17,8 +18,8 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def table():
-    return MergeTable(tokenizer_file(FILE))
+def counter():
+    return TokenCounter(tokenizer_file(FILE))
 
 
 def expected(library, texts):
@@ -30,14 +31,14 @@ ODD = ["", " ", "  a", "a  b", "a \n b", "\n\n", "aaaaaaaaaaa", "it's I'LL we'd"
        "tab\tsep \t x", "trailing   ", "word " * 3000, "z" * 5000, "\x00 ﻿", "don' t 's"]
 
 
-def test_odd_texts(library, table):
-    assert table.token_counts(ODD) == expected(library, ODD)
+def test_odd_texts(library, counter):
+    assert counter.token_counts(ODD) == expected(library, ODD)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from("ab 's\n\t é1.!\x1f　漢Zll"), max_size=40))
-def test_any_text(library, table, text):
-    assert table.token_counts([text]) == expected(library, [text])
+def test_any_text(library, counter, text):
+    assert counter.token_counts([text]) == expected(library, [text])
 
 
 def test_documents(spark, folder, library):
