@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import exact_dedup, near_dedup, packing
+from screenwise.llm import exact_dedup, languages, near_dedup, packing, quality, toxicity
 from screenwise.llm import token_counts as counts
+from screenwise.llm.labelled import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +51,27 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token pieces, each with its place in a sequence of at most 2048 tokens."""
     docs = _table(spark, folder, "documents")
     return packing.pack(packing.token_pieces(docs, "word_bpe_49k.json", tokens=2048), tokens=2048)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labelled ones."""
+    held_out = fold("doc_id", 3) == 1
+    labels = _table(spark, folder, "labels").where(~held_out)
+    return quality.quality_scores(_table(spark, folder, "documents"), labels).withColumn(
+        "held_out", held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    held_out = fold("doc_id", 3) == 1
+    labels = _table(spark, folder, "labels").where(~held_out)
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), labels).withColumn(
+        "held_out", held_out)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the ``lang`` of four fifths of them."""
+    held_out = fold("doc_id", 5) == 0
+    docs = _table(spark, folder, "documents")
+    return languages.languages_of(docs, docs.select("doc_id", "lang").where(~held_out)).withColumn(
+        "held_out", held_out)

@@ -8,12 +8,13 @@ over a span, divided by ``P**start``, does not depend on where the span lies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes of text worked on at a time; a longer text is worked on alone.
 SLICE_BYTES = 1 << 20
@@ -112,6 +113,21 @@ def slices(column: pa.Array) -> Iterator[tuple[int, Texts]]:
         at = to
 
 
-def per_text(values: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """Sum ``values`` by the text that owns them; ``owner`` is ascending."""
-    return np.bincount(owner, weights=values, minlength=texts)
+def texts_of(texts: list[str]) -> Texts:
+    """A list of texts as one ``Texts``, whatever its size."""
+    parts = [t.encode("utf-8") for t in texts]
+    return Texts(np.frombuffer(b"".join(parts), dtype=np.uint8),
+                 np.cumsum([0, *map(len, parts)], dtype=np.int64))
+
+
+def scored(docs: DataFrame, score: Callable[[Texts], np.ndarray], id_column: str = "doc_id",
+           text_column: str = "text") -> DataFrame:
+    """``doc_id`` and the ``score`` that the function gives to each whole text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch.column(1)):
+                yield pa.record_batch(
+                    [batch.column(0).slice(at, len(texts)).cast(pa.int64()),
+                     pa.array(score(texts), pa.float64())], names=["doc_id", "score"])
+
+    return docs.select(id_column, text_column).mapInArrow(run, "doc_id long, score double")
