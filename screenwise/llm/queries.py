@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import exact_dedup, languages, near_dedup, packing, quality, toxicity
+from screenwise.llm import (
+    decontamination, exact_dedup, languages, near_dedup, packing, quality, toxicity,
+)
 from screenwise.llm import token_counts as counts
 from screenwise.llm.labelled import fold
 
@@ -75,3 +77,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return languages.languages_of(docs, docs.select("doc_id", "lang").where(~held_out)).withColumn(
         "held_out", held_out)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and the place."""
+    return decontamination.benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
