@@ -6,11 +6,11 @@ Every function takes the session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.llm import (
-    decontamination, exact_dedup, languages, near_dedup, packing, quality, toxicity,
+    archives, decontamination, exact_dedup, languages, near_dedup, packing, quality, toxicity,
 )
 from screenwise.llm import token_counts as counts
 from screenwise.llm.labelled import fold
@@ -83,3 +83,16 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and the place."""
     return decontamination.benchmark_passages(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive, equal payloads once, and list its records as read back."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    found = archives.read_archive(spark, archives.write_archive(pages), with_payload=False)
+
+    def number(name: str) -> Column:
+        return F.regexp_extract(name, r"(-?\d+)>$", 1).cast("long")
+
+    return found.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"), "complete")
