@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.llm import (
-    archives, decontamination, exact_dedup, languages, near_dedup, packing, quality, toxicity,
+    archives, decontamination, exact_dedup, languages, main_text, near_dedup, packing,
+    quality, toxicity,
 )
 from screenwise.llm import token_counts as counts
 from screenwise.llm.labelled import fold
@@ -96,3 +97,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "complete")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and the like."""
+    return main_text.main_text(_table(spark, folder, "pages"))
