@@ -14,21 +14,29 @@ different blocks is very rare, so only those few are sorted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenwise.llm.scratch import stored
 
-#: Characters per block, and the low bits of a name kept for the place in its bucket.
-BLOCK_CHARS = 2048
+#: Bytes per block, and the low bits of a name kept for the place in its bucket.
+BLOCK_BYTES = 2048
 PLACE_BITS = 8
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
+    text = F.coalesce(text, F.lit(""))
+    for code in range(0x09, 0x0E):
+        text = F.replace(text, F.lit(chr(code)), F.lit(" "))
+    return _once(text, lambda t: F.when(F.contains(t, F.lit("  ")), F.regexp_replace(t, " +", " ")).otherwise(t))
 
 
 def _bucket(*parts: Column, bits: int = 64 - PLACE_BITS) -> Column:
@@ -64,14 +72,15 @@ def named(items: DataFrame, keys: list[str], bits: int = 64 - PLACE_BITS) -> Dat
 
 
 def document_names(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   block_chars: int = BLOCK_CHARS, bits: int = 64 - PLACE_BITS) -> DataFrame:
-    """One row per document with text: its id, ``n_blocks`` and its ``name``.
-
-    Documents without any character have no block and no row.
-    """
-    cut = F.regexp_extract_all(
-        normalised(F.col(text_column)), F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
-    blocks = docs.select(F.col(id_column).alias("id"), cut.alias("blocks")).select(
+                   block_bytes: int = BLOCK_BYTES, bits: int = 64 - PLACE_BITS) -> DataFrame:
+    """One row per document: its id, ``n_blocks`` and its ``name``."""
+    def cut(whole: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.length(whole) - 1) / block_bytes).cast("int"))),
+            lambda i: F.substring(whole, i * block_bytes + 1, F.lit(block_bytes)))
+
+    whole = normalised(F.col(text_column)).cast("binary")
+    blocks = docs.select(F.col(id_column).alias("id"), _once(whole, cut).alias("blocks")).select(
         "id", F.size("blocks").alias("n_blocks"), F.posexplode("blocks").alias("at", "block"))
     level = stored(named(blocks, ["block"], bits).select("id", "n_blocks", "at", "name"),
                    "names")
@@ -94,7 +103,7 @@ def document_names(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     block_chars: int = BLOCK_CHARS, bits: int = 64 - PLACE_BITS) -> DataFrame:
+                     block_bytes: int = BLOCK_BYTES, bits: int = 64 - PLACE_BITS) -> DataFrame:
     """Per document: ``doc_id``, ``keep_id`` (smallest id with that text), ``group_size``, ``kept``.
 
     Null and white-space-only texts follow the same rule as any other: null is
@@ -102,10 +111,8 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     text are one document.  Other columns of ``docs`` are ignored, an empty table
     gives an empty result.
     """
-    names = document_names(docs, id_column, text_column, block_chars, bits)
-    empty = docs.where(normalised(F.col(text_column)) == "").select(
-        F.col(id_column).alias("id"), F.lit(0).alias("n_blocks"), F.lit(0).cast("long").alias("name"))
-    members = stored(names.unionByName(empty).distinct(), "members")
+    names = document_names(docs, id_column, text_column, block_bytes, bits)
+    members = stored(names.distinct(), "members")
     # Written first, so that the join below deals out both sides and can split a large group.
     groups = stored(members.groupBy("n_blocks", "name").agg(
         F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "groups")

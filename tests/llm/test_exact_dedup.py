@@ -21,7 +21,7 @@ def test_names_stay_apart_when_buckets_are_shared(spark):
              "", None, " ", "\t\n", "abcd" * 9]
     docs = spark.createDataFrame([(i, t, "n", 1) for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: (r.keep_id, r.group_size)
-           for r in exact_dedup.duplicate_groups(docs, block_chars=4, bits=2).collect()}
+           for r in exact_dedup.duplicate_groups(docs, block_bytes=4, bits=2).collect()}
     assert got == {0: (0, 2), 1: (1, 1), 2: (2, 1), 3: (0, 2), 4: (4, 1), 5: (5, 2), 6: (5, 2),
                    7: (7, 2), 8: (7, 2), 9: (9, 1)}
 
