@@ -36,7 +36,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p
 LATIN_END = "\u024f"
 
 #: Words whose tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class WordTokenizer:
@@ -74,7 +74,10 @@ class WordTokenizer:
             else:
                 mixed[w] = PRE_TOKEN.findall(lower)
         distinct = {*plain.values(), *(p for found in mixed.values() for p in found)}
-        known = self._merged(list(distinct))
+        # A pre-token is a word of its own, so it may be known without the comma beside it.
+        known = {p: self.ids[p] for p in distinct if p in self.ids}
+        known |= self._merged(list(distinct.difference(known)))
+        self.ids.update(known)
         self.ids.update((w, known[p]) for w, p in plain.items())
         self.ids.update((w, b"".join([known[p] for p in found])) for w, found in mixed.items())
         for w, e in zip(other, self.library.encode_batch_fast(other, add_special_tokens=False)):
