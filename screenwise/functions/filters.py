@@ -87,7 +87,7 @@ def title_filter(df: DataFrame, f: Filters, gender_like: bool,
         df = df.where(F.col(station_col) == F.lit(f.station))
     if given(f.gender):
         if gender_like:
-            df = df.where(F.col(gender_col).ilike(f.gender))
+            df = df.where(F.col(gender_col).ilike(_literal_backslashes(f.gender)))
         else:
             df = df.where(F.col(gender_col) == F.lit(f.gender))
     return df
@@ -101,11 +101,17 @@ def in_lists(df: DataFrame, **lists) -> DataFrame:
     return df
 
 
+def _literal_backslashes(term: str) -> str:
+    """A LIKE pattern in which backslashes stand for themselves."""
+    return term.replace("\\", "\\\\")
+
+
 def matches_any(columns, term: str, ignore_case: bool = True, lower_first: bool = False) -> Column:
     """``term`` found in any of ``columns``; % and _ in the term stay wildcards.
 
     ``ignore_case`` uses ILIKE; ``lower_first`` lower-cases both sides and uses LIKE.
     """
+    term = _literal_backslashes(term)
     if lower_first:
         pattern = f"%{term.lower()}%"
         parts = [F.lower(F.col(c)).like(pattern) for c in columns]

@@ -459,7 +459,7 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
         wide = latest.groupBy("target_id").pivot("key", list(fields)).agg(F.first("v"))
         wide = wide.select("target_id", *[F.col(f"`{k}`").alias(f"_p_{k}") for k in fields])
         stamp = acc.groupBy("target_id").agg(F.max_by("received_at", "seq").alias("_stamp"))
-        upd = wide.join(stamp, "target_id").withColumnRenamed("target_id", "id")
+        upd = stamp.join(wide, "target_id", "left").withColumnRenamed("target_id", "id")
         joined = target.join(upd.withColumn("_hit", F.lit(True)), "id", "left")
         by_column = {c: (k, t) for k, (c, t) in fields.items()}
         cols = []

@@ -61,9 +61,8 @@ def orphan_report(db: Tables) -> DataFrame:
         small = ids if small is None else small.unionByName(ids)
     small = small.unionByName(db.result_labels.select(
         F.lit("result_labels").alias("parent"), F.col("test"), F.col("id").alias("key")))
-    # The fixed tables hold a few hundred keys at most.
     small_orphans = (refs.where(F.col("parent") != "persons")
-                     .join(F.broadcast(small.distinct()), ["parent", "test", "key"], "left_anti"))
+                     .join(small.distinct(), ["parent", "test", "key"], "left_anti"))
     person_orphans = (refs.where(F.col("parent") == "persons")
                       .join(db.persons.select(F.col("id").alias("key")).distinct(), "key",
                             "left_anti"))

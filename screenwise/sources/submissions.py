@@ -111,8 +111,10 @@ def parsed(subs: DataFrame, kinds) -> DataFrame:
     """Submissions of ``kinds`` with the body parsed into ``m`` (null when not a JSON object)."""
     if isinstance(kinds, str):
         kinds = (kinds,)
-    return (subs.where(F.col("kind").isin(*kinds))
-            .withColumn("m", F.from_json("body", BODY_TYPE)))
+    # As the one element of an array: a body with anything after its object does not parse.
+    body = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{BODY_TYPE}>")
+    return (subs.where(F.col("kind").isin(*kinds)).withColumn("m", body)
+            .withColumn("m", F.when(F.size("m") == 1, F.get("m", F.lit(0)))))
 
 
 def field(name: str) -> Column:
@@ -151,9 +153,12 @@ def bad_value(c: Column, spark_type: str) -> Column:
     return c.isNotNull() & cast_text(c, spark_type).isNull()
 
 
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def not_numeric(c: Column) -> Column:
-    """A present, non-null value that is not a number (numeric text is fine)."""
-    return c.isNotNull() & c.try_cast("double").isNull()
+    """A present, non-null value that is not a number (numeric text is fine, NaN is not)."""
+    return c.isNotNull() & ~c.rlike(NUMBER)
 
 
 # Columns of a submitted request as received.
@@ -161,11 +166,23 @@ SUBMISSION_SCHEMA = ("seq bigint, received_at timestamp_ntz, kind string, user_i
                      "target_id bigint, ip_address string, user_agent string, body string")
 
 
+def _lines(spark, path: str, schema: str):
+    return (spark.read.schema(f"{schema}, _line string").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_line").json(path))
+
+
 def read_records(spark, path: str, schema: str = SUBMISSION_SCHEMA):
     """Read request records (JSON lines) into a submissions table with an explicit schema.
 
     Each line is one request; ``body`` holds the request body as JSON text
     (an object in the line is kept as its JSON text), so bodies are parsed
-    later, column by column, with rejects.
+    later, column by column, with rejects.  Lines that are no record are in
+    ``malformed_records``.
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return _lines(spark, path, schema).where("_line IS NULL").drop("_line")
+
+
+def malformed_records(spark, path: str, schema: str = SUBMISSION_SCHEMA):
+    """The lines that ``read_records`` cannot read, as ``line`` and ``reason``, with what ``seq`` they have."""
+    return _lines(spark, path, schema).where("_line IS NOT NULL").select(
+        "seq", F.col("_line").alias("line"), F.lit("bad_line").alias("reason"))
