@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from screenwise.functions.expressions import active, month_label
 from screenwise.functions.filters import Filters
 from screenwise.operators.scopes import (
-    CLIENT_ACTIVE, VISIT_TESTS, attach_persons, scoped_facts, with_labels)
+    CLIENT_ACTIVE, VISIT_TESTS, attach_persons, facts_in_scope, scoped_persons, with_labels)
 from screenwise.sources.tables import Tables
 
 # A new period starts after a gap of strictly more than this many days.
@@ -40,11 +40,12 @@ def participation_periods(db: Tables, f: Filters = Filters(), min_days: int = 2,
     shows one month when start and end share the month number (ignoring the
     year), else a range.
     """
-    v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True, need_station=False,
-                     need_gender=False)
-    per_person = (v.where(F.col("posted_on").isNotNull())
+    persons = scoped_persons(db, CLIENT_ACTIVE, f, gender_like=True, need_station=False,
+                             need_gender=False)
+    per_person = (facts_in_scope(db, CLIENT_ACTIVE, f=f).where(F.col("posted_on").isNotNull())
                   .groupBy(F.to_date("posted_on").alias("day"), "client_id")
-                  .agg(F.count(F.lit(1)).alias("n")))
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .join(persons, "client_id"))
     days = per_person.groupBy("day").agg(F.sum("n").alias("tallies"),
                                          F.count(F.lit(1)).alias("clients"))
     numbered = number_periods(days, "day", gap_days)
@@ -113,20 +114,20 @@ def latest_period_abnormal(db: Tables, vital: str = "rbs", category: str | None
                            whole_last_day: bool = False) -> DataFrame:
     """Persons with an abnormal ``vital`` inside the latest period.
 
-    The period bounds are scalar subqueries.  The end bound is the last day's
+    The period bounds are one scalar subquery.  The end bound is the last day's
     midnight, so most of that day is excluded unless ``whole_last_day``.
     Titles are compared untrimmed, so a padded 'NORMAL ' is abnormal.
     """
     if vital not in VISIT_TESTS:
         raise ValueError(f"unknown vital {vital!r}")
-    period = latest_period(db)
-    start = period.select(F.col("period_start").cast("timestamp_ntz")).scalar()
     end_day = F.col("period_end")
     if whole_last_day:
         end_day = F.date_add(end_day, 1)
-    end = period.select(end_day.cast("timestamp_ntz")).scalar()
-    v = scoped_facts(db, CLIENT_ACTIVE, f=Filters(category=category))
-    v = with_labels(db, v, VISIT_TESTS)
+    period = latest_period(db).select(F.struct(
+        F.col("period_start").cast("timestamp_ntz").alias("start"),
+        end_day.cast("timestamp_ntz").alias("end"))).scalar()
+    start, end = period.getField("start"), period.getField("end")
+    v = with_labels(db, facts_in_scope(db, CLIENT_ACTIVE), VISIT_TESTS)
     v = v.where((F.col("posted_on") >= start)
                 & ((F.col("posted_on") < end) if whole_last_day else (F.col("posted_on") <= end)))
     per_visit = v.groupBy("client_id", "id").agg(
@@ -174,11 +175,12 @@ def period_station_coverage(db: Tables, f: Filters = Filters(),
     report (all periods, whatever their length).  The day-to-period table
     has one row per screening day, so it is bounded by the calendar.
     """
-    v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True, need_station=True,
-                     need_gender=False).where(F.col("posted_on").isNotNull())
-    per_day = (v.select(F.to_date("posted_on").alias("day"), "client_id",
-                        F.coalesce("station", F.lit("Unknown")).alias("station"))
-               .distinct())
+    v = facts_in_scope(db, CLIENT_ACTIVE, f=f).where(F.col("posted_on").isNotNull())
+    persons = scoped_persons(db, CLIENT_ACTIVE, f, gender_like=True, need_station=True,
+                             need_gender=False)
+    per_day = (v.select(F.to_date("posted_on").alias("day"), "client_id").distinct()
+               .join(persons, "client_id")
+               .select("day", "client_id", F.coalesce("station", F.lit("Unknown")).alias("station")))
     days = number_periods(per_day.select("day").distinct(), "day", gap_days)
     bounds = days.groupBy("period_id").agg(F.min("day").alias("period_start"),
                                            F.max("day").alias("period_end"))

@@ -18,7 +18,8 @@ from screenwise.functions.expressions import DEFAULT_AS_OF, date_label, live, ts
 from screenwise.functions.filters import Filters, apply_dates, given, in_lists
 from screenwise.operators.scopes import (
     CLIENT_ACTIVE, CLIENT_LIVE, EMPLOYEE, LAB_TESTS, ONCOLOGY_TESTS, REPORT, TREND, VISIT_ACTIVE,
-    VISIT_TESTS, Scope, label_column, labels, scoped_facts, with_labels)
+    VISIT_TESTS, Scope, attach_persons, facts_in_scope, label_column, labels, scoped_facts,
+    scoped_persons, with_labels)
 from screenwise.sources.tables import Tables
 
 _CATEGORY_COLUMNS = (("EMPLOYEE", "employees"), ("DEPENDENT", "dependants"),
@@ -268,11 +269,12 @@ SELECT 'by_category', category, count FROM (""" + VISITS_BY_CATEGORY_SQL + ")"
 # ------------------------------------------------------- distinct person counts
 
 def _distinct_persons_by(db: Tables, key: str, f: Filters, drop_null: bool) -> DataFrame:
-    v = scoped_facts(db, CLIENT_ACTIVE, f=f.without(key), gender_like=True,
-                     need_station=key == "station", need_gender=key == "gender")
+    screened = facts_in_scope(db, CLIENT_ACTIVE, f=f).select("client_id").distinct()
+    persons = scoped_persons(db, CLIENT_ACTIVE, f.without(key), gender_like=True,
+                             need_station=key == "station", need_gender=key == "gender")
     if drop_null:
-        v = v.where(F.col(key).isNotNull())
-    per = v.select(key, "client_id").distinct()
+        persons = persons.where(F.col(key).isNotNull())
+    per = screened.join(persons, "client_id").select(key, "client_id").distinct()
     out = per.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     if key == "station":
         out = out.select(F.coalesce(F.col(key), F.lit("Unknown")).alias(key), "count")
@@ -313,10 +315,12 @@ PERSONS_BY_GENDER_SQL = ("SELECT g.title AS gender, count(DISTINCT p.id) AS coun
 
 def daily_participation(db: Tables, f: Filters = Filters()) -> DataFrame:
     """Visits and distinct people per screening day, ascending; no gap filling."""
-    v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True, need_station=False,
-                     need_gender=False)
-    per_person = (v.groupBy(F.to_date("posted_on").alias("screening_date"), "client_id")
-                  .agg(F.count(F.lit(1)).alias("n")))
+    persons = scoped_persons(db, CLIENT_ACTIVE, f, gender_like=True, need_station=False,
+                             need_gender=False)
+    per_person = (facts_in_scope(db, CLIENT_ACTIVE, f=f)
+                  .groupBy(F.to_date("posted_on").alias("screening_date"), "client_id")
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .join(persons, "client_id"))
     days = per_person.where(F.col("screening_date").isNotNull()).groupBy("screening_date").agg(
         F.sum("n").cast("bigint").alias("tally_count"),
         F.count(F.lit(1)).alias("unique_clients"))
@@ -388,10 +392,11 @@ def daily_summary(db: Tables, start=None, end=None) -> DataFrame:
     """
     v = db.visits.where(live() & F.col("posted_on").isNotNull())
     v = apply_dates(v, "posted_on", start, end)
-    v = v.join(db.persons.select(F.col("id").alias("client_id")), "client_id", "left_semi")
     v = with_labels(db, v, ("bp", "bmi"))
     per_person = v.groupBy(F.to_date("posted_on").alias("date"), "client_id").agg(
         *_bp_bmi_day_counts(v))
+    per_person = per_person.join(
+        db.persons.select(F.col("id").alias("client_id")), "client_id", "left_semi")
     names = ["normal_bp", "pre_hypertension", "hypertension", "normal_bmi", "overweight", "obese",
              "total_readings"]
     daily = per_person.groupBy("date").agg(
@@ -428,11 +433,11 @@ def summary_metrics(db: Tables, f: Filters = Filters()) -> DataFrame:
     one current category, station and gender) with its visit count; the four
     sections are then small aggregates over that frame.
     """
-    v = scoped_facts(db, VISIT_ACTIVE, f=f, gender_like=False)
-    per_person = (v.groupBy("client_id", "category",
-                            F.coalesce("station", F.lit("Unknown")).alias("station"),
-                            F.coalesce("gender", F.lit("Unknown")).alias("gender"))
-                  .agg(F.count(F.lit(1)).alias("n")))
+    counts = facts_in_scope(db, VISIT_ACTIVE, f=f).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_person = attach_persons(counts, db, VISIT_ACTIVE, f).select(
+        "category", F.coalesce("station", F.lit("Unknown")).alias("station"),
+        F.coalesce("gender", F.lit("Unknown")).alias("gender"), "n")
     totals = per_person.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("visits"),
                             F.count(F.lit(1)).alias("clients"))
     totals = totals.select(F.lit("total").alias("section"), F.expr(

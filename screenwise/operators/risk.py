@@ -4,8 +4,9 @@ The cumulative model counts every abnormal reading in range.  The recent model
 votes on each person's last three visits per vital.  Both need all three vital
 labels on a visit.  Neither collects a person's history: counts come from a
 two-level aggregate, and the last visits from a ranked window whose limit
-filter Spark also applies before the shuffle (window group limit), so a person
-holding a large share of visits costs one small group per map task.
+filter Spark also applies before the shuffle (window group limit).  Persons
+join only the reduced rows, so a person holding a large share of visits costs
+one small group per map task, however large the persons table is.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from screenwise.functions.expressions import NORMAL
 from screenwise.functions.filters import Filters
 from screenwise.operators.scopes import (
-    CLIENT_ACTIVE, CLIENT_LIVE, VISIT_TESTS, attach_persons, scoped_facts, with_labels)
+    CLIENT_ACTIVE, CLIENT_LIVE, VISIT_TESTS, attach_persons, facts_in_scope,
+    scoped_persons, with_labels)
 from screenwise.sources.tables import Tables
 
 PERSON_COLUMNS = ("full_name", "id_number", "phone_number", "category", "station", "gender")
@@ -57,7 +59,7 @@ def abnormal_reading_counts(db: Tables, f: Filters = Filters()) -> DataFrame:
     Visits are first reduced to one row per (person, visit id), which makes
     the distinct counts plain counts and keeps the aggregation map-side.
     """
-    v = scoped_facts(db, CLIENT_LIVE, f=f, gender_like=False)
+    v = facts_in_scope(db, CLIENT_LIVE, f=f)
     v = with_labels(db, v, VISIT_TESTS)
     per_visit = v.groupBy("client_id", "id").agg(
         *[F.max(F.col(t) != NORMAL).alias(f"a_{t}") for t in VISIT_TESTS],
@@ -163,8 +165,11 @@ def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
     one or any MIXED, else LOW.  Score = min(100, 35A + 15M + 10 if two or
     more visits).  The status of an ABNORMAL vital is its newest abnormal
     title ('ABNORMAL' when that is null or empty).
+
+    Totals and last visits each scan the visits, since both shrink on the map
+    side; one shared pass would have to shuffle every visit.
     """
-    v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True)
+    v = facts_in_scope(db, CLIENT_ACTIVE, f=f)
     v = with_labels(db, v, VISIT_TESTS)
     totals = v.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_visits"),
                                         F.max("posted_on").alias("last_visit_date"))
@@ -270,18 +275,21 @@ PERSON_RISK_SQL = _person_risk_sql()
 def population_health(db: Tables, f: Filters = Filters()) -> DataFrame:
     """Counts and shares of people per risk level, plus the visit volume.
 
-    The person rows and the visit rows are stacked and counted by one global
-    aggregate, so the two one-row results need no cross join.
+    The person rows and the visits per person are stacked and counted by one
+    global aggregate, so the two one-row results need no cross join.
     """
     risk = person_risk(db, f).select(F.lit(True).alias("is_person"), "risk_level")
-    visits = scoped_facts(db, CLIENT_LIVE, f=f, gender_like=True, need_station=False,
-                          need_gender=False)
-    visits = visits.select(F.lit(False).alias("is_person"),
-                           F.lit(None).cast("string").alias("risk_level"))
+    risk = risk.withColumn("visits", F.lit(0).cast("bigint"))
+    visits = facts_in_scope(db, CLIENT_LIVE, f=f).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("visits"))
+    persons = scoped_persons(db, CLIENT_LIVE, f, gender_like=True, need_station=False,
+                             need_gender=False)
+    visits = visits.join(persons, "client_id").select(
+        F.lit(False).alias("is_person"), F.lit(None).cast("string").alias("risk_level"), "visits")
     both = risk.unionByName(visits)
     one = both.agg(
         F.count_if(F.col("is_person")).alias("total_clients"),
-        F.count_if(~F.col("is_person")).alias("total_visits"),
+        F.coalesce(F.sum("visits"), F.lit(0)).cast("bigint").alias("total_visits"),
         F.count_if(F.col("risk_level") == "LOW").alias("healthy"),
         F.count_if(F.col("risk_level") == "MEDIUM").alias("intermediate"),
         F.count_if(F.col("risk_level") == "HIGH").alias("high_risk"))
@@ -398,7 +406,7 @@ def recent_abnormal_pattern(db: Tables, f: Filters = Filters(), vital: str = "rb
         raise ValueError(f"unknown vital {vital!r}")
     if not n:
         n = 2
-    v = scoped_facts(db, CLIENT_ACTIVE, f=f, gender_like=True)
+    v = facts_in_scope(db, CLIENT_ACTIVE, f=f)
     v = with_labels(db, v, VISIT_TESTS)
     totals = v.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_visits"))
     top = ranked(v.select("client_id", "id", "posted_on", "bp_id", "bmi_id", "rbs_id", vital),
@@ -454,13 +462,13 @@ def vital_status_history(db: Tables, vital: str = "bp") -> DataFrame:
     """
     if vital not in VISIT_TESTS:
         raise ValueError(f"unknown vital {vital!r}")
-    v = scoped_facts(db, CLIENT_ACTIVE, need_station=False, need_gender=False)
-    v = with_labels(db, v, (vital,))
+    v = with_labels(db, facts_in_scope(db, CLIENT_ACTIVE), (vital,))
     entry = F.struct(F.col("posted_on").isNull().alias("k0"), F.col("posted_on").alias("k1"),
                      F.col("id").alias("k2"), F.trim(F.col(vital)).alias("t"))
     grouped = v.groupBy("client_id").agg(F.sort_array(F.collect_list(entry), asc=False)
                                          .alias("entries"))
-    return grouped.select("client_id", F.transform("entries", lambda e: e.getField("t"))
+    persons = scoped_persons(db, CLIENT_ACTIVE, need_station=False, need_gender=False)
+    return grouped.join(persons, "client_id").select("client_id", F.transform("entries", lambda e: e.getField("t"))
                           .alias("statuses"))
 
 

@@ -8,7 +8,10 @@ the person's current row, never from the snapshot stored on the fact.
 The dimension and lookup tables are small and fixed; Spark's size-checked
 automatic broadcast (``spark.sql.autoBroadcastJoinThreshold``) turns those
 joins into broadcast hash joins.  The fact-to-person join is left to the
-planner and adaptive execution, which splits skewed person keys.
+planner and adaptive execution, which splits skewed person keys.  Reports per
+person reduce the facts first (``facts_in_scope``) and join persons to the
+reduced rows (``attach_persons``), so a person with a large share of all
+visits never has them gathered in one task.
 """
 
 from __future__ import annotations
@@ -145,24 +148,30 @@ def scoped_persons(db: Tables, scope: Scope, f: Filters | None = None,
     return title_filter(p, f, gender_like)
 
 
-def scoped_facts(db: Tables, scope: Scope, fact: str = "visits", f: Filters | None = None,
-                 gender_like: bool = False, need_station: bool | None = None,
-                 need_gender: bool | None = None) -> DataFrame:
-    """Fact rows in ``scope`` with person columns and titles, filtered by ``f``.
+def facts_in_scope(db: Tables, scope: Scope, fact: str = "visits",
+                   f: Filters | None = None) -> DataFrame:
+    """Fact rows of known persons under the flag, time and date rules, without person columns.
 
     The person's snapshot columns stored on the fact are dropped so that only
     the person's current category, station and gender can be used.
     """
     f = f or Filters()
     facts = db.table(fact).drop("gender_id", "category_id", "station_id")
+    facts = facts.where(F.col("client_id").isNotNull())
     cond = _flag_rule(scope.fact)
     if cond is not None:
         facts = facts.where(cond)
     if scope.timed:
         facts = facts.where(F.col("posted_on").isNotNull())
-    facts = apply_dates(facts, "posted_on", f.start, f.end)
+    return apply_dates(facts, "posted_on", f.start, f.end)
+
+
+def scoped_facts(db: Tables, scope: Scope, fact: str = "visits", f: Filters | None = None,
+                 gender_like: bool = False, need_station: bool | None = None,
+                 need_gender: bool | None = None) -> DataFrame:
+    """Fact rows in ``scope`` with person columns and titles, filtered by ``f``."""
     persons = scoped_persons(db, scope, f, gender_like, need_station, need_gender)
-    return facts.join(persons, "client_id", "inner")
+    return facts_in_scope(db, scope, fact, f).join(persons, "client_id", "inner")
 
 
 def attach_persons(per_person: DataFrame, db: Tables, scope: Scope, f: Filters | None = None,
@@ -190,5 +199,5 @@ __all__ = [
     "Scope", "REPORT", "EMPLOYEE", "TREND", "VISIT_ACTIVE", "CLIENT_LIVE", "CLIENT_ACTIVE",
     "REPORT_CATEGORIES", "REPORT_GENDERS", "VISIT_TESTS", "LAB_TESTS", "ONCOLOGY_TESTS",
     "ALL_TESTS", "TEST_FACT", "label_column", "dimension", "labels", "persons_frame",
-    "with_titles", "scoped_persons", "scoped_facts", "attach_persons", "with_labels",
+    "with_titles", "scoped_persons", "facts_in_scope", "scoped_facts", "attach_persons", "with_labels",
 ]

@@ -87,6 +87,39 @@ def test_last_visits_are_limited_before_the_shuffle(spark):
     assert len(limits) >= 2 and any(e < lim for e in exchanges for lim in limits)
 
 
+def _ancestors(lines: list[str], i: int) -> list[str]:
+    """Operators above line ``i`` of a printed plan, nearest first."""
+    def depth(line: str) -> int:
+        return next((k for k, c in enumerate(line) if c not in " :+-"), len(line))
+    found, at = [], depth(lines[i])
+    for line in reversed(lines[:i]):
+        if depth(line) < at:
+            found.append(line)
+            at = depth(line)
+    return found
+
+
+@pytest.mark.parametrize("name", [
+    "person_risk", "abnormal_reading_counts", "population_health", "recent_abnormal_pattern",
+    "vital_status_history", "persons_by_station", "persons_by_category", "persons_by_gender",
+    "daily_participation", "daily_summary", "summary_metrics", "participation_periods"])
+def test_visits_are_reduced_before_persons_join(spark, name):
+    """With persons too large to broadcast, no join brings one person's visits together."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12000")
+    try:
+        lines = _plan(getattr(queries, name)(spark, store("sf0.01"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "visits.parquet" in line]
+    assert scans
+    for i in scans:
+        above = _ancestors(lines, i)
+        joins = [k for k, line in enumerate(above) if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+        assert joins, "persons were broadcast"
+        assert any("Aggregate" in line or "WindowGroupLimit" in line for line in above[:joins[0]])
+
+
 def test_distinct_person_counts_aggregate_map_side(spark):
     plan = _plan(queries.persons_by_station(spark, store("sf0.01")))
     assert "partial_count" in plan or "HashAggregate(keys=[station" in plan
