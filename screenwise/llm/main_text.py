@@ -1,35 +1,44 @@
-"""The main text of web pages, by deducing the template of each host.
-
-Pages of one host come from a template.  A token (an element with its class,
-or a block of text in its place) has an occurrence vector: how often it
-occurs on each page of the host.  Tokens with the same vector form an
-equivalence class.  The class that occurs exactly once on every page is the
-frame of the template, and classes that occur on every page equally often
-nest in it.  Text that belongs to such a class is the template's own, like a
-slogan or a menu entry; what fills the slots between is the page's own.  Of
-the slots, those of menus, adverts, comments and the like are left out, and
-where the frame has an article, only what lies inside it is taken.
-
-Vectors are compared by a sum of hashes over pages, so they are added up
-before any shuffle and no host has to fit into one task.
+"""The main text of web pages, by deducing the templates of each host.
+
+Pages of one host come from templates.  A token (an element with the chain of
+elements around it, or a block of text in its place) has an occurrence vector:
+how often it occurs on each page.  Text that occurs as often as an element
+around it, on all pages that have this element, is in one equivalence class
+with it.  The classes nest as their elements do and make up the template:
+their text is the template's own, like a slogan or a menu entry, and what
+fills the slots between is the page's own.  As vectors are compared only on
+the pages that share an element, or the frame of the whole page, each layout
+of a host has its own template and odd pages void none.
+
+Of the slots, those of menus, adverts, comments and the like are left out.  Where a page has
+articles, only their text is taken.
+
+Vectors are compared by counting pages, so they are added up before any
+shuffle and no host has to fit into one task.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.llm.scratch import stored
 
-#: Pages that a host must have before text on all of them counts as template.
+#: Different pages that must have a text before it counts as template.
 LEAST_PAGES = 10
+#: Share of the pages with an element that must have a text of its class.
+MOST_PAGES = 1.0
+#: Browsers nest elements no deeper than this.
+DEEPEST = 512
 
 #: Comments, elements whose content is no text, tags and declarations.
 MARKUP = re.compile(
@@ -43,128 +52,209 @@ MARKUP = re.compile(
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
              "q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of running text, which differ between pages of one frame.
+FLOW = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody tr blockquote pre figure hr center".split()) | INLINE
 
-LEFT_OUT = set("nav footer aside form button head dialog menu".split())
+LEFT_OUT = set("nav footer aside button head dialog menu".split())
 ROLES = set("navigation banner complementary contentinfo search dialog alert menu".split())
-ARTICLE = set("article main".split())
 
 #: Words of a class or id that mark a part as no main text.
 SIDE_WORDS = set(
     "ad ads adv advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent "
     "gdpr notice notices notification newsletter subscribe subscription signup login sidebar widget menu nav "
-    "navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies respond related "
+    "navbar navigation breadcrumb breadcrumbs footer related "
     "recommended share sharing social popup modal overlay toolbar pagination pager masthead".split())
-WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+#: The same for what readers write, which is often longer than the story.
+TALK_WORDS = set("comment comments disqus replies respond".split())
+#: Names such as "has-sidebar" tell of other parts and count as one word.
+WORDS = re.compile(r"\b(?:has|no|with)[-_][\w-]+|[a-z]+[-_](?:open|closed)\b|[A-Za-z][a-z]*|[A-Z]+")
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
-BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("place", pa.string()),
-                             ("left_out", pa.bool_()), ("in_article", pa.bool_())]))
+@dataclass(slots=True)
+class Element:
+    """An element of a page; ``path`` is the same for equal chains of elements."""
+
+    parent: int
+    name: str
+    path: int
+    left_out: bool
+    mark: str
+    region: str
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
-    """A block of text with the element it stands in."""
+    """A block of text, the number of the element it stands in, and its length with links counted little."""
 
     text: str
-    place: str
-    left_out: bool
-    in_article: bool
+    at: int
+    weight: float
 
 
-def _element(name: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
-    """Token of an element, whether it is left out, and whether it is an article."""
-    found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = {w.lower() for k in ("class", "id") for w in WORDS.findall(found.get(k, ""))}
-    token = name + "." + found.get("class", "") if found.get("class") else name
-    side = (name in LEFT_OUT or name == "header" and not in_article or "hidden" in found
-            or found.get("role", "").lower() in ROLES or bool(words & SIDE_WORDS) and name not in ("html", "body"))
-    return token, side, name in ARTICLE or found.get("role", "").lower() in ("main", "article")
+def _hashed(path: int, text: str) -> int:
+    key = path.to_bytes(8, "little", signed=True)
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8, key=key).digest(),
+                          "little", signed=True)
+
+
+@lru_cache(4096)
+def _step(path: int, token: str) -> int:
+    return _hashed(path, f"<{token}>")
 
 
-def read_page(source: str) -> tuple[Counter, list[Block]]:
-    """Elements of a page with their numbers, and its blocks of text in order."""
-    elements: Counter = Counter()
+@lru_cache(1024)
+def _element(name: str, attributes: str) -> tuple[str, bool, str, str]:
+    """Token of an element, whether it is left out, its mark as a side part, and the region it opens."""
+    found: dict[str, str] = {}
+    for k, v in ATTRIBUTE.findall(attributes):
+        found.setdefault(k.lower(), v.strip("\"'"))
+    words = {w.lower() for k in ("class", "id") for w in WORDS.findall(found.get(k, ""))}
+    classes = [c for c in found.get("class", "").split() if not re.search(r"\d", c)]
+    role = found.get("role", "").lower()
+    mark = ""
+    if name not in ("html", "body"):
+        mark = "talk" if words & TALK_WORDS else "side" if words & SIDE_WORDS or name == "form" else ""
+    region = next((r for r in ("main", "article") if r in (name, role)), "")
+    return ".".join([name, *classes]), name in LEFT_OUT or "hidden" in found or role in ROLES, mark, region
+
+
+def read_page(source: str) -> tuple[list[Element], list[Block]]:
+    """Elements and blocks of text of a page, both in order."""
+    elements = [Element(0, "", 0, False, "", "")]
     blocks: list[Block] = []
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_ = [0]
+    regions = [False]
     text: list[str] = []
-    at = 0
+    at = linked = 0
+    in_link = False
 
     def close_block() -> None:
+        nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            blocks.append(Block(joined, *open_[-1][1:]))
+            blocks.append(Block(joined, open_[-1], max(len(joined) - 0.9 * linked, 0.1 * len(joined))))
+        linked = 0
 
     for m in MARKUP.finditer(source):
         text.append(source[at:m.start()])
+        linked += in_link * (m.start() - at)
         at = m.end()
         name = (m[3] or m[6] or "").lower()
         if not name:
             continue
         end, attributes = m[2] or m[5], m[4] or m[7] or ""
+        if name == "a":
+            in_link = not end
         if name in INLINE:
             if name in ("br", "td", "th"):
                 text.append(" ")
             if not attributes or end or name in VOID:
-                if end and any(o[0] == name for o in open_[-1:]):
+                if end and len(open_) > 1 and elements[open_[-1]].name == name:
                     close_block()
                     open_.pop()
+                    regions.pop()
                 continue
-            _, side, _ = _element(name, attributes, open_[-1][3])
-            if not side:
+            if not any(_element(name, attributes)[1:3]):
                 continue
         close_block()
         if end:
             for k in range(len(open_) - 1, 0, -1):
-                if open_[k][0] == name:
-                    del open_[k:]
+                if elements[open_[k]].name == name:
+                    del open_[k:], regions[k:]
                     break
             continue
-        if name in ("p", "li", "dt", "dd", "tr", "option") and open_[-1][0] == name:
+        if name in ("p", "li", "dt", "dd", "tr", "option") and elements[open_[-1]].name == name:
             open_.pop()  # such elements end where the next one begins
-        _, _, side, article = open_[-1]
-        token, own_side, own_article = _element(name, attributes, article)
-        elements[token] += 1
-        if name not in VOID and not attributes.rstrip().endswith("/"):
-            open_.append((name, token, side or own_side, (article or own_article) and not own_side))
+            regions.pop()
+        if name in VOID or attributes.rstrip().endswith("/") or len(open_) > DEEPEST:
+            continue
+        token, left_out, mark, region = _element(name, attributes)
+        around = elements[open_[-1]]
+        left_out |= around.left_out or name == "header" and not regions[-1]
+        elements.append(Element(open_[-1], name, _step(around.path, token), left_out, mark, region))
+        open_.append(len(elements) - 1)
+        regions.append(regions[-1] or bool(region))
     text.append(source[at:])
     close_block()
-    return elements, blocks
+    return elements, [b for b in blocks if not elements[b.at].left_out]
+
+
+def _chain(elements: list[Element], at: int) -> Iterator[int]:
+    while at:
+        yield at
+        at = elements[at].parent
+
 
+def class_members(source: str) -> tuple[int, set[tuple[int, int]]]:
+    """What a page adds to the classes: pairs of an element's path and a text that occurs as often as it.
 
-def _tokens(source: str) -> Counter:
+    An element is paired with itself, too.  The number in front is the same for
+    pages with the same longest texts: copies of a page tell nothing of its template.
+    """
     elements, blocks = read_page(source)
-    texts = Counter(f"{b.place}\n{b.text}" for b in blocks)
-    return texts + Counter({f"<{k}>": n for k, n in elements.items()})
+    longest = sorted({b.text for b in blocks}, key=lambda t: (-len(t), t))[:3]
+    often = Counter(e.path for e in elements)
+    depth = [0] * len(elements)
+    outline = set()
+    for i, e in enumerate(elements[1:], 1):
+        depth[i] = depth[e.parent] + 1
+        if depth[i] <= 3 and e.name not in FLOW:
+            outline.add(e.path)
+    frame = _hashed(1, " ".join(map(str, sorted(outline))))
+    often[frame] = 1
+    texts = Counter(_hashed(elements[b.at].path, b.text) for b in blocks)
+    pairs = set()
+    for b in blocks:
+        token = _hashed(elements[b.at].path, b.text)
+        for path in (frame, *(elements[i].path for i in _chain(elements, b.at))):
+            pairs.add((path, path))
+            if often[path] == texts[token]:
+                pairs.add((path, token))
+    return _hashed(2, "\n".join(longest)), pairs
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Per ``host``: the ``tokens`` of its template, those of every class found on all its pages.
+    """Per ``host``: the ``tokens`` of all text that belongs to its templates.
 
-    ``pages`` has ``page_id``, ``host`` and ``html``.
+    ``pages`` has ``host`` and ``html``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, batch.num_rows, 200):
-                out = [(p["page_id"], p["host"], k, n) for p in batch.slice(row, 200).to_pylist()
-                       for k, n in _tokens(p["html"]).items()]
-                ids, hosts, tokens, counts = zip(*out) if out else ((), (), (), ())
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(hosts, pa.string()),
-                                       pa.array(tokens, pa.string()), pa.array(counts, pa.int64())],
-                                      names=["page_id", "host", "token", "n"])
-
-    found = pages.mapInArrow(run, "page_id long, host string, token string, n long")
-    on_page = F.xxhash64("page_id", "n").bitwiseAND(F.lit((1 << 40) - 1))
-    vectors = stored(found.groupBy("host", F.xxhash64("token").alias("token")).agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(on_page.cast("decimal(38,0)")).alias("vector")
-    ).where(F.col("pages") >= LEAST_PAGES), "vectors")
-    sizes = stored(pages.groupBy("host").agg(F.count(F.lit(1)).alias("all")), "hosts")
-    on_all = vectors.join(sizes, "host").where("pages = all")
-    # A class of one token is no structure: it needs company to be part of the template.
-    classes = on_all.groupBy("host", "vector").agg(F.collect_set("token").alias("members")).where(
-        F.size("members") > 1)
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("tokens"))
+                out = [(p["host"], path, token, page) for p in batch.slice(row, 200).to_pylist()
+                       for page, pairs in [class_members(p["html"])] for path, token in pairs]
+                hosts, *numbers = zip(*out) if out else ((), (), (), ())
+                yield pa.record_batch([pa.array(hosts, pa.string()), *(pa.array(n, pa.int64()) for n in numbers)],
+                                      names=["host", "path", "token", "page"])
+
+    found = pages.select("host", "html").mapInArrow(run, "host string, path long, token long, page long")
+    counted = stored(found.groupBy("host", "path", "token").agg(
+        F.count_distinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES), "classes")
+    elements = counted.where("path = token").select("host", "path", F.col("n").alias("all"))
+    members = counted.where("path <> token").join(elements, ["host", "path"]).where(
+        F.col("n") >= MOST_PAGES * F.col("all"))
+    return members.groupBy("host").agg(F.collect_set("token").alias("tokens"))
+
+
+def _without_side_parts(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Leave out marked parts."""
+    return [b for b in blocks if not any(elements[i].mark for i in _chain(elements, b.at))]
+
+
+def _fullest(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Where a page has articles, only their text is taken."""
+    return [b for b in blocks if any(elements[i].region for i in _chain(elements, b.at))] or blocks
+
+
+def page_text(source: str, template: Set[int] = frozenset()) -> str:
+    """The main text of a page, given the tokens of its host's templates."""
+    elements, blocks = read_page(source)
+    own = [b for b in blocks if _hashed(elements[b.at].path, b.text) not in template] if template else blocks
+    # A page that only has text of its template has no slots; then all of its text counts.
+    chosen = _without_side_parts(elements, own) or _without_side_parts(elements, blocks)
+    return "\n".join(b.text for b in _fullest(elements, chosen))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -176,33 +266,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    found = stored(templates(pages.drop("url")), "templates")
+    found = stored(templates(pages), "templates")
 
-    # The template's texts are looked up by hash, so each page's blocks are hashed by Spark alike.
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, template = None, frozenset()
         for batch in batches:
             for row in range(0, batch.num_rows, 200):
                 part = batch.slice(row, 200)
-                read = [read_page(h.as_py())[1] for h in part.column(2)]
-                yield pa.record_batch(
-                    [part.column(0), part.column(1), part.column(3), pa.array(
-                        [[vars(b) for b in blocks] for blocks in read], BLOCKS)],
-                    names=["page_id", "url", "host", "blocks"])
-
-    rows = pages.mapInArrow(cut, "page_id long, url string, host string, blocks "
-                            "array<struct<text string, place string, left_out boolean, in_article boolean>>")
-    def is_own(b: Column) -> Column:
-        token = F.xxhash64(F.concat(b["place"], F.lit("\n"), b["text"]))
-        return b["in_article"] | ~F.coalesce(F.array_contains("tokens", token), F.lit(False))
-
-    def first_filled(*choices: Column) -> Column:
-        return F.coalesce(*[F.when(F.size(c) > 0, c) for c in choices], choices[-1])
-
-    main = rows.join(found, "host", "left").withColumn("main", F.filter("blocks", lambda b: ~b["left_out"]))
-    # Pages that are all alike have no slots; then all of their text counts.
-    chosen = main.select("page_id", "url", first_filled(
-        F.filter("main", lambda b: b["in_article"]), F.filter("main", is_own), F.col("main")).alias("own"))
-    text = F.array_join(F.transform("own", lambda b: b["text"]), "\n")
-    return chosen.select("page_id", "url", text.alias("text")).withColumn(
+                texts = []
+                for host, source, tokens in zip(*(part.column(k) for k in ("host", "html", "tokens"))):
+                    if host != last:
+                        last, template = host, frozenset(tokens.as_py() or ())
+                    texts.append(page_text(source.as_py(), template))
+                yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
+                                      names=["page_id", "url", "text"])
+
+    rows = pages.join(found, "host", "left").select("page_id", "url", "host", "html", "tokens")
+    return rows.mapInArrow(run, "page_id long, url string, text string").withColumn(
         "n_chars", F.char_length("text").cast("long"))
-

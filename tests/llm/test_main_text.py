@@ -56,3 +56,10 @@ def test_long_page_and_no_pages(spark):
                                   "page_id long, url string, html string")
     assert main_text(pages).first().text.startswith("word\nword")
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_template_text_inside_articles(spark):
+    pages = [(i, f"http://a.example/{i}", f"<article><h1>Story {i}</h1><p>Support us</p><p>Text {i}</p></article>")
+             for i in range(12)]
+    got = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Story {r.page_id}\nText {r.page_id}" for r in got)
