@@ -10,7 +10,8 @@ fills the slots between is the page's own.  As vectors are compared only on
 the pages that share an element, or the frame of the whole page, each layout
 of a host has its own template and odd pages void none.
 
-Of the slots, those of menus, adverts, comments and the like are left out.  Where a page has
+Of the slots, those of menus, adverts, comments and the like are left out,
+unless they hold what the page is about.  Where a page has
 articles, only their text is taken.
 
 Vectors are compared by counting pages, so they are added up before any
@@ -239,8 +240,58 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def _without_side_parts(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Leave out marked parts."""
-    return [b for b in blocks if not any(elements[i].mark for i in _chain(elements, b.at))]
+    """Leave out marked parts, but none that holds the page's article or most of its text."""
+    talk = [False] * len(elements)
+    held = [0.0] * len(elements)
+    marked = [False] * len(elements)
+    for i, e in enumerate(elements):
+        talk[i] = talk[e.parent] or e.mark == "talk"
+        marked[i] = marked[e.parent] or bool(e.mark)
+    whole = held.copy()
+    has_article = any(not marked[b.at] and _region(elements, b, "article") for b in blocks)
+    for b in blocks:
+        whole[b.at] += b.weight
+        # Beside an article, bare text in a marked element is an advert or the like, however long.
+        if not (has_article and elements[b.at].mark):
+            held[b.at] += b.weight
+    total = sum(b.weight for b in blocks if not talk[b.at])
+    side = [bool(e.mark) for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        e = elements[i]
+        whole[e.parent] += whole[i]
+        if e.mark == "talk":
+            side[i] = held[i] <= 9 * total
+        elif e.mark:
+            side[i] = 2 * held[i] <= total
+        if not side[i]:
+            held[e.parent] += held[i]
+
+    def kept() -> list[Block]:
+        out = side.copy()
+        for i, e in enumerate(elements):
+            out[i] |= out[e.parent]
+        return [b for b in blocks if not out[b.at]]
+
+    articles = [i for i, e in enumerate(elements) if e.region and not side[i] and whole[i]]
+    if articles:
+        largest = max(articles, key=lambda i: whole[i])
+        if whole[largest] >= _largest_slot(elements, [b for b in kept() if not _region(elements, b, "article")]):
+            for i in _chain(elements, largest):
+                side[i] = False
+    return kept()
+
+
+def _region(elements: list[Element], block: Block, region: str) -> int:
+    """The outermost element of this region around a block, or 0."""
+    return next((i for i in reversed([*_chain(elements, block.at)]) if elements[i].region == region), 0)
+
+
+def _largest_slot(elements: list[Element], blocks: list[Block]) -> float:
+    """Length of the text that the fullest element holds in its paragraphs."""
+    slots: defaultdict[int, float] = defaultdict(float)
+    for b in blocks:
+        slots[elements[b.at].parent if elements[b.at].name in FLOW else b.at] += b.weight
+    return max(slots.values(), default=0.0)
 
 
 def _fullest(elements: list[Element], blocks: list[Block]) -> list[Block]:

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from screenwise.llm import queries
-from screenwise.llm.main_text import main_text
+from screenwise.llm.main_text import main_text, page_text
 
 TAG = re.compile(r"<[^>]*>")
 
@@ -63,3 +65,22 @@ def test_template_text_inside_articles(spark):
              for i in range(12)]
     got = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert all(r.text == f"Story {r.page_id}\nText {r.page_id}" for r in got)
+
+
+STORY = "<h1>Title</h1><p>A long first paragraph of the story.</p><p>And a second one, as long.</p>"
+STORY_TEXT = "Title\nA long first paragraph of the story.\nAnd a second one, as long."
+
+
+@pytest.mark.parametrize("wrapped", [
+    '<div class="site has-sidebar"><article>{}</article><div class="sidebar">Buy</div></div>',
+    '<div class="site sidebar-right"><article>{}</article><nav>Home</nav></div>',
+    '<div style="overflow:hidden"><article>{}</article></div>',
+    '<div aria-hidden="false" data-hidden="1"><div>{}</div></div>',
+    '<form id="page" action="/"><article>{}</article></form>',
+    '<form><div class="menu-layout"><div>{}</div></div><div class="menu"><a href="/">Home</a></div></form>',
+    '<div class="post comments-open">{}<div id="comments"><p>I said so.</p></div></div>',
+    '<div>{}</div><section id="comments"><p>' + "Much longer than the story. " * 20 + "</p></section>",
+    '<article>{}</article><p hidden>Not shown</p><div hidden="hidden"><p>Nor this</p></div>',
+])
+def test_wrappers_keep_the_story(wrapped):
+    assert page_text(f"<html><body>{wrapped.format(STORY)}</body></html>") == STORY_TEXT
