@@ -3,7 +3,7 @@
 Pages of one host come from templates.  A token (an element with the chain of
 elements around it, or a block of text in its place) has an occurrence vector:
 how often it occurs on each page.  Text that occurs as often as an element
-around it, on all pages that have this element, is in one equivalence class
+around it, on most pages that have this element, is in one equivalence class
 with it.  The classes nest as their elements do and make up the template:
 their text is the template's own, like a slogan or a menu entry, and what
 fills the slots between is the page's own.  As vectors are compared only on
@@ -35,9 +35,9 @@ from pyspark.sql import functions as F
 from screenwise.llm.scratch import stored
 
 #: Different pages that must have a text before it counts as template.
-LEAST_PAGES = 10
+LEAST_PAGES = 3
 #: Share of the pages with an element that must have a text of its class.
-MOST_PAGES = 1.0
+MOST_PAGES = 0.75
 #: Browsers nest elements no deeper than this.
 DEEPEST = 512
 

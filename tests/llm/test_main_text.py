@@ -84,3 +84,23 @@ STORY_TEXT = "Title\nA long first paragraph of the story.\nAnd a second one, as
 ])
 def test_wrappers_keep_the_story(wrapped):
     assert page_text(f"<html><body>{wrapped.format(STORY)}</body></html>") == STORY_TEXT
+
+
+def test_template_inside_articles_despite_odd_pages(spark):
+    def page(i, slogan):
+        return (f"<body><article><h1>Story {i}</h1><p>{slogan}</p><p>Text of {i}</p><p>More of {i}</p>"
+                f"<table><tr><td>no {i}</td></tr>{'<tr><td>yes</td></tr>' * (i % 3 + 1)}</table></article></body>")
+
+    pages = [(i, f"http://a.example/{i}", page(i, "Support us")) for i in range(4)]
+    pages += [(10, "http://a.example/null", None), (11, "http://a.example/empty", ""),
+              (12, "http://a.example/error", "<body><h1>Not found</h1></body>")]
+    # Another layout of the same host, and copies of one page, which have no template.
+    pages += [(20 + i, f"http://a.example/b{i}", f"<body><div><p>Shop</p><p>Item {i}</p></div></body>") for i in range(4)]
+    pages += [(30 + i, f"http://b.example/{i}", page(0, "Support us")) for i in range(4)]
+    got = {r.page_id: r.text for r in main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == "\n".join([f"Story {i}", f"Text of {i}", f"More of {i}", f"no {i}", *["yes"] * (i % 3 + 1)])
+               for i in range(4))
+    assert (got[10], got[11], got[12]) == ("", "", "Not found")
+    assert all(got[20 + i] == f"Item {i}" for i in range(4))
+    assert all("Support us" in got[30 + i] for i in range(4))
