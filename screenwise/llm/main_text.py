@@ -11,8 +11,8 @@ the pages that share an element, or the frame of the whole page, each layout
 of a host has its own template and odd pages void none.
 
 Of the slots, those of menus, adverts, comments and the like are left out,
-unless they hold what the page is about.  Where a page has
-articles, only their text is taken.
+unless they hold what the page is about.  Where an article holds more of the
+page's own text than any slot beside it, only articles are taken.
 
 Vectors are compared by counting pages, so they are added up before any
 shuffle and no host has to fit into one task.
@@ -295,8 +295,22 @@ def _largest_slot(elements: list[Element], blocks: list[Block]) -> float:
 
 
 def _fullest(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Where a page has articles, only their text is taken."""
-    return [b for b in blocks if any(elements[i].region for i in _chain(elements, b.at))] or blocks
+    """Choose between articles and the slots beside them by the text that each holds."""
+    in_main = [b for b in blocks if _region(elements, b, "main")]
+    beside = [b for b in blocks if not _region(elements, b, "main")]
+    has_main = bool(in_main) and sum(b.weight for b in in_main) >= _largest_slot(elements, beside)
+    if has_main:
+        blocks = in_main
+    sizes: defaultdict[int, float] = defaultdict(float)
+    for b in blocks:
+        sizes[_region(elements, b, "article")] += b.weight
+    sizes.pop(0, None)
+    if not sizes:
+        return blocks
+    others = [b for b in blocks if not _region(elements, b, "article")]
+    if max(sizes.values()) < _largest_slot(elements, others):
+        return others
+    return blocks if has_main else [b for b in blocks if _region(elements, b, "article")]
 
 
 def page_text(source: str, template: Set[int] = frozenset()) -> str:

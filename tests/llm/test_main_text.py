@@ -86,6 +86,15 @@ def test_wrappers_keep_the_story(wrapped):
     assert page_text(f"<html><body>{wrapped.format(STORY)}</body></html>") == STORY_TEXT
 
 
+def test_teaser_articles_beside_the_story():
+    teasers = "".join(f"<article><h2>Teaser {i}</h2><p>Read it</p></article>" for i in range(9))
+    for page in (f"<div class='story'>{STORY}</div><div>{teasers}</div>",
+                 f"<main><div>{STORY}</div>{teasers}</main>",
+                 f"<div>{STORY}</div><section class='related'>{teasers}</section>"):
+        assert page_text(page) == STORY_TEXT
+    assert page_text(teasers).count("Teaser") == 9
+
+
 def test_template_inside_articles_despite_odd_pages(spark):
     def page(i, slogan):
         return (f"<body><article><h1>Story {i}</h1><p>{slogan}</p><p>Text of {i}</p><p>More of {i}</p>"
