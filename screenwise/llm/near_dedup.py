@@ -3,8 +3,10 @@
 A table key of 2k min-hashes would need 2k new hashes for each of L tables.
 Here a text gets only a few collections of k min-hashes, and every pair of
 collections makes one table key: 12 collections give 66 tables from 36
-hashes.  Two texts with a similarity of 0.85 miss all tables with a
-probability of 0.0002, and less the more similar they are.
+hashes.  There are as many collections as the least similarity of a link
+needs: two texts with just this similarity miss all tables with a probability
+of 0.0002 (12 collections for 0.85, 16 for 0.80), and less the more similar
+they are.
 
 Texts that share a table key are not compared pair by pair.  Within a bucket
 every text is tied to one member only, if their min-hashes are fairly alike;
@@ -26,21 +28,31 @@ from screenwise.llm import textarrays as ta
 from screenwise.llm.components import components
 from screenwise.llm.scratch import stored
 
-COLLECTIONS = 12
 HASHES = 3
+#: Probability up to which two texts that are just similar enough may miss all tables.
+MISSED = 0.00025
 #: Distinct shingles that one comparing task holds of each part of a cluster.
 UNIT_SHINGLES = 2_000_000
-#: Equal min-hashes, of all 36, that tie a text to the bucket's chosen member (similarity 0.4).
-TIED = 14
+#: Share of equal min-hashes that ties a text to the bucket's chosen member.
+TIED = 7 / 18
 
 _U = np.uint64
-_KEYS = ta.mixed(np.arange(1, 2 * COLLECTIONS * HASHES + 1, dtype=np.uint64)) | _U(1)
 _STEP = _U(0xD6E8FEB86659FD93)
 
 SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, "
              "parts array<long>, minhashes array<int>")
 
 
+def collections_for(percent: int) -> int:
+    """Collections that find a link of ``percent`` hundredths but for a probability of ``MISSED``."""
+    if percent <= 0:
+        raise ValueError("percent must be positive")
+    equal, n = (percent / 100) ** HASHES, 2
+    while (1 - equal) ** n + n * equal * (1 - equal) ** (n - 1) > MISSED:
+        n += 1
+    return n
+
+
 def shingle_sets(texts: ta.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text end to end, and the offset of each text.
 
@@ -71,7 +83,9 @@ def shingle_sets(texts: ta.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.cumsum(sizes)
 
 
-def _signatures(width: int):
+def _signatures(width: int, collections: int):
+    keys = ta.mixed(np.arange(1, 2 * collections * HASHES + 1, dtype=np.uint64)) | _U(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in ta.slices(batch.column(1)):
@@ -80,16 +94,16 @@ def _signatures(width: int):
                 ids = batch.column(0).slice(at, len(texts))
                 some = np.flatnonzero(sizes)
                 begin = offsets[:-1][some]
-                least = np.zeros((len(texts), COLLECTIONS * HASHES), dtype=np.uint64)
+                least = np.zeros((len(texts), collections * HASHES), dtype=np.uint64)
                 sums = np.zeros((2, len(texts)), dtype=np.uint64)
                 if len(some):
-                    for k in range(COLLECTIONS * HASHES):
+                    for k in range(collections * HASHES):
                         least[some, k] = np.minimum.reduceat(
-                            (values ^ _KEYS[2 * k]) * _KEYS[2 * k + 1], begin)
+                            (values ^ keys[2 * k]) * keys[2 * k + 1], begin)
                     for k in range(2):
-                        sums[k, some] = np.add.reduceat(ta.mixed(values + _KEYS[k]), begin)
+                        sums[k, some] = np.add.reduceat(ta.mixed(values + keys[k]), begin)
                 least = ta.mixed(least)
-                parts = np.zeros((len(texts), COLLECTIONS), dtype=np.uint64)
+                parts = np.zeros((len(texts), collections), dtype=np.uint64)
                 for k in range(HASHES):
                     parts = parts * _STEP + least[:, k::HASHES]
                 empty = sizes == 0
@@ -169,7 +183,7 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def _clusters(texts: DataFrame) -> DataFrame:
+def _clusters(texts: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of texts that may have a link, from their signatures."""
     parts = texts.select("doc_id", F.posexplode("parts").alias("c", "part"))
     common = stored(parts.groupBy("c", "part").count().where("count > 1").drop("count"), "parts")
@@ -188,7 +202,8 @@ def _clusters(texts: DataFrame) -> DataFrame:
     left = texts.select(F.col("doc_id").alias("a"), F.col("minhashes").alias("of_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("minhashes").alias("of_b"))
     equal = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda e: e))
-    return components(ties.join(left, "a").join(right, "b").where(equal >= TIED))
+    return components(ties.join(left, "a").join(right, "b").where(
+        equal >= min(TIED, percent / 200) * F.size("of_a")))
 
 
 def _units(clusters: DataFrame, texts: DataFrame) -> DataFrame:
@@ -222,15 +237,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     the smallest id reachable over links.  Texts without words, null texts
     included, are linked with nothing.  Repeated rows give repeated result
     rows; other columns are ignored, an empty table gives an empty result.
-    ``percent`` below 70 would need more collections than are used here.
+    A low ``percent`` is costly: the tables are 66 for 85, 120 for 80 and 351 for 70.
     """
     plain = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    signed = stored(plain.mapInArrow(_signatures(width), SIGNATURE), "signatures")
+    signed = stored(plain.mapInArrow(_signatures(width, collections_for(percent)), SIGNATURE), "signatures")
     # Equal sets are one text from here on, under their smallest id.
     texts = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("parts").alias("parts"), F.first("minhashes").alias("minhashes")), "texts")
-    units = stored(_units(_clusters(texts), texts), "units")
+    units = stored(_units(_clusters(texts, percent), texts), "units")
     links = units.join(plain, "doc_id").groupBy(
         "unit", "i", "j").applyInArrow(_confirm(width, percent), "a long, b long")
     joined = components(links).select(F.col("node").alias("doc_id"), "component")

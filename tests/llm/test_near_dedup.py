@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,18 @@ def test_forest_links_all_that_is_connected():
     pairs = near_dedup.linked_pairs(values, np.cumsum([0] + [len(s) for s in sets]), 85)
     assert {frozenset(p) for p in pairs.tolist()} in (
         {frozenset((0, 1)), frozenset((1, 2)), frozenset((3, 4))},)
+
+
+@pytest.mark.parametrize("percent, common, only_a, only_b", [(80, 8, 1, 1), (85, 17, 1, 2)])
+def test_few_pairs_at_the_limit_miss_all_tables(percent, common, only_a, only_b):
+    pairs = 20_000
+    texts = []
+    for i in range(pairs):
+        shared = [f"s{i}x{k}" for k in range(common)]
+        texts += [" ".join(shared + [f"a{i}x{k}" for k in range(only_a)]),
+                  " ".join(shared + [f"b{i}x{k}" for k in range(only_b)])]
+    batch = pa.record_batch([pa.array(range(2 * pairs), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    signed = near_dedup._signatures(1, near_dedup.collections_for(percent))([batch])
+    parts = np.array([p for b in signed for p in b.column(4).to_pylist()])
+    missed = ((parts[::2] == parts[1::2]).sum(axis=1) < 2).mean()
+    assert missed < 0.0005
