@@ -25,7 +25,6 @@ BITS = 16
 #: N-grams of a word overlap, so each counts as this much of an independent one.
 EVIDENCE = 0.3
 ITERATIONS = 6
-MOST_LANGUAGES = 3
 #: Log-likelihood that a further language must add, per logarithm of the number of words.
 PENALTY = 3.0
 
@@ -57,7 +56,7 @@ class LanguageModel:
         rank = np.argsort(order, axis=0)
         best = alone.max(axis=0)
         chosen = (np.arange(len(self.names))[:, None] == alone.argmax(axis=0)).astype(float)
-        for size in range(2, min(MOST_LANGUAGES, len(self.names)) + 1):
+        for size in range(2, len(self.names) + 1):
             begin = np.where(rank < size, shares + 1e-3, 0)
             mixed, fit = self._shared(likely, first, count, begin / begin.sum(axis=0))
             fit -= PENALTY * (size - 1) * np.log1p(count)

@@ -77,6 +77,14 @@ def test_mixed_text_has_both_languages():
     assert np.allclose(shares[2], 0.5, atol=0.1)
 
 
+def test_mixed_text_has_all_its_languages():
+    texts = ["this is the house that we have", "das ist ein haus und wir haben", "il y a une maison que nous avons",
+             "kuka tulee taloon joka on meidän", "ktoś przyszedł czyli dom jest nasz"]
+    model = languages.fit(texts, ["en", "de", "fr", "fi", "pl"])
+    shares = model.mixtures(ta.texts_of([" ".join((t + " ") * 10 for t in texts[:n]) for n in (3, 4, 5)]))
+    assert (shares > 0.1).sum(axis=1).tolist() == [3, 4, 5]
+
+
 def test_unseen_misspelling_scores_like_its_relatives():
     rng = np.random.default_rng(2)
     plain = [" ".join(rng.choice(["house", "river", "green", "walk", "seven", "cloud"], 20)) for _ in range(200)]
