@@ -11,7 +11,7 @@ checkpointed so that both uses read the same materialised partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33
@@ -49,19 +49,18 @@ def max_id(df: DataFrame, col: str = "id"):
     return df.agg(F.max(col)).scalar()
 
 
-def ranks_within(df: DataFrame, key: str, order_cols, name: str = "rank",
-                 partitions: int | None = None) -> DataFrame:
-    """1-based rank of each row within its ``key`` group in the given order.
+def running_within(df: DataFrame, key: str, order_cols, sums: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Running sums over each ``key`` group in the given order, each row included.
 
     Unlike a window partitioned by ``key``, a key holding a large share of the
     rows is not sent to one task: rows are range-partitioned on (key, order),
-    which splits a hot key over several partitions.  Within a partition the
-    row index comes from ``monotonically_increasing_id``; the first index of
-    each (partition, key) comes from a window over (partition, key), a group
-    no larger than one partition.  Only the first key of a partition can
-    continue from earlier partitions, so the offsets come from a table with
-    one row per partition.  ``order_cols`` must order rows totally within a
-    key for ranks to repeat exactly across runs, and ``key`` must not be null.
+    which splits a hot key over several partitions.  Sums first run within
+    (partition, key), a group no larger than one partition.  Only the first key
+    of a partition can continue from earlier ones, so what it starts from comes
+    from a table with at most two rows per partition.  ``order_cols`` must order
+    rows totally within a key for sums to repeat exactly across runs, and
+    ``key`` must not be null.
     """
     sort_cols = [F.col(key).asc_nulls_first()] + list(order_cols)
     ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
@@ -69,27 +68,28 @@ def ranks_within(df: DataFrame, key: str, order_cols, name: str = "rank",
     tagged = (ranged.sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS))
+    for name, value in sums.items():
+        tagged = tagged.withColumn(f"_add_{name}", value)
     tagged = tagged.checkpoint(eager=True)
-    group = Window.partitionBy("_pid", key)
-    tagged = (tagged.withColumn("_first", F.min("_local").over(group))
-              .withColumn("_n", F.count(F.lit(1)).over(group)))
-    per_run = tagged.select("_pid", F.col(key).alias("_key"), "_first", "_n").distinct()
-    bounds = per_run.groupBy("_pid").agg(
-        F.min_by("_key", "_first").alias("_first_key"),
-        F.max_by(F.struct("_key", "_n"), "_first").alias("_last"))
-    bounds = bounds.select("_pid", "_first_key", F.col("_last._key").alias("_last_key"),
-                           F.col("_last._n").alias("_last_n"))
-    earlier = bounds.select(F.col("_pid").alias("_q"), F.col("_last_key").alias("_first_key"),
-                            "_last_n")
-    # One row per partition on both sides: bounded by the partition count.
-    offsets = (bounds.select("_pid", "_first_key")
-               .join(earlier, ["_first_key"], "inner")
-               .where(F.col("_q") < F.col("_pid"))
-               .groupBy("_pid", "_first_key").agg(F.sum("_last_n").alias("_offset")))
-    out = tagged.join(F.broadcast(offsets.withColumnRenamed("_first_key", key)),
-                      ["_pid", key], "left")
-    rank = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") - F.col("_first") + 1
-    return (out.withColumn(name, rank.cast("bigint"))
-            .drop("_pid", "_mid", "_local", "_first", "_n", "_offset"))
+    totals = tagged.groupBy("_pid", key).agg(
+        F.min("_mid").alias("_at"), *[F.sum(f"_add_{n}").alias(n) for n in sums])
+    ends = totals.groupBy("_pid").agg(*[
+        pick(F.struct(key, *sums), "_at").alias(side)
+        for side, pick in (("first", F.min_by), ("last", F.max_by))])
+    ends = ends.select("_pid", F.explode(F.array_distinct(F.array("first", "last"))).alias("run"))
+    before = Window.partitionBy("run." + key).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = ends.select("_pid", F.col("run." + key).alias(key), *[
+        F.coalesce(F.sum("run." + n).over(before), F.lit(0)).alias(f"_from_{n}") for n in sums])
+    so_far = Window.partitionBy("_pid", key).orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = tagged.select("*", *[F.sum(f"_add_{n}").over(so_far).alias(f"_run_{n}") for n in sums])
+    out = out.join(F.broadcast(offsets), ["_pid", key], "left")
+    return out.select(*df.columns, *[
+        (F.col(f"_run_{n}") + F.coalesce(f"_from_{n}", F.lit(0))).alias(n) for n in sums])
+
+
+def ranks_within(df: DataFrame, key: str, order_cols, name: str = "rank",
+                 partitions: int | None = None) -> DataFrame:
+    """1-based rank of each row within its ``key`` group, safe for hot keys (``running_within``)."""
+    return running_within(df, key, order_cols, {name: F.lit(1).cast("bigint")}, partitions)
