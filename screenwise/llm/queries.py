@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screenwise.llm import (
     archives, decontamination, exact_dedup, languages, main_text, near_dedup, packing,
-    quality, toxicity,
+    phrases, quality, sharding, toxicity,
 )
 from screenwise.llm import token_counts as counts
 from screenwise.llm.labelled import fold
@@ -102,3 +102,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, without menus, adverts, comments and the like."""
     return main_text.main_text(_table(spark, folder, "pages"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size, equal texts in the same one."""
+    return sharding.sharded(_table(spark, folder, "documents"), shards=24).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
