@@ -10,15 +10,17 @@ part in it can be read off.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.llm import textarrays as ta
-from screenwise.llm.labelled import learning_sample
+from screenwise.llm.labelled import learning_rows
 
 BINS = 32
 ROUNDS = 60
@@ -168,6 +170,24 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
     return model
 
 
+def measured_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[np.ndarray, np.ndarray]:
+    """Measures and labels to learn from.  Texts are measured where they lie; only numbers come back."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in ta.slices(batch.column("text")):
+                part = batch.slice(at, len(texts))
+                yield pa.record_batch(
+                    [part.column("doc_id").cast(pa.int64()), part.column("label").cast(pa.float64()),
+                     pa.array(measures(texts).tolist(), pa.list_(pa.float64()))],
+                    names=["doc_id", "label", "measures"])
+
+    chosen = learning_rows(docs, labels, "quality", per_class)
+    rows = chosen.mapInArrow(run, "doc_id long, label double, measures array<double>").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.measures))
+    return (np.array([r.measures for r in rows]).reshape(len(rows), len(MEASURES)),
+            np.array([r.label for r in rows], dtype=float))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, per_class: int = 1500,
                    threshold: float = 0.5) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``score`` and ``predicted``.
@@ -176,8 +196,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, per_class: int = 1500,
     value in ``labels`` (``doc_id``, ``quality``).  A null text counts as
     empty; other columns are ignored, repeated rows repeat.
     """
-    texts, values = learning_sample(docs, labels, "quality", per_class)
-    model = fit(measures(ta.texts_of(texts)), np.array(values, dtype=float))
+    rows, values = measured_sample(docs, labels, per_class)
+    model = fit(rows, values)
     return ta.scored(docs, model.score).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
 

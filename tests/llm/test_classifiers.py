@@ -91,3 +91,11 @@ def test_unseen_misspelling_scores_like_its_relatives():
     model = toxicity.fit([p + " horrible" * (i % 2) for i, p in enumerate(plain)], [i % 2 for i in range(200)])
     clean, bad = model.score(ta.texts_of(["walk to the river", "walk to the horribble river"]))
     assert clean < 0.5 and bad > 0.7
+
+
+def test_only_measures_of_long_texts_leave_the_executors(spark):
+    docs = spark.createDataFrame([(k, f"word{k} " * 150_000) for k in range(4)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(4)], "doc_id long, quality int")
+    rows, values = quality.measured_sample(docs, labels, per_class=10)
+    assert rows.shape == (4, len(quality.MEASURES)) and values.tolist() == [0, 1, 0, 1]
+    np.testing.assert_allclose(rows, quality.measures(ta.texts_of([f"word{k} " * 150_000 for k in range(4)])))
