@@ -62,31 +62,58 @@ def running_within(df: DataFrame, key: str, order_cols, sums: dict[str, Column],
     rows totally within a key for sums to repeat exactly across runs, and
     ``key`` must not be null.
     """
+    for name, value in sums.items():
+        df = df.withColumn(f"_add_{name}", value)
+    tagged = _in_order(df, key, order_cols, partitions)
+    totals = _runs(tagged, key, {n: F.sum(f"_add_{n}") for n in sums})
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", key, *[
+        F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_from_{n}") for n in sums])
+    so_far = Window.partitionBy("_pid", key).orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = tagged.select("*", *[F.sum(f"_add_{n}").over(so_far).alias(f"_run_{n}") for n in sums])
+    out = out.join(F.broadcast(offsets), ["_pid", key], "left")
+    kept = [c for c in df.columns if c not in {f"_add_{n}" for n in sums}]
+    return out.select(*kept, *[
+        (F.col(f"_run_{n}") + F.coalesce(f"_from_{n}", F.lit(0))).alias(n) for n in sums])
+
+
+def previous_within(df: DataFrame, key: str, order_cols, column: str, name: str = "previous",
+                    partitions: int | None = None) -> DataFrame:
+    """Add the ``column`` of the row before, within ``key`` and the given order.
+
+    Safe for hot keys like :func:`running_within`.  ``column`` must not be
+    null; the first row of a key gets null.
+    """
+    tagged = _in_order(df, key, order_cols, partitions)
+    last = _runs(tagged, key, {"_last": F.max_by(column, "_mid")})
+    earlier = last.select("_pid", key, F.lag("_last").over(
+        Window.partitionBy(key).orderBy("_pid")).alias("_earlier"))
+    before = F.lag(column).over(Window.partitionBy("_pid", key).orderBy("_mid"))
+    out = tagged.withColumn("_before", before).join(F.broadcast(earlier), ["_pid", key], "left")
+    return out.select(*df.columns, F.coalesce("_before", "_earlier").alias(name))
+
+
+def _in_order(df: DataFrame, key: str, order_cols, partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted by key and order, with partition (``_pid``) and place (``_mid``)."""
     sort_cols = [F.col(key).asc_nulls_first()] + list(order_cols)
     ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
               else df.repartitionByRange(*sort_cols))
     tagged = (ranged.sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    for name, value in sums.items():
-        tagged = tagged.withColumn(f"_add_{name}", value)
-    tagged = tagged.checkpoint(eager=True)
+    return tagged.checkpoint(eager=True)
+
+
+def _runs(tagged: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Aggregates of the first and the last key of each partition: at most two rows per partition."""
     totals = tagged.groupBy("_pid", key).agg(
-        F.min("_mid").alias("_at"), *[F.sum(f"_add_{n}").alias(n) for n in sums])
+        F.min("_mid").alias("_at"), *[v.alias(n) for n, v in values.items()])
     ends = totals.groupBy("_pid").agg(*[
-        pick(F.struct(key, *sums), "_at").alias(side)
+        pick(F.struct(key, *values), "_at").alias(side)
         for side, pick in (("first", F.min_by), ("last", F.max_by))])
-    ends = ends.select("_pid", F.explode(F.array_distinct(F.array("first", "last"))).alias("run"))
-    before = Window.partitionBy("run." + key).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = ends.select("_pid", F.col("run." + key).alias(key), *[
-        F.coalesce(F.sum("run." + n).over(before), F.lit(0)).alias(f"_from_{n}") for n in sums])
-    so_far = Window.partitionBy("_pid", key).orderBy("_mid").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = tagged.select("*", *[F.sum(f"_add_{n}").over(so_far).alias(f"_run_{n}") for n in sums])
-    out = out.join(F.broadcast(offsets), ["_pid", key], "left")
-    return out.select(*df.columns, *[
-        (F.col(f"_run_{n}") + F.coalesce(f"_from_{n}", F.lit(0))).alias(n) for n in sums])
+    return ends.select("_pid", F.explode(F.array_distinct(F.array("first", "last"))).alias("run")).select(
+        "_pid", "run.*")
 
 
 def ranks_within(df: DataFrame, key: str, order_cols, name: str = "rank",

@@ -6,7 +6,7 @@ Top-k listings sort with a full tie-breaker and plan as a take-ordered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenwise.functions.expressions import (
@@ -377,6 +377,23 @@ def persons_by_id(db: Tables, ids: DataFrame) -> DataFrame:
     return db.persons.where(live()).join(ids.select("id").distinct(), "id", "left_semi")
 
 
+def requested_ids(db: Tables) -> DataFrame:
+    """Distinct person ids that submitted updates and deletions address."""
+    asked = db.submissions.where(F.col("kind").isin("client_update", "client_delete"))
+    return asked.select(F.col("target_id").alias("id")).where("id IS NOT NULL").distinct()
+
+
+def unknown_person_ids(db: Tables, ids: DataFrame) -> DataFrame:
+    """The ids in ``ids`` that no live person has."""
+    return ids.select("id").distinct().join(db.persons.where(live()), "id", "left_anti")
+
+
+PERSONS_BY_ID_SQL = """
+SELECT * FROM persons WHERE deleted = false AND id IN (
+  SELECT target_id FROM submissions WHERE kind IN ('client_update', 'client_delete'))
+"""
+
+
 def person_profiles_by_id(db: Tables, ids: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Profiles (titles and age) of the live persons named in ``ids``."""
     return person_profiles(db, as_of).join(ids.select("id").distinct(), "id", "left_semi")
@@ -389,6 +406,31 @@ def staff_by_id(db: Tables, ids: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- audit presets
 
+def newest_audit_entries(db: Tables, per: str, limit: int) -> DataFrame:
+    """The newest entries of every value of ``per`` ('user_id' or 'action'); nulls belong to none.
+
+    Spark applies the limit before the shuffle, too, so a very active user costs
+    ``limit`` rows per task.
+    """
+    newest = Window.partitionBy(per).orderBy(F.desc("timestamp"), F.desc("id"))
+    return (db.audit_logs.where(F.col(per).isNotNull()).withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") <= limit).select(*_AUDIT_COLUMNS))
+
+
+AUDIT_TRAIL_BY_USER_SQL = """
+SELECT * FROM audit_logs WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY timestamp DESC, id DESC) <= 50
+"""
+AUDIT_TRAIL_BY_ACTION_SQL = """
+SELECT * FROM audit_logs
+QUALIFY row_number() OVER (PARTITION BY action ORDER BY timestamp DESC, id DESC) <= 100
+"""
+AUDIT_TRAIL_BY_DATE_RANGE_SQL = """
+SELECT * FROM audit_logs WHERE timestamp BETWEEN '2024-01-01' AND '2024-07-01'
+ORDER BY timestamp DESC, id DESC LIMIT 100
+"""
+
+
 def user_audit_trail(db: Tables, user_id: int, limit: int = 50) -> DataFrame:
     """The newest audit entries of one staff member."""
     return audit_trail(db, user_id=user_id, limit=limit)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from screenwise.functions.expressions import is_true
 from screenwise.operators.scopes import LAB_TESTS, ONCOLOGY_TESTS, VISIT_TESTS, label_column
+from screenwise.sources.scratch import stored
 from screenwise.sources.tables import Tables
 
 FACTS = {"visits": VISIT_TESTS, "lab_findings": LAB_TESTS, "oncology_findings": ONCOLOGY_TESTS}
@@ -37,6 +38,59 @@ def foreign_keys() -> list[tuple[str, str, str, str | None]]:
     return keys
 
 
+def enforce_keys(rows: DataFrame, table: str, db: Tables, persons: DataFrame | None = None,
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys hold, and the others with a ``reason``: 'orphan' or 'repeated'.
+
+    A row is an orphan if a reference is neither null nor the id of a parent
+    row; ``persons`` are the persons that remain.  Of further rows with one id
+    the one changed last stays as it is.  The small parent tables are fixed in
+    size, so their ids travel with the plan and need no join.
+    """
+    broken = F.lit(False)
+    for t, column, parent, test in foreign_keys():
+        if t == table and parent != "persons":
+            ids = db.table(parent)
+            ids = (ids.where(F.col("test") == test) if test else ids).agg(F.collect_set("id")).scalar()
+            broken = broken | (F.col(column).isNotNull() & ~F.array_contains(ids, F.col(column).cast("bigint")))
+    rows = rows.withColumn("_broken", F.coalesce(broken, F.lit(False)))
+    if persons is not None:
+        known = persons.select(F.col("id").alias("_person")).distinct()
+        rows = rows.join(known, rows["client_id"] == known["_person"], "left").withColumn(
+            "_broken", F.col("_broken") | (F.col("client_id").isNotNull() & F.col("_person").isNull())).drop("_person")
+    rows = stored(rows, f"{table}_references")
+    orphans, sound = rows.where("_broken").drop("_broken"), rows.where("NOT _broken").drop("_broken")
+
+    several = stored(sound.groupBy("id").count().where("count > 1").select("id"), f"{table}_repeated_ids")
+    repeated = sound.join(several, "id", "left_semi")
+    # A maximum over whole rows, so that no id's rows are gathered.
+    others = ["updated_on"] + [c for c in sound.columns if c not in ("id", "updated_on")]
+    last = repeated.groupBy("id").agg(F.max(F.struct(*others)).alias("_row")).select(
+        *[F.col("id") if c == "id" else F.col(f"_row.{c}") for c in sound.columns])
+    kept = sound.join(several, "id", "left_anti").select(*sound.columns).unionByName(last)
+    aside = orphans.withColumn("reason", F.lit("orphan")).unionByName(
+        repeated.select(*sound.columns).exceptAll(last).withColumn("reason", F.lit("repeated")))
+    return kept, aside
+
+def _orphan_condition(table: str) -> str:
+    return " OR ".join(
+        f"({c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {'sound_persons' if p == 'persons' else p}"
+        + (f" WHERE test = '{test}'" if test else "") + "))" for t, c, p, test in foreign_keys() if t == table)
+
+
+ENFORCE_TABLE_KEYS_SQL = f"""
+WITH sound_persons AS (SELECT * FROM persons WHERE NOT coalesce({_orphan_condition('persons')}, false)),
+counts AS (""" + " UNION ALL ".join(f"""
+  SELECT '{t}' AS table_name, count(*) AS n, count(*) FILTER (WHERE orphan) AS orphan,
+    count(DISTINCT id) FILTER (WHERE NOT orphan) AS kept
+  FROM (SELECT id, coalesce({_orphan_condition(t)}, false) AS orphan FROM {t})"""
+    for t in ("persons", *FACTS)) + """)
+SELECT table_name, 'kept' AS outcome, kept AS rows FROM counts
+UNION ALL SELECT table_name, 'orphan', orphan FROM counts
+UNION ALL SELECT table_name, 'repeated', n - orphan - kept FROM counts
+"""
+
+
 def orphan_report(db: Tables) -> DataFrame:
     """Per reference: non-null keys with no parent row (whatever the parent's flags)."""
     spark = db.spark

@@ -152,11 +152,22 @@ def _abnormal_trimmed(c: str) -> Column:
     return ~F.coalesce(F.trim(F.col(c)) == NORMAL, F.lit(False))
 
 
-def _class(a: Column, m: Column) -> Column:
+def majority_class(a: Column, m: Column) -> Column:
+    """Class of a vital with ``a`` abnormal results among the last ``m``."""
     return (F.when(a * 2 > m, "ABNORMAL").when((a * 2 == m) & (m > 0), "MIXED")
             .otherwise(NORMAL))
 
 
+def level_and_score(classes: list[Column], returned: Column) -> tuple[Column, Column]:
+    """Risk level and score from the class of each vital and whether the person came twice."""
+    abnormal = sum((c == "ABNORMAL").cast("int") for c in classes)
+    mixed = sum((c == "MIXED").cast("int") for c in classes)
+    level = (F.when(abnormal >= 2, "HIGH").when((abnormal == 1) | (mixed >= 1), "MEDIUM")
+             .otherwise("LOW"))
+    score = F.least(F.lit(100), abnormal * 35 + mixed * 15 + F.when(returned, 10).otherwise(0))
+    return level, score.cast("int")
+
+
 def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
     """Per-person class, status, risk level and score from the last three visits.
 
@@ -166,13 +177,16 @@ def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
     more visits).  The status of an ABNORMAL vital is its newest abnormal
     title ('ABNORMAL' when that is null or empty).
 
+    A visit loaded twice counts once in ``total_visits``, while each of its rows has a vote.
+
     Totals and last visits each scan the visits, since both shrink on the map
     side; one shared pass would have to shuffle every visit.
     """
     v = facts_in_scope(db, CLIENT_ACTIVE, f=f)
     v = with_labels(db, v, VISIT_TESTS)
-    totals = v.groupBy("client_id").agg(F.count(F.lit(1)).alias("total_visits"),
-                                        F.max("posted_on").alias("last_visit_date"))
+    totals = (v.groupBy("client_id", "id").agg(F.max("posted_on").alias("posted_on"))
+              .groupBy("client_id").agg(F.count(F.lit(1)).alias("total_visits"),
+                                        F.max("posted_on").alias("last_visit_date")))
     last3 = ranked(v.select("client_id", "id", "posted_on", "bp_id", "bmi_id", "rbs_id",
                             *VISIT_TESTS), limit=3)
     aggs = [F.count(F.lit(1)).alias("m")]
@@ -185,19 +199,15 @@ def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
     votes = last3.groupBy("client_id").agg(*aggs)
     out = attach_persons(totals.join(votes, "client_id"), db, CLIENT_ACTIVE, f, gender_like=True)
     for t in VISIT_TESTS:
-        out = out.withColumn(f"{t}_class", _class(F.col(f"a_{t}"), F.col("m")))
+        out = out.withColumn(f"{t}_class", majority_class(F.col(f"a_{t}"), F.col("m")))
         out = out.withColumn(f"{t}_status", F.when(
             F.col(f"{t}_class") == "ABNORMAL",
             F.when(F.col(f"n_{t}") == "", "ABNORMAL").otherwise(F.col(f"n_{t}")))
             .otherwise(F.col(f"{t}_class")))
     classes = [F.col(f"{t}_class") for t in VISIT_TESTS]
-    n_abn = sum((c == "ABNORMAL").cast("int") for c in classes)
-    n_mix = sum((c == "MIXED").cast("int") for c in classes)
+    level, score = level_and_score(classes, F.col("total_visits") >= 2)
     conditions = F.filter(F.array(*[F.when(F.col(f"{t}_class") != NORMAL, F.lit(t.upper()))
                                     for t in VISIT_TESTS]), lambda x: x.isNotNull())
-    level = F.when(n_abn >= 2, "HIGH").when((n_abn == 1) | (n_mix >= 1), "MEDIUM").otherwise("LOW")
-    score = F.least(F.lit(100), n_abn * 35 + n_mix * 15
-                    + F.when(F.col("total_visits") >= 2, 10).otherwise(0))
     return out.select(
         "client_id", "full_name", "id_number", "phone_number", "category",
         F.coalesce("station", F.lit("Unknown")).alias("station"),
@@ -206,8 +216,8 @@ def person_risk(db: Tables, f: Filters = Filters()) -> DataFrame:
         *[f"{t}_class" for t in VISIT_TESTS], *[f"{t}_status" for t in VISIT_TESTS],
         conditions.alias("abnormal_conditions"),
         F.size(conditions).cast("int").alias("conditions_count"),
-        (n_abn + n_mix == 0).alias("is_healthy"),
-        level.alias("risk_level"), score.cast("int").alias("risk_score"))
+        (F.size(conditions) == 0).alias("is_healthy"),
+        level.alias("risk_level"), score.alias("risk_score"))
 
 
 _CLIENT_ACTIVE_LABELLED = """
@@ -233,7 +243,7 @@ WITH h AS (
   SELECT p.id AS client_id, any_value(p.full_name) AS full_name, any_value(p.id_number) AS id_number,
     any_value(p.phone_number) AS phone_number, any_value(c.title) AS category,
     coalesce(any_value(s.title), 'Unknown') AS station, coalesce(any_value(g.title), 'Unknown') AS gender,
-    count(*) AS total_visits, max(v.posted_on) AS last_visit_date, {lists}
+    count(DISTINCT v.id) AS total_visits, max(v.posted_on) AS last_visit_date, {lists}
   {_CLIENT_ACTIVE_LABELLED} GROUP BY p.id),
 k AS (SELECT *,"""
     cols = []

@@ -124,6 +124,50 @@ def push_facts(local: DataFrame, remote: DataFrame, table: str) -> tuple[DataFra
     return remote.unionByName(new_rows), outcomes
 
 
+def has_changed() -> Column:
+    """Never sent, or changed after it was, deleted rows included; nulls select nothing."""
+    return F.coalesce((F.col("synced") == F.lit(False)) | (F.col("updated_on") > F.col("synced_at")), F.lit(False))
+
+
+def latest_changes(local: DataFrame) -> DataFrame:
+    """One changed row per id: the latest one, of equal ones a deleted one, then the highest station.
+
+    A maximum over whole rows, so an id with any number of rows costs one row per task.
+    """
+    first = ["updated_on", "deleted", "station_id"]
+    others = first + [c for c in local.columns if c not in (*first, "id")]
+    latest = local.where(has_changed()).groupBy("id").agg(F.max(F.struct(*others)).alias("_row"))
+    return latest.select(*[F.col("id") if c == "id" else F.col(f"_row.{c}") for c in local.columns])
+
+
+def push_edits(local: DataFrame, remote: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Bring new rows, edits and soft deletions into ``remote``: (its next version, outcome per id).
+
+    An absent id is inserted whole.  On a present one persons take the upsert
+    columns and ``deleted``, facts take every column.  A visit's service flags
+    are never sent.
+    """
+    changes = latest_changes(local)
+    known = remote.select("id").distinct().withColumn("_known", F.lit(True))
+    outcomes = changes.select("id", "deleted").join(known, "id", "left").select(
+        F.lit(table).alias("table_name"), "id",
+        F.when(F.col("_known").isNull(), "inserted").when(F.col("deleted"), "deleted")
+        .otherwise("updated").alias("outcome"))
+    taken = [*PERSON_UPSERT_COLUMNS, "deleted"] if table == "persons" else remote.columns
+    if table == "visits":
+        changes = changes.withColumns({c: F.lit(None).cast("boolean") for c in VISIT_FLAGS})
+        taken = [c for c in taken if c not in VISIT_FLAGS]
+    return upsert(remote, changes, taken), outcomes
+
+
+def mark_sent(local: DataFrame, as_of) -> DataFrame:
+    """All changed rows marked as synced, not before their own last change, so none is sent again."""
+    sent_at = F.when(has_changed(), F.greatest(ts_lit(as_of), F.col("updated_on"))).otherwise(F.col("synced_at"))
+    return local.select(*[
+        sent_at.alias(c) if c == "synced_at" else (F.col(c) | has_changed()).alias(c) if c == "synced" else F.col(c)
+        for c in local.columns])
+
+
 def pull_persons(local: DataFrame, remote: DataFrame, since, as_of) -> tuple[DataFrame, DataFrame]:
     """Bring recently changed live remote persons into the local store, remote winning.
 

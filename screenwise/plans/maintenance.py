@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwise.operators import quality
 from screenwise.plans.store import StoreWriter
@@ -43,3 +44,28 @@ def correct_person_stations(spark: SparkSession, path: str, new_station: int = 5
     writer.replace("persons", version)
     writer.finish()
     return out
+
+
+def enforce_table_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Write persons and facts so that ids are unique and references hold; row counts per outcome.
+
+    Persons come first: the facts of a person set aside are set aside, too.
+    Rows set aside are written to ``<table>_set_aside`` with their reason.
+    """
+    db = load_tables(spark, path)
+    writer = StoreWriter(spark, db, "enforce_table_keys")
+    outcomes = None
+    for table in ("persons", *quality.FACTS):
+        persons = None if table == "persons" else writer.db.persons
+        kept, aside = quality.enforce_keys(db.table(table), table, db, persons)
+        writer.replace(table, kept)
+        part = writer.db.table(table).select(F.lit(table).alias("table_name"), F.lit("kept").alias("outcome"))
+        part = part.unionByName(writer.output(f"{table}_set_aside", aside).select(
+            F.lit(table).alias("table_name"), F.col("reason").alias("outcome")))
+        outcomes = part if outcomes is None else outcomes.unionByName(part)
+    writer.finish()
+    every = spark.createDataFrame(
+        [(t, o) for t in ("persons", *quality.FACTS) for o in ("kept", "orphan", "repeated")],
+        "table_name string, outcome string")
+    counts = outcomes.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))
+    return every.join(counts, ["table_name", "outcome"], "left").fillna(0, ["rows"])

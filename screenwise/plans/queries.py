@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwise.functions.expressions import DEFAULT_AS_OF
 from screenwise.functions.filters import Filters
-from screenwise.operators import listings, periods, quality, questions, reports, risk, sync
+from screenwise.operators import (
+    cohorts, duplicates, health_record, listings, periods, quality, questions, reports, risk, sync)
+from screenwise.plans.store import StoreWriter
 from screenwise.sources.tables import load_tables
 
 
@@ -283,3 +285,44 @@ def period_station_coverage(spark: SparkSession, path: str,
 
 def lab_results_by_month(spark: SparkSession, path: str) -> DataFrame:
     return reports.lab_results_by_month(load_tables(spark, path))
+
+
+def latest_test_results(spark: SparkSession, path: str) -> DataFrame:
+    return health_record.latest_test_results(load_tables(spark, path))
+
+
+def result_progression(spark: SparkSession, path: str) -> DataFrame:
+    return health_record.result_progression(load_tables(spark, path))
+
+
+def yearly_return_rates(spark: SparkSession, path: str) -> DataFrame:
+    return cohorts.yearly_return_rates(load_tables(spark, path))
+
+
+def deidentified_visits(spark: SparkSession, path: str) -> DataFrame:
+    return cohorts.deidentified_visits(load_tables(spark, path))
+
+
+def possible_duplicate_persons(spark: SparkSession, path: str) -> DataFrame:
+    return duplicates.possible_duplicate_persons(load_tables(spark, path))
+
+
+def persons_by_id(spark: SparkSession, path: str) -> DataFrame:
+    """Live persons that submitted updates and deletions ask for; unknown ids are written as ``not_found``."""
+    db = load_tables(spark, path)
+    ids = listings.requested_ids(db)
+    StoreWriter(spark, db, "persons_by_id").output("not_found", listings.unknown_person_ids(db, ids))
+    return listings.persons_by_id(db, ids)
+
+
+def audit_trail_by_user(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
+    return listings.newest_audit_entries(load_tables(spark, path), "user_id", limit)
+
+
+def audit_trail_by_action(spark: SparkSession, path: str, limit: int = 100) -> DataFrame:
+    return listings.newest_audit_entries(load_tables(spark, path), "action", limit)
+
+
+def audit_trail_by_date_range(spark: SparkSession, path: str, start="2024-01-01 00:00:00",
+                              end="2024-07-01 00:00:00") -> DataFrame:
+    return listings.date_range_audit_trail(load_tables(spark, path), start, end)

@@ -90,6 +90,32 @@ def push_facts(spark: SparkSession, local: Tables, remote: Tables,
     return outcomes, local, remote
 
 
+def push_edits_and_deletions(spark: SparkSession, local: Tables, remote: Tables,
+                             as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, Tables, Tables]:
+    """Send every change of persons and facts; returns (rows sent as the remote holds them, local, remote).
+
+    Local rows are marked only after all four remote tables are written.  A
+    second run finds nothing to send and leaves the remote's folders alone.
+    """
+    lw = StoreWriter(spark, local, "push_edits_local")
+    rw = StoreWriter(spark, remote, "push_edits_remote", run_dir=f"{lw.run}-remote")
+    report, touched = None, []
+    for table in sync.SYNCED_TABLES:
+        version, outcomes = sync.push_edits(local.table(table), remote.table(table), table)
+        outcomes = lw.output(f"{table}_outcomes", outcomes)
+        if not outcomes.isEmpty():
+            rw.replace(table, version)
+            touched.append(table)
+        held = rw.db.table(table).groupBy("id").agg(
+            F.max(F.struct("deleted", "station_id", "updated_on")).alias("held"))
+        part = outcomes.join(held, "id").select("table_name", "id", "outcome", "held.*")
+        report = part if report is None else report.unionByName(part)
+    remote = rw.finish()
+    for table in touched:
+        lw.replace(table, sync.mark_sent(local.table(table), as_of))
+    return report, lw.finish(), remote
+
+
 def pull_persons(spark: SparkSession, local: Tables, remote: Tables,
                  as_of: str = DEFAULT_AS_OF, since: str | None = None,
                  state: SyncState | None = None) -> tuple[DataFrame, DataFrame, Tables]:

@@ -111,10 +111,13 @@ def parsed(subs: DataFrame, kinds) -> DataFrame:
     """Submissions of ``kinds`` with the body parsed into ``m`` (null when not a JSON object)."""
     if isinstance(kinds, str):
         kinds = (kinds,)
-    # As the one element of an array: a body with anything after its object does not parse.
-    body = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{BODY_TYPE}>")
-    return (subs.where(F.col("kind").isin(*kinds)).withColumn("m", body)
-            .withColumn("m", F.when(F.size("m") == 1, F.get("m", F.lit(0)))))
+    # In an array before a mark: a body with anything after its object, be it a bracket, does
+    # not leave exactly these two.
+    listed = F.concat(F.lit("["), F.col("body"), F.lit(',{"end":"1"}]'))
+    marked = (F.size("m") == 2) & (F.to_json(F.get("m", F.lit(1))) == '{"end":"1"}')
+    return (subs.where(F.col("kind").isin(*kinds))
+            .withColumn("m", F.from_json(listed, f"array<{BODY_TYPE}>"))
+            .withColumn("m", F.when(marked, F.get("m", F.lit(0)))))
 
 
 def field(name: str) -> Column:

@@ -10,6 +10,7 @@ from screenwise.sources import submissions as sb
 
 def test_only_a_whole_object_is_a_body(spark):
     bodies = {'{"a":1}': {"a": "1"}, ' {"a":null} ': {"a": None}, "{}": {}, '{"a":1} zz': None, '{"a":1},{"b":2}': None,
+              '{"a":1}]': None, '{"a":1}],[{"b":2}': None,
               '{"a":': None, "[]": None, "": None, "null": None, "7": None}
     subs = spark.createDataFrame([("visit", b) for b in bodies], "kind string, body string")
     assert {r.body: r.m for r in sb.parsed(subs, "visit").collect()} == bodies
