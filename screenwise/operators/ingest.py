@@ -322,7 +322,7 @@ def live_visit_clients(db: Tables) -> DataFrame:
 
 def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
                  gate_visits: DataFrame | None = None, start_after=None,
-                 person_lifetimes: DataFrame | None = None) -> IngestResult:
+                 person_lifetimes: DataFrame | None = None, by_seq: bool = False) -> IngestResult:
     """Validate and store 'visit', 'lab' or 'oncology' submissions.
 
     Visits need a live person (status unchecked); lab and oncology records
@@ -332,7 +332,8 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
     'bad_value'.  Visits copy gender and category from the person and
     compute the age at receipt (null or 0 means 40); flags default to false
     and the user to 1.  New ids follow ``start_after`` (default: the
-    table's highest id).  ``person_lifetimes`` (id, _valid_from,
+    table's highest id), one by one or, with ``by_seq``, by the submission's
+    number.  ``person_lifetimes`` (id, _valid_from,
     _deleted_from) limits a person to the submissions between their
     registration and their deletion in the same log.
     """
@@ -371,7 +372,11 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
     s = s.checkpoint(eager=True)
     if start_after is None:
         start_after = max_id(db.table(table))
-    accepted = assign_ids(s.where(F.col("reason").isNull()), "seq", start_after, "new_id")
+    accepted = s.where(F.col("reason").isNull())
+    if by_seq:
+        accepted = accepted.withColumn("new_id", F.coalesce(start_after, F.lit(0)) + F.col("seq"))
+    else:
+        accepted = assign_ids(accepted, "seq", start_after, "new_id")
     cols = [F.col("new_id").alias("id"), F.col("_client").alias("client_id"),
             "gender_id", "category_id",
             sb.cast_text(sb.field("StationId"), "bigint").alias("station_id"),

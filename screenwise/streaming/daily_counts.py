@@ -1,10 +1,7 @@
 """Running count of valid visit submissions per day of receipt.
 
-A stateful streaming aggregation keyed by day.  No watermark is set, so a row
-arriving days late still updates its day; the state holds one row per day,
-bounded by the calendar rather than by the data volume.  Each micro-batch
-emits the days it changed (update mode); the sink merges them into a small
-per-day table written as a new committed version per batch.
+Each micro-batch writes the counts of its own rows, at most one per day, and the
+running count is their sum.  A row that arrives days late still counts for its day.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screenwise.session import new_run_dir
 from screenwise.sources import submissions as sb
-from screenwise.streaming.ledger import BatchLedger
+from screenwise.streaming.batches import read_batches, write_batch
 from screenwise.streaming.sources import read_table_stream
 
 COUNTS_SCHEMA = "day date, visits bigint"
@@ -34,33 +31,19 @@ def daily_counts(subs: DataFrame) -> DataFrame:
 def start(spark: SparkSession, source: str, out: str, checkpoint: str,
           trigger: dict | None = None, max_files: int | None = None):
     """Start the stream; returns the running query."""
-    ledger = BatchLedger(spark, out)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        previous = ledger.last("counts")
-        current = (spark.read.schema(COUNTS_SCHEMA).parquet(previous) if previous
-                   else spark.createDataFrame([], COUNTS_SCHEMA))
-        merged = (current.join(batch.select("day").distinct(), "day", "left_anti")
-                  .unionByName(batch.select("day", "visits")))
-        path = ledger.folder(batch_id, "counts")
-        merged.write.parquet(path)
-        ledger.commit(batch_id, {"counts": path})
-
-    query = (daily_counts(read_table_stream(spark, source, max_files)).writeStream
-             .outputMode("update").foreachBatch(merge)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch(daily_counts(batch), out, "counts", batch_id)
+
+    query = (read_table_stream(spark, source, max_files).writeStream.foreachBatch(count)
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"processingTime": "5 minutes"})))
     return query.start()
 
 
 def result(spark: SparkSession, out: str) -> DataFrame:
-    """The counts as of the last committed batch."""
-    path = BatchLedger(spark, out).last("counts")
-    if not path:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
+    """The counts as of the last batch."""
+    return read_batches(spark, out, "counts", COUNTS_SCHEMA).groupBy("day").agg(
+        F.sum("visits").alias("visits"))
 
 
 def run_available(spark: SparkSession, source: str, out: str | None = None,

@@ -1,14 +1,11 @@
 """Continuous ingest of visit, lab and oncology submissions.
 
-Each micro-batch validates its rows exactly as the batch ingest does.  A lab
-or oncology record whose person has no visit yet waits in a pending set and
-is decided again whenever later batches accept visits, because a visit from
-an earlier submission may arrive late; once all input is read the outcomes
-equal those of one batch run in seq order.  New ids continue from a
-high-water mark kept in the commit log, so they are unique and never reused
-across batches, stops and restarts.  Every effect of a batch (stored rows,
-audit rows, rejects, outcomes) is written to fresh folders and published by
-one commit file keyed by the batch id.
+Each micro-batch validates its rows exactly as the batch ingest does.  A lab or
+oncology record whose person has no earlier visit yet is set aside with that
+reason; a later batch that accepts such a visit takes it up again, so once all
+input is read the outcomes equal those of one batch run in seq order.  A new
+row's id is the table's highest id plus the submission's ``seq``: unique, and the
+same when a batch runs again.
 """
 
 from __future__ import annotations
@@ -16,96 +13,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.operators.ids import assign_ids
+from screenwise.operators.ids import max_id
 from screenwise.operators.ingest import ingest_facts
 from screenwise.session import new_run_dir
+from screenwise.sources import submissions as sb
 from screenwise.sources.tables import Tables, load_tables
-from screenwise.streaming.ledger import BatchLedger
+from screenwise.streaming.batches import read_batches, write_batch
 from screenwise.streaming.sources import read_table_stream
 
 KINDS = {"visit": "visits", "lab": "lab_findings", "oncology": "oncology_findings"}
-OUTCOME_SCHEMA = "seq bigint, outcome string, reason string, new_id bigint, batch_id bigint"
-GATE_SCHEMA = "client_id bigint, seq bigint"
+OUTCOME_SCHEMA = "seq bigint, outcome string, reason string, new_id bigint"
+VISIT_SCHEMA = "client_id bigint, seq bigint"
+RAW_COLUMNS = ["seq", "received_at", "kind", "user_id", "target_id", "ip_address", "user_agent", "body"]
 WAITING = "no_field_findings"
 
 
-def _initial_marks(db: Tables) -> dict:
-    marks = {}
-    for table in list(KINDS.values()) + ["audit_logs"]:
-        row = db.table(table).agg(F.max("id").alias("m")).first()
-        marks[table] = int(row.m or 0)
-    return marks
-
-
-def process_batch(spark: SparkSession, db: Tables, ledger: BatchLedger, batch: DataFrame,
-                  batch_id: int) -> None:
-    """Validate, store and audit one micro-batch; skipped when already committed."""
-    if ledger.is_committed(batch_id):
-        return
-    raw_cols = ["seq", "received_at", "kind", "user_id", "target_id", "ip_address",
-                "user_agent", "body"]
-    rows = batch.where(F.col("kind").isin(*KINDS)).select(*raw_cols)
-    marks = ledger.last("marks") or _initial_marks(db)
-    previous_pending = ledger.last("pending")
-    if previous_pending:
-        rows = rows.unionByName(spark.read.parquet(previous_pending).select(*raw_cols))
-    rows = rows.checkpoint(eager=True)
-    outputs: dict[str, list[str]] = {}
-
-    def write(name: str, df: DataFrame) -> str:
-        path = ledger.folder(batch_id, name)
-        df.write.parquet(path)
-        outputs.setdefault(name, []).append(path)
-        return path
-
-    new_marks = dict(marks)
-    visits = ingest_facts(db, "visit", rows, start_after=F.lit(marks["visits"]))
-    accepted_visits = visits.extra["accepted"].select("client_id", "seq")
-    gate_parts = ledger.parts("gate") + [write("gate", accepted_visits)]
-    gate = spark.read.schema(GATE_SCHEMA).parquet(*gate_parts)
+def _first_visits(visits: DataFrame, name: str) -> DataFrame:
+    return visits.groupBy(F.col("client_id").alias("_client")).agg(F.min("seq").alias(name))
+
+
+def process_batch(db: Tables, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Validate, store and audit one micro-batch."""
+    spark = batch.sparkSession
+    rows = write_batch(batch.where(F.col("kind").isin(*KINDS)).select(*RAW_COLUMNS), out, "received", batch_id)
+    visits = ingest_facts(db, "visit", rows, start_after=max_id(db.visits), by_seq=True)
+    now = write_batch(visits.extra["accepted"].select("client_id", "seq"), out, "accepted_visits", batch_id)
+    before = read_batches(spark, out, "accepted_visits", VISIT_SCHEMA, before=batch_id).drop("batch")
+
+    # Set aside earlier, and only now preceded by a visit.
+    waiting = read_batches(spark, out, "waiting", rows.schema, before=batch_id).drop("batch")
+    client = sb.parsed(waiting, ("lab", "oncology")).withColumn("_client", sb.whole_number(sb.field("ClientId")))
+    taken_up = (client.join(_first_visits(now, "_now"), "_client").join(_first_visits(before, "_before"), "_client", "left")
+                .where("_now < seq AND (_before IS NULL OR _before > seq)").select(*RAW_COLUMNS))
+    rows = rows.unionByName(taken_up)
+
     results = {"visit": visits}
     for kind in ("lab", "oncology"):
-        results[kind] = ingest_facts(db, kind, rows, gate_visits=gate,
-                                     start_after=F.lit(marks[KINDS[kind]]))
-    audit_mark = marks["audit_logs"]
-    pending = None
+        results[kind] = ingest_facts(db, kind, rows, gate_visits=before.unionByName(now),
+                                     start_after=max_id(db.table(KINDS[kind])), by_seq=True)
+    outcomes = rejects = audit = None
     for kind, result in results.items():
-        table = KINDS[kind]
-        stored = spark.read.parquet(write(table, result.rows))
-        new_marks[table] = int(stored.agg(F.max("id")).first()[0] or marks[table])
-        outcomes = spark.read.parquet(write("outcomes", result.outcomes
-                                            .withColumn("batch_id", F.lit(batch_id))))
-        rejects = result.rejects
-        write("rejected_submissions", rejects.where(F.col("reason") != WAITING))
-        waiting = rows.join(outcomes.where(F.col("reason") == WAITING).select("seq"), "seq",
-                            "left_semi")
-        pending = waiting if pending is None else pending.unionByName(waiting)
-        audit = assign_ids(result.audit.drop("id"), "seq", F.lit(audit_mark), "id")
-        audit = spark.read.parquet(write("audit_logs", audit))
-        audit_mark = int(audit.agg(F.max("id")).first()[0] or audit_mark)
-    new_marks["audit_logs"] = audit_mark
-    pending_path = write("pending", pending)
-    ledger.commit(batch_id, {"outputs": outputs, "marks": new_marks, "pending": pending_path})
+        write_batch(result.rows, out, KINDS[kind], batch_id)
+        entries = result.audit.withColumn("id", max_id(db.audit_logs) + F.col("seq")).drop("seq")
+        outcomes = result.outcomes if outcomes is None else outcomes.unionByName(result.outcomes)
+        rejects = result.rejects if rejects is None else rejects.unionByName(result.rejects)
+        audit = entries if audit is None else audit.unionByName(entries)
+    write_batch(audit, out, "audit_logs", batch_id)
+    rejects = write_batch(rejects, out, "rejected_submissions", batch_id)
+    write_batch(rows.join(rejects.where(F.col("reason") == WAITING).select("seq"), "seq", "left_semi")
+                .select(*RAW_COLUMNS), out, "waiting", batch_id)
+    write_batch(outcomes, out, "outcomes", batch_id)
 
 
 def start(spark: SparkSession, store: str, out: str, checkpoint: str,
           trigger: dict | None = None, max_files: int | None = None, source: str | None = None):
     """Start the ingest stream over ``source`` (default: the store's submissions)."""
     db = load_tables(spark, store)
-    ledger = BatchLedger(spark, out)
     stream = read_table_stream(spark, source or db.path_of("submissions"), max_files)
     return (stream.writeStream
-            .foreachBatch(lambda df, batch_id: process_batch(spark, db, ledger, df, batch_id))
+            .foreachBatch(lambda df, batch_id: process_batch(db, out, df, batch_id))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 minutes"}))
             .start())
 
 
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """The latest decision per submission across all committed batches."""
-    all_rows = BatchLedger(spark, out).read("outcomes", OUTCOME_SCHEMA)
-    latest = all_rows.groupBy("seq").agg(F.max("batch_id").alias("batch_id"))
-    return all_rows.join(latest, ["seq", "batch_id"]).select("seq", "outcome", "reason", "new_id")
+    """The latest decision per submission."""
+    decided = read_batches(spark, out, "outcomes", OUTCOME_SCHEMA)
+    latest = F.max_by(F.struct("outcome", "reason", "new_id"), "batch").alias("last")
+    return decided.groupBy("seq").agg(latest).select("seq", "last.*")
 
 
 def run_available(spark: SparkSession, store: str, out: str | None = None,

@@ -17,7 +17,8 @@ from screenwise.operators.risk import level_and_score, majority_class, recency_o
 from screenwise.operators.scopes import (
     CLIENT_ACTIVE, VISIT_TESTS, facts_in_scope, scoped_persons, with_labels)
 from screenwise.session import new_run_dir
-from screenwise.sources.tables import Tables, load_tables, path_exists
+from screenwise.sources.tables import Tables, load_tables
+from screenwise.streaming.batches import read_batches, write_batch
 from screenwise.streaming.sources import read_table_stream
 
 #: Visits that decide a level.
@@ -81,7 +82,7 @@ def start(spark: SparkSession, path: str, source: str, out: str, checkpoint: str
     db = load_tables(spark, path)
 
     def summarise(batch: DataFrame, batch_id: int) -> None:
-        day_summaries(db, batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_batch(day_summaries(db, batch), out, "summaries", batch_id)
 
     query = (read_table_stream(spark, source, max_files).writeStream.foreachBatch(summarise)
              .option("checkpointLocation", checkpoint)
@@ -91,16 +92,13 @@ def start(spark: SparkSession, path: str, source: str, out: str, checkpoint: str
 
 def levels(spark: SparkSession, path: str, out: str) -> DataFrame:
     """The levels that follow from all visits read so far."""
-    summaries = spark.createDataFrame([], SUMMARIES)
-    if path_exists(spark, out):
-        summaries = spark.read.schema(SUMMARIES + ", batch bigint").parquet(out).drop("batch")
-    return daily_levels(load_tables(spark, path), summaries)
+    return daily_levels(load_tables(spark, path), read_batches(spark, out, "summaries", SUMMARIES).drop("batch"))
 
 
 def stream_daily_risk_levels(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Read the store's visits as a stream until none is left, and return the levels."""
     run = new_run_dir(spark, "stream_daily_risk_levels")
     source = f"{path.rstrip('/')}/visits.parquet"
-    start(spark, path, source, f"{run}/summaries", f"{run}/checkpoint", {"availableNow": True},
+    start(spark, path, source, f"{run}/out", f"{run}/checkpoint", {"availableNow": True},
           max_files).awaitTermination()
-    return levels(spark, path, f"{run}/summaries")
+    return levels(spark, path, f"{run}/out")

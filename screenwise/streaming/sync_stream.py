@@ -1,133 +1,61 @@
 """Continuous push of changed persons and facts to a second store.
 
-One stream per table reads its rows as they arrive; each micro-batch applies
-the push rules to the remote: persons are upserted (the upserted rows are
-written as a delta, compacted into a full version now and then), fact rows
-with new ids are appended as a part and rows whose id the remote holds are
-skipped as conflicts.  Both rules are
-idempotent, and each batch publishes its effect through one commit file
-keyed by batch id, so a replayed or restarted batch never applies twice and
-the final remote equals one batch push over the same rows.
+One stream per table collects the changed rows of each micro-batch.  The second
+store's tables are its first rows with the push rules applied to everything
+collected, so they equal one batch push whatever the batching, and a batch
+writes in proportion to its own size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from screenwise.operators import sync
 from screenwise.session import new_run_dir
 from screenwise.sources.tables import Tables
-from screenwise.streaming.ledger import BatchLedger
+from screenwise.streaming.batches import read_batches, write_batch
 from screenwise.streaming.sources import read_table_stream
 
 
-class RemoteTable:
-    """A remote table as its initial rows plus what committed batches added.
-
-    Facts only ever gain rows, kept as append-only parts.  Persons change in
-    place: each batch writes just its upserted rows as a delta part, the
-    current table is the latest row per id over the last full version and
-    the deltas after it, and every ``compact_every`` deltas a full version is
-    written so reads stay short.  A batch therefore writes in proportion to
-    its own size, not to the remote table's.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, initial: DataFrame, ledger: BatchLedger,
-                 compact_every: int = 16):
-        self.spark, self.name, self.initial, self.ledger = spark, name, initial, ledger
-        self.compact_every = compact_every
-
-    def _person_state(self) -> tuple[str | None, list[str]]:
-        version, deltas = None, []
-        for c in self.ledger.commits():
-            if "version" in c:
-                version, deltas = c["version"], []
-            deltas.extend(c.get("outputs", {}).get("delta", []))
-        return version, deltas
-
-    def current(self) -> DataFrame:
-        if self.name == "persons":
-            version, deltas = self._person_state()
-            base = self.spark.read.parquet(version) if version else self.initial
-            if not deltas:
-                return base
-            cols = base.columns
-            schema = StructType(base.schema.fields + [StructField("_order", LongType())])
-            rows = base.withColumn("_order", F.lit(-1).cast("bigint")).unionByName(
-                self.spark.read.schema(schema).parquet(*deltas))
-            latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "_order").alias("_row"))
-            return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-        parts = self.ledger.parts("inserted")
-        if not parts:
-            return self.initial
-        return self.initial.unionByName(self.spark.read.schema(self.initial.schema)
-                                        .parquet(*parts))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
-        remote = self.current()
-        if self.name == "persons":
-            _, deltas = self._person_state()
-            if len(deltas) + 1 >= self.compact_every:
-                new_remote, _ = sync.push_persons(batch, remote)
-                path = self.ledger.folder(batch_id, "version")
-                new_remote.write.parquet(path)
-                self.ledger.commit(batch_id, {"version": path})
-                return
-            changes = sync.pending(batch)
-            touched = remote.join(changes.select("id").distinct(), "id", "left_semi")
-            upserted, _ = sync.push_persons(changes, touched)
-            path = self.ledger.folder(batch_id, "delta")
-            upserted.withColumn("_order", F.lit(batch_id).cast("bigint")).write.parquet(path)
-            self.ledger.commit(batch_id, {"outputs": {"delta": [path]}})
-        else:
-            new_remote, outcomes = sync.push_facts(batch, remote, self.name)
-            inserted = new_remote.join(
-                outcomes.where(F.col("outcome") == "inserted").select("id"), "id", "left_semi")
-            path = self.ledger.folder(batch_id, "inserted")
-            inserted.write.parquet(path)
-            self.ledger.commit(batch_id, {"outputs": {"inserted": [path]}})
-
-
-def start(spark: SparkSession, local: Tables, remote: Tables, out: str,
-          trigger: dict | None = None, max_files: int | None = None, sources: dict | None = None,
-          compact_every: int = 16):
+def start(spark: SparkSession, local: Tables, out: str, trigger: dict | None = None,
+          max_files: int | None = None, sources: dict | None = None):
     """Start one stream per synced table; returns the running queries."""
     queries = []
     for table in sync.SYNCED_TABLES:
-        target = RemoteTable(spark, table, remote.table(table), BatchLedger(spark, f"{out}/{table}"),
-                             compact_every)
-        source = (sources or {}).get(table) or local.path_of(table)
-        stream = read_table_stream(spark, source, max_files)
+        stream = read_table_stream(spark, (sources or {}).get(table) or local.path_of(table), max_files)
         queries.append(stream.writeStream
-                       .foreachBatch(lambda df, batch_id, t=target: t.apply(df, batch_id))
-                       .option("checkpointLocation", f"{out}/{table}/_checkpoint")
+                       .foreachBatch(lambda df, batch_id, t=table: write_batch(sync.pending(df), out, t, batch_id) and None)
+                       .option("checkpointLocation", f"{out}/_checkpoints/{table}")
                        .trigger(**(trigger or {"processingTime": "5 minutes"}))
                        .start())
     return queries
 
 
-def remote_tables(spark: SparkSession, remote: Tables, out: str) -> dict[str, DataFrame]:
-    return {t: RemoteTable(spark, t, remote.table(t), BatchLedger(spark, f"{out}/{t}")).current()
-            for t in sync.SYNCED_TABLES}
+def remote_tables(spark: SparkSession, local: Tables, remote: Tables, out: str) -> dict[str, DataFrame]:
+    """The second store's tables with all changes collected so far."""
+    tables = {}
+    for t in sync.SYNCED_TABLES:
+        changes = read_batches(spark, out, t, local.table(t).schema).drop("batch")
+        if t == "persons":  # a person may have changed several times
+            tables[t], _ = sync.push_persons(sync.latest_changes(changes), remote.persons)
+        else:
+            tables[t], _ = sync.push_facts(changes, remote.table(t), t)
+    return tables
 
 
-def remote_counts(spark: SparkSession, remote: Tables, out: str) -> DataFrame:
-    """Rows the remote holds per table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-             for t, df in remote_tables(spark, remote, out).items()]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+def remote_counts(spark: SparkSession, local: Tables, remote: Tables, out: str) -> DataFrame:
+    """Rows the second store holds per table."""
+    counts = None
+    for t, df in remote_tables(spark, local, remote, out).items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
 
 
 def run_available(spark: SparkSession, local: Tables, remote: Tables, out: str | None = None,
                   max_files: int | None = None, sources: dict | None = None) -> DataFrame:
     out = out or f"{new_run_dir(spark, 'sync_stream')}/out"
-    for q in start(spark, local, remote, out, {"availableNow": True}, max_files, sources):
+    for q in start(spark, local, out, {"availableNow": True}, max_files, sources):
         q.awaitTermination()
-    return remote_counts(spark, remote, out)
+    return remote_counts(spark, local, remote, out)

@@ -83,3 +83,27 @@ def test_ingest_stream_equals_batch_in_order(spark):
     for kind in ("visit", "lab", "oncology"):
         ids = [r.new_id for r in got if r.new_id is not None and kinds[r.seq] == kind]
         assert len(ids) == len(set(ids))
+
+
+def test_a_record_set_aside_is_taken_up_once(spark, tmp_path):
+    """Made-up requests: a lab record arrives before the visit that precedes it, then two more visits."""
+    from screenwise.sources.tables import load_tables
+    from screenwise.streaming import ingest_stream
+    from screenwise.streaming.batches import read_batches
+
+    db = load_tables(spark, store("sf0.001"))
+    with_visits = db.visits.where("deleted = false").select("client_id")
+    person = db.persons.where("deleted = false").join(
+        with_visits, db.persons["id"] == with_visits["client_id"], "left_anti").first().id
+    schema = db.submissions.select(*ingest_stream.RAW_COLUMNS).schema
+    received = db.submissions.first().received_at
+    for batch_id, (seq, kind) in enumerate([(5, "lab"), (7, "visit"), (3, "visit"), (2, "visit")]):
+        row = (seq, received, kind, 1, None, None, None, f'{{"ClientId": {person}}}')
+        for _ in range(2):  # every batch runs twice, as after a failure
+            ingest_stream.process_batch(db, str(tmp_path), spark.createDataFrame([row], schema), batch_id)
+    got = {r.seq: (r.outcome, r.reason) for r in ingest_stream.outcomes(spark, str(tmp_path)).collect()}
+    assert got == dict.fromkeys((2, 3, 5, 7), ("accepted", None))
+    labs = read_batches(spark, str(tmp_path), "lab_findings", db.lab_findings.schema)
+    assert [(r.client_id, r.batch) for r in labs.collect()] == [(person, 2)]
+    aside = read_batches(spark, str(tmp_path), "rejected_submissions", "seq bigint, reason string").collect()
+    assert [(r.seq, r.reason, r.batch) for r in aside] == [(5, ingest_stream.WAITING, 0)]
