@@ -90,6 +90,8 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> str:
 
     Of equal payloads of at least ``least_bytes`` the page with the largest id
     keeps the payload.  A null payload is empty, a null address is left out.
+    Repeated rows give repeated records; further columns are ignored, and an
+    empty table gives an archive without records.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
@@ -189,14 +191,17 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
 
     def join_segments(group: pa.Table) -> pa.Table:
         rows = group.sort_by("segment").to_pylist()
+        copies = sum(r["segment"] == rows[0]["segment"] for r in rows)  # a page's equal rows
+        return pa.Table.from_pylist([joined(rows[k::copies]) for k in range(copies)], schema=pa.schema(
+            [f for f in group.schema if f.name in names[:7]]))
+
+    def joined(rows: list[dict]) -> dict:
         first, last = rows[0], rows[-1]
         block = b"".join(r["payload"] for r in rows)
         whole = [r["segment"] for r in rows] == list(range(1, len(rows) + 1)) and last["total"] == len(block)
         fields = {"warc-type": first["record_type"], "warc-record-id": first["origin"],
                   "warc-payload-digest": first["payload_digest"] or "", "warc-refers-to": first["refers_to"]}
-        row = _row(fields, block, with_payload, whole)
-        return pa.Table.from_pylist([row], schema=pa.schema(
-            [f for f in group.schema if f.name in names[:7]]))
+        return _row(fields, block, with_payload, whole)
 
     files = spark.read.format("binaryFile").load(path).select("content")
     rows = stored(files.mapInArrow(read, RECORD + SEGMENT), "records")

@@ -40,6 +40,13 @@ def test_payloads_come_back(spark):
     assert {k: (t, p or b"") for k, (t, p) in got.items()} == {k: (t, p or b"") for k, (t, p) in want.items()}
 
 
+def test_equal_long_pages_are_two_whole_records(spark):
+    page = (1, "u", bytes(range(256)) * 3000)
+    pages = spark.createDataFrame([page, page], "page_id long, url string, payload binary")
+    rows = archives.read_archive(spark, archives.write_archive(pages)).collect()
+    assert [(r.complete, bytes(r.payload)) for r in rows] == [(True, page[2])] * 2
+
+
 def test_missing_segment_is_reported(spark, tmp_path):
     """An archive made up for the test, with a continuation record left out."""
     payload = os.urandom(3 * archives.SEGMENT_BYTES)
