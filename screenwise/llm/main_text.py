@@ -61,10 +61,13 @@ ROLES = set("navigation banner complementary contentinfo search dialog alert men
 
 #: Words of a class or id that mark a part as no main text.
 SIDE_WORDS = set(
-    "ad ads adv advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent "
-    "gdpr notice notices notification newsletter subscribe subscription signup login sidebar widget menu nav "
-    "navbar navigation breadcrumb breadcrumbs footer related "
-    "recommended share sharing social popup modal overlay toolbar pagination pager masthead".split())
+    "ad ads adv advert adverts advertisement promo promotion sponsor sponsored cookie cookies "
+    "gdpr newsletter subscribe subscription signup login sidebar nav "
+    "navbar navigation breadcrumb breadcrumbs popup modal pagination pager masthead".split())
+#: Words that an article may also use for its own sections; there only lists of links are left out.
+UNSURE_WORDS = set(
+    "banner consent notice notices notification widget menu footer related recommended share sharing "
+    "social overlay toolbar".split())
 #: The same for what readers write, which is often longer than the story.
 TALK_WORDS = set("comment comments disqus replies respond".split())
 #: Names such as "has-sidebar" tell of other parts and count as one word.
@@ -115,7 +118,8 @@ def _element(name: str, attributes: str) -> tuple[str, bool, str, str]:
     role = found.get("role", "").lower()
     mark = ""
     if name not in ("html", "body"):
-        mark = "talk" if words & TALK_WORDS else "side" if words & SIDE_WORDS or name == "form" else ""
+        mark = "talk" if words & TALK_WORDS else "side" if words & SIDE_WORDS or name == "form" else (
+            "unsure" if words & UNSURE_WORDS else "")
     region = next((r for r in ("main", "article") if r in (name, role)), "")
     return ".".join([name, *classes]), name in LEFT_OUT or "hidden" in found or role in ROLES, mark, region
 
@@ -239,29 +243,48 @@ def templates(pages: DataFrame) -> DataFrame:
     return members.groupBy("host").agg(F.collect_set("token").alias("tokens"))
 
 
+def _marks(elements: list[Element], blocks: list[Block]) -> list[str]:
+    """The mark of each element, without those of an article's own sections."""
+    length, weight = [0.0] * len(elements), [0.0] * len(elements)
+    for b in blocks:
+        length[b.at] += len(b.text)
+        weight[b.at] += b.weight
+    for i in range(len(elements) - 1, 0, -1):
+        length[elements[i].parent] += length[i]
+        weight[elements[i].parent] += weight[i]
+    marks, inside = [""] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        inside[i] = inside[e.parent] or e.region == "article"
+        # A text that is half links weighs 0.55 of its length.
+        own = e.mark == "unsure" and inside[e.parent] and weight[i] > 0.55 * length[i]
+        marks[i] = "" if own else e.mark
+    return marks
+
+
 def _without_side_parts(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Leave out marked parts, but none that holds the page's article or most of its text."""
+    marks = _marks(elements, blocks)
     talk = [False] * len(elements)
     held = [0.0] * len(elements)
     marked = [False] * len(elements)
     for i, e in enumerate(elements):
-        talk[i] = talk[e.parent] or e.mark == "talk"
-        marked[i] = marked[e.parent] or bool(e.mark)
+        talk[i] = talk[e.parent] or marks[i] == "talk"
+        marked[i] = marked[e.parent] or bool(marks[i])
     whole = held.copy()
     has_article = any(not marked[b.at] and _region(elements, b, "article") for b in blocks)
     for b in blocks:
         whole[b.at] += b.weight
         # Beside an article, bare text in a marked element is an advert or the like, however long.
-        if not (has_article and elements[b.at].mark):
+        if not (has_article and marks[b.at]):
             held[b.at] += b.weight
     total = sum(b.weight for b in blocks if not talk[b.at])
-    side = [bool(e.mark) for e in elements]
+    side = [bool(m) for m in marks]
     for i in range(len(elements) - 1, 0, -1):
         e = elements[i]
         whole[e.parent] += whole[i]
-        if e.mark == "talk":
+        if marks[i] == "talk":
             side[i] = held[i] <= 9 * total
-        elif e.mark:
+        elif marks[i]:
             side[i] = 2 * held[i] <= total
         if not side[i]:
             held[e.parent] += held[i]

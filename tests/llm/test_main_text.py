@@ -86,6 +86,14 @@ def test_wrappers_keep_the_story(wrapped):
     assert page_text(f"<html><body>{wrapped.format(STORY)}</body></html>") == STORY_TEXT
 
 
+def test_an_article_keeps_its_own_sections():
+    page = """<body><article><h1>Leaving a job</h1><section class="notice"><p>Notice period is three months.</p></section>
+    <section id="social-history"><p>Smokes <a href="/x">rarely</a>, lives alone.</p></section>
+    <div class="related"><a href="/1">Other story</a> <a href="/2">And one more</a></div><div class="ad">Buy</div>
+    </article><div class="notice">We moved.</div></body>"""
+    assert page_text(page) == "Leaving a job\nNotice period is three months.\nSmokes rarely, lives alone."
+
+
 def test_teaser_articles_beside_the_story():
     teasers = "".join(f"<article><h2>Teaser {i}</h2><p>Read it</p></article>" for i in range(9))
     for page in (f"<div class='story'>{STORY}</div><div>{teasers}</div>",
