@@ -8,7 +8,9 @@ weighted similarity of the shingles then decides.
 
 A window that shares no shingle with any item cannot be similar to one.  So
 windows are only laid where a document has a shingle of the benchmark, in the
-alignment that this shingle suggests; nothing is lost by it.
+alignment that this shingle suggests, and only held against its items.  About
+one passage in 3000 that is just similar enough is missed, since a better window
+begins between two suggested ones, and as many by the limit on differing bits.
 """
 
 from __future__ import annotations
@@ -82,15 +84,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     """
     items = stored(benchmark.select("item_id", shingles_of(F.col("text")).alias("of_item")).where(
         F.size("of_item") > 0).distinct().withColumn("n", F.size("of_item") + SHINGLE_WORDS - 1), "items")
-    places = stored(items.select("n", F.posexplode("of_item").alias("offset", "shingle")).distinct(), "places")
+    places = stored(items.select("item_id", "n", F.posexplode("of_item").alias("offset", "shingle")).distinct(), "places")
     shared = places.select("shingle").distinct()
     if places.count() <= BROADCAST_ROWS:
         shared, places = F.broadcast(shared), F.broadcast(places)
     texts = docs.select("doc_id", "text")
     met = stored(texts.select("doc_id", F.posexplode(shingles_of(F.col("text"))).alias(
         "at", "shingle")).join(shared, "shingle", "left_semi"), "met")
-    windows = stored(met.join(places, "shingle").select(
-        "doc_id", "n", (F.col("at") - F.col("offset")).alias("start")).distinct(), "windows")
+    # Which items a window is held against: those it shares a shingle with.
+    likely = stored(met.join(places, "shingle").select(
+        "doc_id", "item_id", "n", (F.col("at") - F.col("offset")).alias("start")).distinct(), "likely")
+    windows = likely.select("doc_id", "n", "start").distinct()
 
     # A window reaching over an end of the document is moved inside.
     cut = F.slice("shingles", F.greatest(F.lit(0), F.least("start", F.size("shingles") - (F.col("n") - 4))) + 1,
@@ -100,9 +104,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     laid = windows.join(suspects, "doc_id").select("doc_id", "n", "start", cut.alias("of_window"))
     marked = stored(laid.withColumn("mark", fingerprint(F.col("of_window"))), "marked")
     known = items.withColumn("item_mark", fingerprint(F.col("of_item")))
-    left = marked.select("doc_id", "n", "start", "mark", F.inline(_blocks(F.col("mark"))))
+    left = likely.join(marked.select("doc_id", "n", "start", "mark"), ["doc_id", "n", "start"]).select(
+        "doc_id", "item_id", "n", "start", "mark", F.inline(_blocks(F.col("mark"))))
     right = known.select("item_id", "n", "item_mark", F.inline(_blocks(F.col("item_mark"))))
-    near = left.join(right, ["n", "block", "value"]).where(
+    near = left.join(right, ["item_id", "n", "block", "value"]).where(
         F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS,
     ).select("doc_id", "n", "start", "item_id").distinct()
     pairs = near.join(marked, ["doc_id", "n", "start"]).join(items, ["item_id", "n"])

@@ -72,3 +72,15 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert decontamination.benchmark_passages(docs.limit(0), bench).count() == 0
     assert decontamination.benchmark_passages(docs, bench.limit(0)).count() == 0
+
+
+def test_only_items_with_a_shared_shingle_are_compared(spark, monkeypatch):
+    """Made-up items of equal length: each document holds one, so pairs grow with documents alone."""
+    texts = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(300)]
+    seen = {}
+    store = decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda df, name: seen.setdefault(name, store(df, name)))
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.benchmark_passages(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(300)}
+    assert seen["likely"].count() == 300
