@@ -13,6 +13,7 @@ Counts come from depth-truncated suffix trees, built in groups of word prefixes:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,9 @@ from screenwise.llm.scratch import stored
 MARK_BITS = 25
 #: Different suffixes below one prefix before it is lengthened by a word.
 SUFFIXES_PER_PREFIX = 50_000
+#: What a task holds before it passes counts on: places of words or pairs, and different suffixes.
+HELD_PLACES = 8_000_000
+HELD_SUFFIXES = 500_000
 
 #: Bytes as they are compared: a-z for A-Z, line feed for whatever ends a piece, space for tab.
 _NORMAL = ta.LOWER.copy()
@@ -78,41 +82,78 @@ def _marked(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (marks[places >> _U(3)] >> (places & _U(7)).astype(np.uint8)) & 1 == 1
 
 
-def _frequent(docs: DataFrame, least: int, words: np.ndarray | None = None) -> tuple[np.ndarray, DataFrame]:
-    """Marks of what may occur ``least`` times: words, or pairs of marked ``words``; and the counts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, group, found in _slices(batches):
+def _frequent(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
+    """One bit per place, set for what may occur ``least`` times: words, or pairs of marked ``words``.
+
+    Counts travel in blocks of places, each at most ``least``, so a place costs a few bytes per task.
+    """
+    count = np.min_scalar_type(least)
+
+    def blocks(places: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(places), return_counts=True)
+        first = np.flatnonzero(np.append(True, keys[1:] >> 16 != keys[:-1] >> 16)) if len(keys) else []
+        low, n = keys.astype(np.uint16), np.minimum(n, least).astype(count)
+        cuts = list(zip(first, [*first[1:], len(keys)]))
+        return pa.record_batch(
+            [pa.array([int(keys[i] >> 16) for i, _ in cuts], pa.int32()),
+             pa.array([low[i:j].tobytes() for i, j in cuts], pa.binary()),
+             pa.array([n[i:j].tobytes() for i, j in cuts], pa.binary())], names=["block", "places", "n"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, _, found in _slices(batches):
             places = found.word_marks()
             if words is not None:
                 kept = _marked(words, places)
                 places = found.pair_marks()[kept & np.roll(kept, -1) & found.followed]
-                keys, counts = np.unique(places, return_counts=True)
-                langs = np.zeros(len(keys), dtype=np.int64)
-            else:
-                keys, counts = np.unique(
-                    (group[found.owner].astype(_U) << _U(MARK_BITS)) | places, return_counts=True)
-                langs = (keys >> _U(MARK_BITS)).astype(np.int64)
-                keys = keys & _U((1 << MARK_BITS) - 1)
+            held.append(places.astype(np.uint32))
+            size += len(places)
+            if size > HELD_PLACES:
+                yield blocks(held)
+                held, size = [], 0
+        if held:
+            yield blocks(held)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places, n in zip(*(c.to_pylist() for c in batch.columns)):
+                total = totals.setdefault(block, np.zeros(1 << 16, dtype=np.int64))
+                total[np.frombuffer(places, np.uint16)] += np.frombuffer(n, count)
+        if totals:
             yield pa.record_batch(
-                [pa.array(names, pa.string()).take(pa.array(langs)), pa.array(keys.astype(np.int64)),
-                 pa.array(counts, pa.int64())], names=["lang", "place", "n"])
+                [pa.array(list(totals), pa.int32()),
+                 pa.array([np.packbits(t >= least, bitorder="little").tobytes() for t in totals.values()], pa.binary())],
+                names=["block", "marks"])
 
-    counts = docs.mapInArrow(run, "lang string, place long, n long")
-    counts = stored(counts.groupBy("lang", "place").agg(F.sum("n").alias("n")), "marks")
-    # At most one number per place, whatever the size of the texts.
-    often = counts.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    places = often.select(F.col("place").cast("int")).toArrow().column(0).to_numpy()
-    marks = np.zeros(1 << MARK_BITS, dtype=bool)
-    marks[places] = True
-    return np.packbits(marks, bitorder="little"), counts
+    counted = docs.mapInArrow(tally, "block int, places binary, n binary").repartition("block")
+    marks = np.zeros((1 << MARK_BITS - 16, 1 << 13), dtype=np.uint8)
+    for row in counted.mapInArrow(sums, "block int, marks binary").collect():  # 4 MB at most
+        marks[row["block"]] = np.frombuffer(row["marks"], np.uint8)
+    return marks.ravel()
 
 
 def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, depth: int) -> DataFrame:
-    """``lang``, ``words`` and ``n``: what follows each place of the texts, as far as it may be frequent."""
+    """``lang``, ``suffix`` and ``n``: what follows each place of the texts, as far as it may be frequent.
+
+    The empty suffix counts all words of a language.
+    """
     marks = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, together = marks.value
+        counts: Counter = Counter()
+        spans: dict[int | str, tuple[str, bytes]] = {}
+
+        def found_so_far() -> pa.RecordBatch:
+            langs, suffixes = zip(*spans.values()) if spans else ((), ())
+            batch = pa.record_batch(
+                [pa.array(langs, pa.string()), pa.array(suffixes, pa.binary()).cast(pa.string()),
+                 pa.array([counts[s] for s in spans], pa.int64())], names=["lang", "suffix", "n"])
+            counts.clear()
+            spans.clear()
+            return batch
+
         for names, group, found in _slices(batches):
             kept = _marked(often, found.word_marks())
             goes_on = kept & np.roll(kept, -1) & found.followed
@@ -123,34 +164,37 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, depth: int)
             first = np.flatnonzero(kept)
             begin, end = found.starts[first], found.ends[last[first]]
             same = ta.span_hashes(found.running, begin, end) + found.seed[first]
-            _, at, n = np.unique(same, return_index=True, return_counts=True)
+            same, at, n = np.unique(same, return_index=True, return_counts=True)
             data = found.texts.data.tobytes()
-            spans = [b" ".join(data[a:b].split()) for a, b in zip(begin[at].tolist(), end[at].tolist())]
-            yield pa.record_batch(
-                [pa.array(names, pa.string()).take(pa.array(group[found.owner[first[at]]])),
-                 pa.array(spans, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
-                names=["lang", "suffix", "n"])
+            lang = group[found.owner[first[at]]].tolist()
+            for s, k, a, b, g in zip(same.tolist(), n.tolist(), begin[at].tolist(), end[at].tolist(), lang):
+                if s not in spans:
+                    spans[s] = names[g], b" ".join(data[a:b].split())
+                counts[s] += k
+            for name, k in zip(names, np.bincount(group[found.owner], minlength=len(names)).tolist()):
+                spans[name] = name, b""
+                counts[name] += k
+            if len(spans) > HELD_SUFFIXES:
+                yield found_so_far()
+        yield found_so_far()
 
     found = docs.mapInArrow(run, "lang string, suffix string, n long")
-    return (found.groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
-            .select("lang", F.split("suffix", " ").alias("words"), "n"))
+    return found.groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
 
 
-def _with_prefix(suffixes: DataFrame, depth: int, limit: int) -> DataFrame:
-    """Add ``prefix``: the fewest first words that at most ``limit`` different suffixes share."""
-    lengths = F.sequence(F.lit(1), F.least(F.size("words"), F.lit(depth - 1)))
-    crowded = stored(
-        suffixes.select("lang", F.explode(F.transform(lengths, lambda k: F.slice("words", 1, k))).alias("prefix"))
-        .groupBy("lang", "prefix").count().where(F.col("count") > limit).select("lang", "prefix"), "crowded")
+def _with_prefix_lengths(suffixes: DataFrame, depth: int, limit: int) -> DataFrame:
+    """Add ``long``: the fewest first words that at most ``limit`` different suffixes share."""
     out = suffixes.withColumn("long", F.lit(1))
-    if not crowded.isEmpty():
-        for k in range(1, depth):
-            long = crowded.where(F.size("prefix") == k).select(
-                F.col("lang").alias("_lang"), F.col("prefix").alias("_prefix"))
-            out = out.join(long, (F.col("lang") == F.col("_lang")) & (F.slice("words", 1, k) == F.col("_prefix")), "left")
-            out = out.withColumn("long", F.when(F.col("_lang").isNotNull(), k + 1).otherwise(F.col("long"))).drop(
-                "_lang", "_prefix")
-    return out.withColumn("prefix", F.slice("words", 1, F.col("long")))
+    for k in range(1, depth):
+        prefix = F.substring_index("suffix", " ", k)
+        crowded = stored(
+            out.where(F.col("long") == k).groupBy("lang", prefix.alias("prefix")).count()
+            .where(F.col("count") > limit).select(F.col("lang").alias("_lang"), "prefix"), "crowded")
+        if crowded.isEmpty():
+            break
+        out = out.join(crowded, (F.col("lang") == F.col("_lang")) & (prefix == F.col("prefix")), "left").select(
+            "lang", "suffix", "n", F.when(F.col("_lang").isNotNull(), k + 1).otherwise(F.col("long")).alias("long"))
+    return out
 
 
 def _counts(suffixes: DataFrame, least: int, depth: int, limit: int) -> DataFrame:
@@ -190,9 +234,10 @@ def _counts(suffixes: DataFrame, least: int, depth: int, limit: int) -> DataFram
         close(0)
         yield found()
 
-    grouped = (_with_prefix(suffixes, depth, limit).repartition("lang", "prefix")
-               .sortWithinPartitions("lang", "prefix", "words").select("lang", "words", "n", "long"))
-    counted = grouped.mapInArrow(run, "lang string, words array<string>, f long")
+    grouped = _with_prefix_lengths(suffixes, depth, limit).repartition(
+        "lang", F.expr("substring_index(suffix, ' ', long)")).select("lang", F.split("suffix", " ").alias("words"), "n", "long")
+    counted = grouped.sortWithinPartitions("lang", "long", "words").mapInArrow(
+        run, "lang string, words array<string>, f long")
     return counted.groupBy("lang", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
@@ -213,11 +258,10 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     of its count is left out.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words, counts = _frequent(docs, least)
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    pairs, _ = _frequent(docs, least, words)
-    suffixes = stored(_suffixes(docs, words, pairs, longest), "suffixes")
-    found = stored(_counts(suffixes, least, longest, suffixes_per_prefix), "phrase_counts")
+    words = _frequent(docs, least)
+    suffixes = stored(_suffixes(docs, words, _frequent(docs, least, words), longest), "suffixes")
+    totals = suffixes.where("suffix = ''").select("lang", "n")
+    found = stored(_counts(suffixes.where("suffix <> ''"), least, longest, suffixes_per_prefix), "phrase_counts")
 
     phrases = found.where(F.size("words") > 1).withColumnRenamed("f", "a")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
