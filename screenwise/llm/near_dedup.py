@@ -35,6 +35,8 @@ MISSED = 0.00025
 UNIT_SHINGLES = 2_000_000
 #: Share of equal min-hashes that ties a text to the bucket's chosen member.
 TIED = 7 / 18
+#: Different orders by which buckets choose a member.
+ORDERS = 8
 
 _U = np.uint64
 _STEP = _U(0xD6E8FEB86659FD93)
@@ -193,11 +195,14 @@ def _clusters(texts: DataFrame, percent: int) -> DataFrame:
         F.slice("s", i + 2, F.size("s")),
         lambda y: F.xxhash64(x["c"], x["part"], y["c"], y["part"]))))
     rows = stored(shared.select("doc_id", F.explode(keys).alias("key")), "table_keys")
-    mark = F.col("doc_id").bitwiseXOR(F.col("key"))  # another order, so another choice, per bucket
+    # Buckets choose by a few different orders: a poor choice in one is made up for in another,
+    # and the members of a large group still meet the same few texts in all tables.
+    turn = F.xxhash64(F.pmod("key", F.lit(ORDERS)))
+    mark = F.col("doc_id").bitwiseXOR(turn)
     buckets = stored(rows.groupBy("key").agg(
         F.min(mark).alias("chosen"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "buckets")
     ties = rows.join(buckets, "key").select(
-        F.col("doc_id").alias("a"), F.col("chosen").bitwiseXOR(F.col("key")).alias("b"))
+        F.col("doc_id").alias("a"), F.col("chosen").bitwiseXOR(turn).alias("b"))
     ties = stored(ties.where("a <> b").distinct(), "ties")
     left = texts.select(F.col("doc_id").alias("a"), F.col("minhashes").alias("of_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("minhashes").alias("of_b"))
