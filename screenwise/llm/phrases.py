@@ -2,8 +2,8 @@
 
 Counts come from depth-truncated suffix trees, built in groups of word prefixes:
 
-1. Two passes mark the words, then the pairs of neighbouring words, that may be
-   frequent enough.  A phrase can't be more frequent than its words and pairs.
+1. Three passes mark the words, then pairs, then runs of three, that may be
+   frequent enough.  A phrase can't be more frequent than the runs inside it.
 2. From every word on, the text is read as far as it may be part of a frequent
    phrase, at most one maximal phrase long.  Equal suffixes are added up.
 3. Suffixes are grouped by their first word, or by more words where too many
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from screenwise.llm import textarrays as ta
 from screenwise.llm.scratch import stored
 
-#: Places for marks of frequent words and pairs, as a power of two.  A shared place only keeps
-#: more than needed.
+#: Length of the runs that are marked before suffixes are read.
+MARKED_WORDS = 3
+#: Places for the marks of each length, as a power of two.  A shared place only keeps more suffixes
+#: than needed, so far larger collections want more places, at an eighth of a byte each.
 MARK_BITS = 25
 #: Different suffixes below one prefix before it is lengthened by a word.
 SUFFIXES_PER_PREFIX = 50_000
-#: What a task holds before it passes counts on: places of words or pairs, and different suffixes.
+#: What a task holds before it passes counts on: places of runs, and different suffixes.
 HELD_PLACES = 8_000_000
 HELD_SUFFIXES = 500_000
 
@@ -56,13 +58,25 @@ class _Words:
             self.followed[:-1] = ((self.owner[1:] == self.owner[:-1])
                                   & (breaks[self.starts[1:]] == breaks[self.ends[:-1]]))
 
-    def word_marks(self) -> np.ndarray:
-        return ta.mixed(self.hashes) >> _U(64 - MARK_BITS)
+    def places(self, n: int) -> np.ndarray:
+        """For each word, the place of the mark of the ``n`` words from it on."""
+        key = self.hashes
+        for k in range(1, n):
+            key = key * _U(3) + ta.mixed(np.roll(self.hashes, -k))
+        return ta.mixed(key) >> _U(64 - MARK_BITS)
 
-    def pair_marks(self) -> np.ndarray:
-        """For each word, the place of the pair that it begins."""
-        after = np.roll(self.hashes, -1)
-        return ta.mixed(self.hashes * _U(3) + ta.mixed(after)) >> _U(64 - MARK_BITS)
+    def likely(self, marks: list[np.ndarray], longest: int) -> Iterator[np.ndarray]:
+        """For runs of 1, 2, ... words: from which words on one may be frequent.
+
+        All shorter runs inside must be marked, as must the run itself where ``marks`` reach so far.
+        """
+        here = np.ones(len(self.starts), dtype=bool)
+        for n in range(1, longest + 1):
+            if n > 1:
+                here = here & np.roll(here, -1) & self.followed
+            if n <= len(marks):
+                here = here & _marked(marks[n - 1], self.places(n))
+            yield here
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, _Words]]:
@@ -82,8 +96,8 @@ def _marked(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (marks[places >> _U(3)] >> (places & _U(7)).astype(np.uint8)) & 1 == 1
 
 
-def _frequent(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """One bit per place, set for what may occur ``least`` times: words, or pairs of marked ``words``.
+def _frequent(docs: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarray:
+    """One bit per place, set for runs that may occur ``least`` times, one word longer than those of ``marks``.
 
     Counts travel in blocks of places, each at most ``least``, so a place costs a few bytes per task.
     """
@@ -102,10 +116,8 @@ def _frequent(docs: DataFrame, least: int, words: np.ndarray | None = None) -> n
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for _, _, found in _slices(batches):
-            places = found.word_marks()
-            if words is not None:
-                kept = _marked(words, places)
-                places = found.pair_marks()[kept & np.roll(kept, -1) & found.followed]
+            *_, likely = found.likely(marks, len(marks) + 1)
+            places = found.places(len(marks) + 1)[likely]
             held.append(places.astype(np.uint32))
             size += len(places)
             if size > HELD_PLACES:
@@ -127,21 +139,20 @@ def _frequent(docs: DataFrame, least: int, words: np.ndarray | None = None) -> n
                 names=["block", "marks"])
 
     counted = docs.mapInArrow(tally, "block int, places binary, n binary").repartition("block")
-    marks = np.zeros((1 << MARK_BITS - 16, 1 << 13), dtype=np.uint8)
+    bits = np.zeros((1 << MARK_BITS - 16, 1 << 13), dtype=np.uint8)
     for row in counted.mapInArrow(sums, "block int, marks binary").collect():  # 4 MB at most
-        marks[row["block"]] = np.frombuffer(row["marks"], np.uint8)
-    return marks.ravel()
+        bits[row["block"]] = np.frombuffer(row["marks"], np.uint8)
+    return bits.ravel()
 
 
-def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, depth: int) -> DataFrame:
+def _suffixes(docs: DataFrame, marks: list[np.ndarray], depth: int) -> DataFrame:
     """``lang``, ``suffix`` and ``n``: what follows each place of the texts, as far as it may be frequent.
 
     The empty suffix counts all words of a language.
     """
-    marks = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, together = marks.value
         counts: Counter = Counter()
         spans: dict[int | str, tuple[str, bytes]] = {}
 
@@ -155,14 +166,9 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, depth: int)
             return batch
 
         for names, group, found in _slices(batches):
-            kept = _marked(often, found.word_marks())
-            goes_on = kept & np.roll(kept, -1) & found.followed
-            goes_on &= _marked(together, found.pair_marks())
-            last = np.arange(len(kept))
-            for _ in range(depth - 1):
-                last = np.where(goes_on, np.append(last[1:], 0), np.arange(len(kept)))
-            first = np.flatnonzero(kept)
-            begin, end = found.starts[first], found.ends[last[first]]
+            words = sum(here.astype(int) for here in found.likely(sent.value, depth))
+            first = np.flatnonzero(words)
+            begin, end = found.starts[first], found.ends[first + words[first] - 1]
             same = ta.span_hashes(found.running, begin, end) + found.seed[first]
             same, at, n = np.unique(same, return_index=True, return_counts=True)
             data = found.texts.data.tobytes()
@@ -258,8 +264,10 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     of its count is left out.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = _frequent(docs, least)
-    suffixes = stored(_suffixes(docs, words, _frequent(docs, least, words), longest), "suffixes")
+    marks: list[np.ndarray] = []
+    for _ in range(min(MARKED_WORDS, longest)):
+        marks.append(_frequent(docs, least, marks))
+    suffixes = stored(_suffixes(docs, marks, longest), "suffixes")
     totals = suffixes.where("suffix = ''").select("lang", "n")
     found = stored(_counts(suffixes.where("suffix <> ''"), least, longest, suffixes_per_prefix), "phrase_counts")
 
