@@ -54,7 +54,7 @@ class IngestResult:
     extra: dict = dc_field(default_factory=dict)
 
 
-def _first_reason(checks) -> Column:
+def first_reason(checks) -> Column:
     """The reason of the first failing check, null when all pass."""
     expr = None
     for cond, reason in checks:
@@ -156,10 +156,19 @@ def register_persons(db: Tables, subs: DataFrame | None = None) -> IngestResult:
     known_phone = persons.select(F.col("phone_number").alias("phone")) \
         .where(F.col("phone").isNotNull()).distinct().withColumn("_known_phone", F.lit(True))
     s = s.join(known_idn, "idn", "left").join(known_phone, "phone", "left")
-    reason = _first_reason([
+    return registered(db, s, F.col("_known_idn") | F.col("_known_phone"))
+
+
+def registered(db: Tables, s: DataFrame, known: Column) -> IngestResult:
+    """Judge parsed registrations with ``idn`` and ``phone``, and build the rows of accepted ones.
+
+    ``known`` tells whether a stored person has one of the two keys.
+    """
+    persons = db.persons
+    reason = first_reason([
         (F.col("m").isNull(), "bad_json"),
         (~_all([sb.filled(n) for n in _REQUIRED_PERSON_FIELDS]), "missing_fields"),
-        (F.col("_known_idn") | F.col("_known_phone"), "duplicate"),
+        (known, "duplicate"),
     ])
     s = s.withColumn("reason", reason).checkpoint(eager=True)
     candidates = s.where(F.col("reason").isNull()).select("seq", "idn", "phone")
@@ -252,7 +261,7 @@ def append_persons_unchecked(db: Tables, subs: DataFrame | None = None) -> Inges
 def replace_persons(db: Tables, subs: DataFrame | None = None) -> IngestResult:
     """Overwrite attributes and status of live persons from 'client_update' submissions.
 
-    Absent attributes become null; status is true when absent or true, 1,
+    Absent attributes, and ids that are no whole number, become null; status is true when absent or true, 1,
     '1' or 'true', false otherwise.  The latest accepted update per person wins.
     """
     subs = db.submissions if subs is None else subs
@@ -260,17 +269,16 @@ def replace_persons(db: Tables, subs: DataFrame | None = None) -> IngestResult:
     live_ids = db.persons.where(live()).select(F.col("id").alias("target_id")).distinct() \
         .withColumn("_live", F.lit(True))
     s = s.join(live_ids, "target_id", "left")
-    s = s.withColumn("reason", _first_reason([(F.col("_live").isNull(), "not_found"),
+    s = s.withColumn("reason", first_reason([(F.col("_live").isNull(), "not_found"),
                                               (F.col("m").isNull(), "bad_json")]))
     acc = s.where(F.col("reason").isNull())
     latest = acc.groupBy("target_id").agg(F.max("seq").alias("seq"))
     upd = acc.join(latest, ["target_id", "seq"]).select(
         F.col("target_id").alias("id"),
-        *[sb.cast_text(sb.field(k), t).alias(f"_new_{c}") for k, (c, t) in (
-            ("IDNumber", ("id_number", "string")), ("FullName", ("full_name", "string")),
-            ("FirstName", ("first_name", "string")), ("LastName", ("last_name", "string")),
-            ("GenderId", ("gender_id", "bigint")), ("PhoneNumber", ("phone_number", "string")),
-            ("CategoryId", ("category_id", "bigint")), ("StationId", ("station_id", "bigint")))],
+        *[sb.field(k).alias(f"_new_{sb.PERSON_FIELDS[k][0]}") for k in (
+            "IDNumber", "FullName", "FirstName", "LastName", "PhoneNumber")],
+        *[sb.whole_number(sb.field(k)).alias(f"_new_{sb.PERSON_FIELDS[k][0]}") for k in (
+            "GenderId", "CategoryId", "StationId")],
         to_status(sb.field("Status"), sb.present("Status")).alias("_new_status"),
         F.col("received_at").alias("_new_updated_on"), F.lit(True).alias("_hit"))
     version = _overlay(db.persons, upd, ["id_number", "full_name", "first_name", "last_name",
@@ -322,7 +330,9 @@ def live_visit_clients(db: Tables) -> DataFrame:
 
 def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
                  gate_visits: DataFrame | None = None, start_after=None,
-                 person_lifetimes: DataFrame | None = None, by_seq: bool = False) -> IngestResult:
+                 person_lifetimes: DataFrame | None = None, by_seq: bool = False,
+                 snapshots: DataFrame | None = None,
+                 passed: DataFrame | None = None) -> IngestResult:
     """Validate and store 'visit', 'lab' or 'oncology' submissions.
 
     Visits need a live person (status unchecked); lab and oncology records
@@ -335,7 +345,10 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
     table's highest id), one by one or, with ``by_seq``, by the submission's
     number.  ``person_lifetimes`` (id, _valid_from,
     _deleted_from) limits a person to the submissions between their
-    registration and their deletion in the same log.
+    registration and their deletion in the same log; ``snapshots`` (seq,
+    gender_id, category_id) holds what submissions copy from a person whom
+    the log changed before; ``passed`` (seq) names the lab or oncology
+    submissions whose person had a live visit at the time.
     """
     table, measures = _FACT_SPECS[kind]
     subs = db.submissions if subs is None else subs
@@ -349,8 +362,17 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
                                            "_deleted_from"), "_client", "left")
         alive = (alive & F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
                  & F.coalesce(F.col("_deleted_from") > F.col("seq"), F.lit(True)))
+    if snapshots is not None:
+        then = snapshots.select("seq", F.struct("gender_id", "category_id").alias("_then"))
+        s = s.join(then, "seq", "left")
+        for c in ("gender_id", "category_id"):
+            s = s.withColumn(c, F.when(F.col("_then").isNotNull(), F.col(f"_then.{c}"))
+                             .otherwise(F.col(c)))
     if kind == "visit":
         gate = (F.col("_client").isNull() | ~alive, "unknown_client")
+    elif passed is not None:
+        s = s.join(passed.select("seq", F.lit(True).alias("_seen")), "seq", "left")
+        gate = (F.col("_client").isNull() | F.col("_seen").isNull(), "no_field_findings")
     else:
         clients = live_visit_clients(db).select(F.col("client_id").alias("_client")) \
             .withColumn("_seen", F.lit(True))
@@ -366,7 +388,7 @@ def ingest_facts(db: Tables, kind: str, subs: DataFrame | None = None,
     for key in measures:
         c = sb.not_numeric(sb.field(key))
         bad = c if bad is None else bad | c
-    s = s.withColumn("reason", _first_reason([(F.col("m").isNull(), "bad_json"), gate,
+    s = s.withColumn("reason", first_reason([(F.col("m").isNull(), "bad_json"), gate,
                                               (bad, "bad_value")]))
     # Decided once: the outcomes, rejects, stored rows and audit rows all read it.
     s = s.checkpoint(eager=True)
@@ -415,6 +437,76 @@ def ingest_oncology_findings(db: Tables, subs: DataFrame | None = None) -> Inges
     return ingest_facts(db, "oncology", subs)
 
 
+def judged_patches(db: Tables, kind: str, subs: DataFrame,
+                   lifetimes: DataFrame | None = None) -> DataFrame:
+    """Patches of one kind with their parsed body ``m`` and ``reason`` (null when accepted)."""
+    table = sb.PATCH_KINDS[kind]
+    fields = sb.PATCH_FIELDS[table]
+    s = sb.parsed(subs, kind)
+    live_ids = db.table(table).where(live()).select(F.col("id").alias("target_id")).distinct() \
+        .withColumn("_live", F.lit(True))
+    s = s.join(live_ids, "target_id", "left")
+    if lifetimes is not None:
+        life = lifetimes.select(F.col("id").alias("target_id"), "_valid_from", "_deleted_from")
+        s = s.join(life, "target_id", "left")
+        in_life = (F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
+                   & F.coalesce(F.col("_deleted_from") > F.col("seq"), F.lit(True)))
+        s = s.withColumn("_live", F.when(F.col("_live") & in_life, F.lit(True)))
+    known = F.array(*[F.lit(k) for k in fields])
+    unknown = F.size(F.array_except(F.map_keys(_patch_values()), known)) > 0
+    bad = None
+    for k, (_, t) in fields.items():
+        c = sb.bad_value(sb.field(k), t)
+        bad = c if bad is None else bad | c
+    return s.withColumn("reason", first_reason([
+        (F.col("_live").isNull(), "not_found"), (F.col("m").isNull(), "bad_json"),
+        (unknown, "unknown_column"), (bad, "bad_value")]))
+
+
+def _patch_values() -> Column:
+    """The body's entries that may change a row."""
+    return F.map_filter("m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS))
+
+
+def latest_values(accepted: DataFrame, table: str) -> DataFrame:
+    """One row per patched ``id``: the latest value of each key, and the latest receipt time."""
+    fields = sb.PATCH_FIELDS[table]
+    entries = accepted.select("target_id", "seq", F.explode(_patch_values()).alias("key", "value"))
+    latest = entries.groupBy("target_id", "key").agg(
+        F.max_by(F.struct("value"), "seq").alias("v"))
+    wide = latest.groupBy("target_id").pivot("key", list(fields)).agg(F.first("v"))
+    wide = wide.select("target_id", *[F.col(f"`{k}`").alias(f"_p_{k}") for k in fields])
+    stamp = accepted.groupBy("target_id").agg(F.max_by("received_at", "seq").alias("_stamp"))
+    return stamp.join(wide, "target_id", "left").withColumnRenamed("target_id", "id")
+
+
+def patched(rows: DataFrame, values: DataFrame, table: str) -> DataFrame:
+    """``rows`` of a fact table with the ``latest_values`` of their ids."""
+    joined = rows.join(values.withColumn("_hit", F.lit(True)), "id", "left")
+    by_column = {c: (k, t) for k, (c, t) in sb.PATCH_FIELDS[table].items()}
+    cols = []
+    for f in rows.schema.fields:
+        if f.name == "updated_on":
+            cols.append(F.when(F.col("_hit"), F.col("_stamp")).otherwise(F.col(f.name))
+                        .alias(f.name))
+        elif f.name in by_column and by_column[f.name][0] not in sb.PATCH_IGNORED_KEYS:
+            k, t = by_column[f.name]
+            new = sb.cast_text(F.col(f"_p_{k}").getField("value"), t).cast(f.dataType)
+            cols.append(F.when(F.col(f"_p_{k}").isNotNull(), new).otherwise(F.col(f.name))
+                        .alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return joined.select(*cols)
+
+
+def patch_audit(accepted: DataFrame, db: Tables, kind: str) -> DataFrame:
+    """Audit rows of accepted patches, with the values that they set."""
+    return audit_rows(
+        accepted, db, F.lit(AUDIT_ACTIONS[kind]), F.lit(sb.AUDIT_ENTITY[sb.PATCH_KINDS[kind]]),
+        F.col("target_id").cast("string"), F.to_json(_patch_values()),
+        F.coalesce(F.col("user_id"), F.lit(1)))
+
+
 def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
                        lifetimes: dict[str, DataFrame] | None = None) -> dict[str, IngestResult]:
     """Partial updates of live fact rows from '*_patch' submissions.
@@ -433,61 +525,12 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
     subs = db.submissions if subs is None else subs
     out = {}
     for kind, table in sb.PATCH_KINDS.items():
-        fields = sb.PATCH_FIELDS[table]
-        target = db.table(table)
-        s = sb.parsed(subs, kind)
-        live_ids = target.where(live()).select(F.col("id").alias("target_id")).distinct() \
-            .withColumn("_live", F.lit(True))
-        s = s.join(live_ids, "target_id", "left")
-        if lifetimes and table in lifetimes:
-            life = lifetimes[table].select(F.col("id").alias("target_id"), "_valid_from",
-                                           "_deleted_from")
-            s = s.join(life, "target_id", "left")
-            in_life = (F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
-                       & F.coalesce(F.col("_deleted_from") > F.col("seq"), F.lit(True)))
-            s = s.withColumn("_live", F.when(F.col("_live") & in_life, F.lit(True)))
-        keys = F.map_keys(F.map_filter("m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS)))
-        known = F.array(*[F.lit(k) for k in fields])
-        unknown = F.size(F.array_except(keys, known)) > 0
-        bad = None
-        for k, (_, t) in fields.items():
-            c = sb.bad_value(sb.field(k), t)
-            bad = c if bad is None else bad | c
-        s = s.withColumn("reason", _first_reason([
-            (F.col("_live").isNull(), "not_found"), (F.col("m").isNull(), "bad_json"),
-            (unknown, "unknown_column"), (bad, "bad_value")])).checkpoint(eager=True)
+        s = judged_patches(db, kind, subs, (lifetimes or {}).get(table)).checkpoint(eager=True)
         acc = s.where(F.col("reason").isNull())
-        entries = acc.select("target_id", "seq", F.explode(F.map_filter(
-            "m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS))).alias("key", "value"))
-        latest = entries.groupBy("target_id", "key").agg(
-            F.max_by(F.struct("value"), "seq").alias("v"))
-        wide = latest.groupBy("target_id").pivot("key", list(fields)).agg(F.first("v"))
-        wide = wide.select("target_id", *[F.col(f"`{k}`").alias(f"_p_{k}") for k in fields])
-        stamp = acc.groupBy("target_id").agg(F.max_by("received_at", "seq").alias("_stamp"))
-        upd = stamp.join(wide, "target_id", "left").withColumnRenamed("target_id", "id")
-        joined = target.join(upd.withColumn("_hit", F.lit(True)), "id", "left")
-        by_column = {c: (k, t) for k, (c, t) in fields.items()}
-        cols = []
-        for f in target.schema.fields:
-            if f.name == "updated_on":
-                cols.append(F.when(F.col("_hit"), F.col("_stamp")).otherwise(F.col(f.name))
-                            .alias(f.name))
-            elif f.name in by_column and by_column[f.name][0] not in sb.PATCH_IGNORED_KEYS:
-                k, t = by_column[f.name]
-                new = sb.cast_text(F.col(f"_p_{k}").getField("value"), t).cast(f.dataType)
-                cols.append(F.when(F.col(f"_p_{k}").isNotNull(), new).otherwise(F.col(f.name))
-                            .alias(f.name))
-            else:
-                cols.append(F.col(f.name))
-        version = joined.select(*cols)
-        audit = audit_rows(
-            acc, db, F.lit(AUDIT_ACTIONS[kind]), F.lit(sb.AUDIT_ENTITY[table]),
-            F.col("target_id").cast("string"),
-            F.to_json(F.map_filter("m", lambda k, v: ~k.isin(*sb.PATCH_IGNORED_KEYS))),
-            F.coalesce(F.col("user_id"), F.lit(1)))
-        out[table] = IngestResult(outcomes=_outcomes(s, None).drop("new_id"), table=table,
-                                  version=version, rejects=rejects_of(s), audit=audit,
-                                  extra={"accepted": acc})
+        out[table] = IngestResult(
+            outcomes=_outcomes(s, None).drop("new_id"), table=table,
+            version=patched(db.table(table), latest_values(acc, table), table),
+            rejects=rejects_of(s), audit=patch_audit(acc, db, kind), extra={"accepted": acc})
     return out
 
 
@@ -512,16 +555,26 @@ def soft_delete_visits(db: Tables, subs: DataFrame | None = None,
             F.lit(True)))
     s = s.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("not_found")))
     acc = s.where(F.col("reason").isNull())
-    stamp = acc.groupBy(F.col("target_id").alias("id")).agg(
+    return IngestResult(outcomes=_outcomes(s, None), table="visits",
+                        version=marked_deleted(db.visits, acc), rejects=rejects_of(s),
+                        audit=deletion_audit(acc, db),
+                        extra={"targets": acc.select(F.col("target_id").alias("id")).distinct(),
+                               "accepted": acc})
+
+
+def marked_deleted(visits: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``visits`` with the targets of accepted deletions marked, at the latest time of receipt."""
+    stamp = accepted.groupBy(F.col("target_id").alias("id")).agg(
         F.max("received_at").alias("_new_updated_on")).withColumn("_hit", F.lit(True)) \
         .withColumn("_new_deleted", F.lit(True))
-    version = _overlay(db.visits, stamp, ["deleted", "updated_on"])
-    audit = audit_rows(acc, db, F.lit(AUDIT_ACTIONS["visit_delete"]),
-                       F.lit(sb.AUDIT_ENTITY["visits"]), F.col("target_id").cast("string"),
-                       F.lit(None).cast("string"), F.coalesce(F.col("user_id"), F.lit(1)))
-    return IngestResult(outcomes=_outcomes(s, None), table="visits", version=version,
-                        rejects=rejects_of(s), audit=audit,
-                        extra={"targets": stamp.select("id"), "accepted": acc})
+    return _overlay(visits, stamp, ["deleted", "updated_on"])
+
+
+def deletion_audit(accepted: DataFrame, db: Tables) -> DataFrame:
+    """Audit rows of accepted visit deletions."""
+    return audit_rows(accepted, db, F.lit(AUDIT_ACTIONS["visit_delete"]),
+                      F.lit(sb.AUDIT_ENTITY["visits"]), F.col("target_id").cast("string"),
+                      F.lit(None).cast("string"), F.coalesce(F.col("user_id"), F.lit(1)))
 
 
 # ---------------------------------------------------------------- audit of raw changes

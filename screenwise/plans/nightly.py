@@ -30,13 +30,15 @@ def nightly_refresh(spark: SparkSession, path: str, remote: Tables | None = None
                     day: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the nightly chain over the store at ``path``.
 
-    ``day`` limits the replay to submissions received that day; without it
-    the whole log is applied.  Without ``remote`` the sync step is skipped.
+    Only submissions received on ``day`` are applied, by default the newest day
+    of the log.  Without ``remote`` the sync step is skipped.  The tables of the
+    run, which :func:`screenwise.plans.store.open_run` opens for the next night,
+    know what was sent and hold the persons that were pulled.
     """
     db = load_tables(spark, path)
-    subs = db.submissions
-    if day is not None:
-        subs = subs.where(F.to_date("received_at") == F.lit(day).cast("date"))
+    received = F.to_date("received_at")
+    newest = db.submissions.agg(F.max(received)).scalar() if day is None else F.lit(day).cast("date")
+    subs = db.submissions.where(received == newest)
     outcomes, after = replay(spark, db, subs, job="nightly_refresh")
     figures = [_figures("submissions", outcomes.groupBy(F.concat_ws(
         ":", "kind", "outcome", F.coalesce("reason", F.lit(""))).alias("item")).count(),
@@ -51,7 +53,7 @@ def nightly_refresh(spark: SparkSession, path: str, remote: Tables | None = None
     figures.append(_figures("purge", purge_report, "table_name", "removed"))
 
     if remote is not None:
-        pushed = sync_jobs.sync_cycle(spark, current, remote, as_of)
+        pushed, current, _ = sync_jobs.synced_stores(spark, current, remote, as_of)
         figures.append(_figures("sync", pushed, "table_name", "pushed"))
 
     out = StoreWriter(spark, current, "nightly_refresh_reports")

@@ -10,7 +10,8 @@ every write safe against lost tasks and executors; a failed run leaves only
 its own unreferenced folder behind.
 
 With ``month_layout`` the fact tables are written in one folder per month of
-``posted_on``; date-bounded reports then read only the months they need.
+``posted_on``; date-bounded reports then read only the months they need, and
+changes to a few rows rewrite only the months that hold them.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwise.functions.filters import MONTH_COLUMN, with_month
 from screenwise.operators.ingest import IngestResult, conform_to
 from screenwise.session import new_run_dir
-from screenwise.sources.tables import ALL_TABLES, FACT_TABLES, Tables, path_exists
+from screenwise.sources.tables import ALL_TABLES, FACT_TABLES, Tables, month_folders, path_exists
 
 MANIFEST = "_tables.json"
+#: Spark's name for the folder of rows whose partition column is null.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -63,8 +67,12 @@ class StoreWriter:
     def _write(self, df: DataFrame, path: str, by_month: bool) -> None:
         """Write one folder, in month sub-folders when ``by_month``."""
         if by_month:
-            df = with_month(df)
+            # A month goes to few files; Spark splits months that are too large for one.
+            df = with_month(df).hint("rebalance", F.col(MONTH_COLUMN))
             df.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path)
+            if not month_folders(self.spark, path):
+                # Without rows there is no month to read the columns from.
+                df.limit(0).write.mode("append").parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
 
@@ -95,6 +103,18 @@ class StoreWriter:
         self.db = self.db.with_paths(**{table: path})
         return path
 
+    def replace_months(self, table: str, rows: DataFrame, months: list) -> None:
+        """Write ``rows`` as all that ``months`` of a table hold; other months keep their files.
+
+        ``months`` are first days, or None for rows without a time.
+        """
+        old = {f"{MONTH_COLUMN}={m or NO_MONTH}" for m in months}
+        kept = [f for p in self.db.paths_of(table) for f in month_folders(self.spark, p)
+                if f.rpartition("/")[2] not in old]
+        path = self._next(table)
+        self._write(rows, path, True)
+        self.db = self.db.with_paths(**{table: kept + month_folders(self.spark, path)})
+
     def output(self, name: str, df: DataFrame) -> DataFrame:
         """Write a job result and return it as read back from storage."""
         path = self._next(name)

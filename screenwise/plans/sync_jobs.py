@@ -140,6 +140,14 @@ def pull_persons(spark: SparkSession, local: Tables, remote: Tables,
 def sync_cycle(spark: SparkSession, local: Tables, remote: Tables, as_of: str = DEFAULT_AS_OF,
                since: str | None = None, state: SyncState | None = None) -> DataFrame:
     """Push persons and the three fact tables, then pull persons; counts per table."""
+    report, _, _ = synced_stores(spark, local, remote, as_of, since, state)
+    return report
+
+
+def synced_stores(spark: SparkSession, local: Tables, remote: Tables, as_of: str = DEFAULT_AS_OF,
+                  since: str | None = None,
+                  state: SyncState | None = None) -> tuple[DataFrame, Tables, Tables]:
+    """One sync cycle; (counts per table, local and remote store afterwards)."""
     persons_before = local.persons
     _, local, remote = push_persons(spark, local, remote, as_of)
     pushed_persons = sync.pending(persons_before).select("id").distinct() \
@@ -154,4 +162,4 @@ def sync_cycle(spark: SparkSession, local: Tables, remote: Tables, as_of: str =
     _, ids, local = pull_persons(spark, local, remote, as_of, since, state)
     pulled = ids.agg(F.count(F.lit(1)).alias("pushed")).select(
         F.lit("persons_pulled").alias("table_name"), "pushed")
-    return pushed_persons.unionByName(pushed_facts).unionByName(pulled)
+    return pushed_persons.unionByName(pushed_facts).unionByName(pulled), local, remote

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from screenwise.functions.filters import MONTH_COLUMN
 
 # Tables of the screening store.  Facts and persons grow with the programme;
 # the dimensions and lookups stay small.
@@ -55,14 +58,23 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             paths = self.paths_of(name)
-            # Each folder is read on its own: folders laid out in partition
-            # sub-folders cannot be listed together as one dataset.
-            frame = self.spark.read.parquet(paths[0])
-            for path in paths[1:]:
-                frame = frame.unionByName(self.spark.read.parquet(path))
+            # Each dataset is read on its own: folders laid out in partition
+            # sub-folders cannot be listed together.
+            frames = [self._dataset(base, parts) for base, parts in _by_dataset(paths).items()]
+            frame = frames[0]
+            for other in frames[1:]:
+                frame = frame.unionByName(other)
             self._frames[name] = frame
         return self._frames[name]
 
+    def _dataset(self, base: str, parts: list[str]) -> DataFrame:
+        """A folder, or some of its months; Spark cannot tell the type when no month has a date."""
+        reader = self.spark.read if parts == [base] else self.spark.read.option("basePath", base)
+        frame = reader.parquet(*parts)
+        if dict(frame.dtypes).get(MONTH_COLUMN, "date") != "date":
+            frame = frame.withColumn(MONTH_COLUMN, F.col(MONTH_COLUMN).cast("date"))
+        return frame
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
@@ -110,14 +122,35 @@ class Tables:
         return [n for n in candidates if self.has(n)]
 
 
+def _by_dataset(paths: list[str]) -> dict[str, list[str]]:
+    """Folders to read together: months of one dataset under its folder, others on their own."""
+    out: dict[str, list[str]] = {}
+    for path in paths:
+        parent, _, name = path.rpartition("/")
+        out.setdefault(parent if name.startswith(f"{MONTH_COLUMN}=") else path, []).append(path)
+    return out
+
+
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return fs.exists(jpath)
 
 
+def month_folders(spark: SparkSession, path: str) -> list[str]:
+    """The month folders of a dataset laid out by month (or the one that ``path`` is)."""
+    if path.rpartition("/")[2].startswith(f"{MONTH_COLUMN}="):
+        return [path]
+    fs, jpath = _file_system(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+    return [f"{path}/{n}" for n in names if n.startswith(f"{MONTH_COLUMN}=")]
+
+
 def load_tables(spark: SparkSession, base: str) -> Tables:
     """Open the store at ``base`` (a folder of ``<table>.parquet`` datasets)."""
     return Tables(spark, base)
