@@ -24,11 +24,10 @@ def judged_changes(db: Tables, table: str, subs: DataFrame,
     ``ends`` marks the accepted requests after which a row is no longer live.
     ``created`` (id, _valid_from) names rows that the same log stored, and when.
     """
-    born = None if created is None else created.withColumn("_deleted_from", F.lit(None).cast("bigint"))
     columns = [*subs.columns, "m", "reason", "ends"]
     removed = F.coalesce(sb.cast_text(sb.field("Deleted"), "boolean"), F.lit(True))
     # Judged once: what follows reads the reason several times.
-    patches = ingest.judged_patches(db, PATCH_KIND[table], subs, born).checkpoint(eager=True)
+    patches = ingest.judged_patches(db, PATCH_KIND[table], subs, created).checkpoint(eager=True)
     requests = patches.withColumn(
         "ends", F.col("reason").isNull() & sb.present("Deleted") & removed).select(*columns)
     if table == "visits":

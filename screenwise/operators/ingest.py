@@ -438,20 +438,22 @@ def ingest_oncology_findings(db: Tables, subs: DataFrame | None = None) -> Inges
 
 
 def judged_patches(db: Tables, kind: str, subs: DataFrame,
-                   lifetimes: DataFrame | None = None) -> DataFrame:
-    """Patches of one kind with their parsed body ``m`` and ``reason`` (null when accepted)."""
+                   created: DataFrame | None = None) -> DataFrame:
+    """Patches of one kind with their parsed body ``m`` and ``reason`` (null when accepted).
+
+    ``created`` (id, _valid_from) names rows that the same log stored, which
+    only later patches can find.
+    """
     table = sb.PATCH_KINDS[kind]
     fields = sb.PATCH_FIELDS[table]
     s = sb.parsed(subs, kind)
     live_ids = db.table(table).where(live()).select(F.col("id").alias("target_id")).distinct() \
         .withColumn("_live", F.lit(True))
     s = s.join(live_ids, "target_id", "left")
-    if lifetimes is not None:
-        life = lifetimes.select(F.col("id").alias("target_id"), "_valid_from", "_deleted_from")
-        s = s.join(life, "target_id", "left")
-        in_life = (F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
-                   & F.coalesce(F.col("_deleted_from") > F.col("seq"), F.lit(True)))
-        s = s.withColumn("_live", F.when(F.col("_live") & in_life, F.lit(True)))
+    if created is not None:
+        s = s.join(created.select(F.col("id").alias("target_id"), "_valid_from"), "target_id", "left")
+        exists = F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
+        s = s.withColumn("_live", F.when(F.col("_live") & exists, F.lit(True)))
     known = F.array(*[F.lit(k) for k in fields])
     unknown = F.size(F.array_except(F.map_keys(_patch_values()), known)) > 0
     bad = None
@@ -507,8 +509,7 @@ def patch_audit(accepted: DataFrame, db: Tables, kind: str) -> DataFrame:
         F.coalesce(F.col("user_id"), F.lit(1)))
 
 
-def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
-                       lifetimes: dict[str, DataFrame] | None = None) -> dict[str, IngestResult]:
+def apply_fact_patches(db: Tables, subs: DataFrame | None = None) -> dict[str, IngestResult]:
     """Partial updates of live fact rows from '*_patch' submissions.
 
     Rejected: 'not_found' (no live row with the target id), 'bad_json',
@@ -519,13 +520,11 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
     updated_on becomes the receipt time of the latest accepted patch.  The
     patches are exploded to (target, column, value) rows, reduced to the
     latest per (target, column) and pivoted back, so one join applies them.
-    ``lifetimes`` (per table: id, _valid_from, _deleted_from) limits a
-    target to the patches between its creation and its deletion in a log.
     """
     subs = db.submissions if subs is None else subs
     out = {}
     for kind, table in sb.PATCH_KINDS.items():
-        s = judged_patches(db, kind, subs, (lifetimes or {}).get(table)).checkpoint(eager=True)
+        s = judged_patches(db, kind, subs).checkpoint(eager=True)
         acc = s.where(F.col("reason").isNull())
         out[table] = IngestResult(
             outcomes=_outcomes(s, None).drop("new_id"), table=table,
@@ -534,25 +533,17 @@ def apply_fact_patches(db: Tables, subs: DataFrame | None = None,
     return out
 
 
-def soft_delete_visits(db: Tables, subs: DataFrame | None = None,
-                       created: DataFrame | None = None) -> IngestResult:
+def soft_delete_visits(db: Tables, subs: DataFrame | None = None) -> IngestResult:
     """Mark targeted visits deleted and stamp the latest accepted delete time.
 
     A target matching no visit id is 'not_found'; deleting an already deleted
-    visit is accepted.  ``created`` (id, _valid_from) marks visits created by
-    the same log, which a delete can only see after their creation.
+    visit is accepted.
     """
     subs = db.submissions if subs is None else subs
     s = subs.where(F.col("kind") == "visit_delete")
     ids = db.visits.select(F.col("id").alias("target_id")).distinct() \
         .withColumn("_known", F.lit(True))
     s = s.join(ids, "target_id", "left")
-    if created is not None:
-        s = s.join(created.select(F.col("id").alias("target_id"), "_valid_from"), "target_id",
-                   "left")
-        s = s.withColumn("_known", F.when(
-            F.col("_known") & F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True)),
-            F.lit(True)))
     s = s.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("not_found")))
     acc = s.where(F.col("reason").isNull())
     return IngestResult(outcomes=_outcomes(s, None), table="visits",
