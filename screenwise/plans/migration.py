@@ -132,9 +132,10 @@ def copy_by_key_ranges(spark: SparkSession, source: DataFrame, target_schema=Non
                        job: str = "bulk_copy") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Copy a table by key ranges read in parallel and written in batches.
 
-    Each range is one task (null keys form their own range); files hold at
-    most ``batch_rows`` rows.  A row whose values do not fit the target
-    schema is rejected alone.  Returns (target rows, rejects, count check).
+    Null keys form their own range.  A range too large for one task is shared
+    by several, however uneven or repeated the keys are; files hold at most
+    ``batch_rows`` rows.  A row whose values do not fit the target schema is
+    rejected alone.  Returns (target rows, rejects, count check).
     """
     writer = StoreWriter(spark, Tables(spark, None), job)
     target_schema = target_schema or source.schema
@@ -147,7 +148,7 @@ def copy_by_key_ranges(spark: SparkSession, source: DataFrame, target_schema=Non
             c = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
             bad = c if bad is None else bad | c
     marked = tagged.withColumn("_bad", F.coalesce(bad, F.lit(False)))
-    good = marked.where(~F.col("_bad")).repartition("_range").select(*casts)
+    good = marked.where(~F.col("_bad")).hint("rebalance", F.col("_range")).select(*casts)
     rejects = marked.where(F.col("_bad")).select(F.to_json(F.struct(*source.columns)).alias("row"))
     path = writer._next("target")
     good.write.option("maxRecordsPerFile", batch_rows).mode("errorifexists").parquet(path)
