@@ -6,6 +6,8 @@ each fact table serves all of its tests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,26 @@ from screenwise.operators.scopes import ALL_TESTS, TEST_FACT, label_column
 from screenwise.sources.tables import Tables
 
 NOT_DONE = "NOT DONE"
+#: Fact rows that one task sorts; each holds up to ten results.
+ROWS_PER_TASK = 500_000
+
+
+def _partitions(db: Tables) -> int:
+    """As many tasks as keep what each sorts small, however many fact rows there are."""
+    rows = sum(db.table(fact).count() for fact in dict.fromkeys(TEST_FACT.values()))
+    return max(int(db.spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
 
 
-def known_results(db: Tables) -> DataFrame:
-    """``client_id``, ``test``, ``id``, ``posted_on`` and ``result`` of live fact rows of live persons.
+def known_results(db: Tables, partitions: int) -> list[DataFrame]:
+    """``client_id``, ``share``, ``test``, ``id``, ``posted_on`` and ``result`` of live rows, per fact table.
 
     Copies of a row count once.  A result is the trimmed title of the row's
-    label; empty titles and 'NOT DONE' are none.
+    label; empty titles and 'NOT DONE' are none.  Rows lie in ``partitions`` by
+    person and ``share``, so a person with very many rows is in many tasks.
     """
     titles = db.result_labels.select("test", F.col("id").alias("label"), F.trim("title").alias("result")).where(
         (F.col("result") != "") & (F.col("result") != NOT_DONE))
-    found = None
+    found = []
     for fact in dict.fromkeys(TEST_FACT.values()):
         tests = [t for t in ALL_TESTS if TEST_FACT[t] == fact]
         rows = db.table(fact).where(live()).where("client_id IS NOT NULL")
@@ -33,14 +44,20 @@ def known_results(db: Tables) -> DataFrame:
         # All other columns in one number, with their nulls, so that copies meet in narrow rows.
         others = [c for c in rows.columns if c not in kept]
         rest = F.xxhash64(*others, F.array(*[F.col(c).isNull() for c in others]))
-        rows = rows.select(*kept, rest.alias("_rest")).distinct()
+        share = F.pmod(F.xxhash64("id"), F.lit(partitions))
+        rows = rows.select(*kept, rest.alias("_rest"), share.alias("share")).repartition(
+            partitions, "client_id", "share").distinct()
         per_test = F.explode(F.array(*[
             F.struct(F.lit(t).alias("test"), F.col(label_column(t)).cast("bigint").alias("label")) for t in tests]))
-        part = rows.select("client_id", "id", "posted_on", per_test.alias("r")).select(
-            "client_id", "id", "posted_on", "r.*").where("label IS NOT NULL").join(titles, ["test", "label"])
-        found = part if found is None else found.unionByName(part)
-    persons = db.persons.where(live()).select(F.col("id").alias("client_id"))
-    return found.drop("label").join(persons, "client_id", "left_semi")
+        found.append(rows.select("client_id", "share", "id", "posted_on", per_test.alias("r")).select(
+            "client_id", "share", "id", "posted_on", "r.*").where("label IS NOT NULL").join(
+            titles, ["test", "label"]).drop("label"))
+    return found
+
+
+def _of_live_persons(found: DataFrame, db: Tables) -> DataFrame:
+    """Only live persons' rows; to be used when each person has few rows left."""
+    return found.join(db.persons.where(live()).select(F.col("id").alias("client_id")), "client_id", "left_semi")
 
 
 def latest_test_results(db: Tables) -> DataFrame:
@@ -48,9 +65,13 @@ def latest_test_results(db: Tables) -> DataFrame:
 
     Results of unknown time are the newest.
     """
-    newest = F.max(F.struct(F.col("posted_on").isNull().alias("untimed"), "posted_on", "id", "result"))
-    return known_results(db).groupBy("client_id", "test").agg(
-        newest.alias("newest"), F.count(F.lit(1)).alias("results")).select(
+    partitions = _partitions(db)
+    newest = F.struct(F.col("posted_on").isNull().alias("untimed"), "posted_on", "id", "result")
+    shares = [part.groupBy("client_id", "share", "test").agg(
+        F.max(newest).alias("newest"), F.count(F.lit(1)).alias("results")) for part in known_results(db, partitions)]
+    latest = reduce(DataFrame.unionByName, shares).repartition(partitions, "client_id").groupBy("client_id", "test").agg(
+        F.max("newest").alias("newest"), F.sum("results").alias("results"))
+    return _of_live_persons(latest, db).select(
         "client_id", "test", "newest.result", F.col("newest.posted_on").alias("measured_on"), "results")
 
 
@@ -76,12 +97,14 @@ def result_progression(db: Tables, partitions: int | None = None) -> DataFrame:
     Rows without a result for the test are passed over.  No person's history
     is gathered in one task (:func:`~screenwise.operators.ids.previous_within`).
     """
-    results = known_results(db).withColumn("history", F.struct("client_id", "test"))
+    partitions = partitions or _partitions(db)
+    results = reduce(DataFrame.unionByName, known_results(db, partitions)).drop("share").withColumn(
+        "history", F.struct("client_id", "test"))
     order = [F.col("posted_on").asc_nulls_last(), F.col("id"), F.col("result")]
     moves = previous_within(results, "history", order, "result", "from_result", partitions).where(
         "from_result IS NOT NULL")
     per_person = moves.groupBy("test", "from_result", F.col("result").alias("to_result"), "client_id").count()
-    return per_person.groupBy("test", "from_result", "to_result").agg(
+    return _of_live_persons(per_person, db).groupBy("test", "from_result", "to_result").agg(
         F.sum("count").alias("moves"), F.count(F.lit(1)).alias("persons"))
 
 

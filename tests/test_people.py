@@ -79,6 +79,17 @@ def test_latest_result_with_ties_copies_and_tests_not_done(spark):
     assert [tuple(r) for r in health_record.result_progression(db).collect()] == [("bp", "NORMAL", "HIGH", 1, 1)]
 
 
+def test_tasks_of_health_records_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(health_record, "ROWS_PER_TASK", 100, raising=False)
+    db = load_tables(spark, store("sf0.001"))
+    visits = [{"id": k, "client_id": 1 if k % 2 else k, "bp_id": 1} for k in range(1, 5001)]
+    none = {t: db.table(t).limit(0) for t in ("lab_findings", "oncology_findings")}
+    db = db.replace(visits=altered(spark, "visits", visits), persons=altered(spark, "persons", [person(k) for k in range(1, 5001)]), **none)
+    got = health_record.latest_test_results(db)
+    assert got.rdd.getNumPartitions() >= 50
+    assert Counter(r.results for r in got.collect()) == {2500: 1, 1: 2500}
+
+
 def test_a_year_without_returners_has_a_row(spark):
     db = load_tables(spark, store("sf0.001"))
     times = spark.createDataFrame([(1, "2020-02-01"), (1, "2023-05-05"), (2, "2021-03-03")], "client_id bigint, t string")
