@@ -24,7 +24,8 @@ def judged_changes(db: Tables, table: str, subs: DataFrame,
     ``ends`` marks the accepted requests after which a row is no longer live.
     ``created`` (id, _valid_from) names rows that the same log stored, and when.
     """
-    columns = [*subs.columns, "m", "reason", "ends"]
+    received = [c for c in subs.columns if c != "m"]
+    columns = [*received, "m", "reason", "ends"]
     removed = F.coalesce(sb.cast_text(sb.field("Deleted"), "boolean"), F.lit(True))
     # Judged once: what follows reads the reason several times.
     patches = ingest.judged_patches(db, PATCH_KIND[table], subs, created).checkpoint(eager=True)
@@ -38,12 +39,12 @@ def judged_changes(db: Tables, table: str, subs: DataFrame,
             deletes = deletes.join(created.withColumnRenamed("id", "target_id"), "target_id", "left")
             found = found & F.coalesce(F.col("_valid_from") < F.col("seq"), F.lit(True))
         requests = requests.unionByName(deletes.select(
-            *subs.columns, F.lit(None).cast(sb.BODY_TYPE).alias("m"),
+            *received, F.lit(None).cast(sb.BODY_TYPE).alias("m"),
             F.when(~found, F.lit("not_found")).alias("reason"), found.alias("ends")))
     first_end = requests.where("ends").groupBy("target_id").agg(F.min("seq").alias("_end"))
     late = (F.col("kind") != "visit_delete") & F.coalesce(F.col("seq") > F.col("_end"), F.lit(False))
     requests = requests.join(first_end, "target_id", "left")
-    return requests.select(*subs.columns, "m", F.when(late, F.lit("not_found")).otherwise(F.col("reason")).alias("reason"),
+    return requests.select(*received, "m", F.when(late, F.lit("not_found")).otherwise(F.col("reason")).alias("reason"),
                            (F.col("ends") & ~late).alias("ends"))
 
 

@@ -98,5 +98,5 @@ def snapshots(updates: DataFrame, subs: DataFrame) -> DataFrame:
 def changed_persons(db: Tables, updates: DataFrame, deletions: DataFrame) -> DataFrame:
     """The persons after the accepted updates and deletions."""
     accepted = F.col("reason").isNull()
-    updated = ingest.replace_persons(db, updates.where(accepted).drop("m", "reason")).version
+    updated = ingest.replace_persons(db, updates.where(accepted).drop("reason")).version
     return ingest.soft_delete_persons(db.replace(persons=updated), deletions.where(accepted)).version

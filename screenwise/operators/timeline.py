@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.operators.ids import running_within
+from screenwise.sources.scratch import stored
 
 
 def held_when_asked(changes: DataFrame, asked: DataFrame) -> DataFrame:
@@ -21,5 +22,6 @@ def held_when_asked(changes: DataFrame, asked: DataFrame) -> DataFrame:
     changes = changes.groupBy("key", "seq").agg(F.sum("added").alias("added"))
     rows = changes.withColumn("asks", F.lit(False)).unionByName(
         asked.select("key", "seq", F.lit(0).cast("bigint").alias("added"), F.lit(True).alias("asks")))
-    held = running_within(rows, "key", [F.col("seq").asc_nulls_first()], {"holders": F.col("added")})
+    # Stored, since ordering reads its input twice.
+    held = running_within(stored(rows, "holders"), "key", [F.col("seq").asc_nulls_first()], {"holders": F.col("added")})
     return held.where(F.col("asks") & (F.col("holders") > 0)).select("seq").distinct()

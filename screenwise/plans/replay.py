@@ -21,6 +21,7 @@ from screenwise.operators.timeline import held_when_asked
 from screenwise.plans.changes import commit_changes
 from screenwise.plans.store import StoreWriter
 from screenwise.sources import submissions as sb
+from screenwise.sources.scratch import stored
 from screenwise.sources.tables import FACT_TABLES, Tables, load_tables
 
 OUTCOME_COLUMNS = ("seq", "kind", "outcome", "reason", "new_id")
@@ -106,21 +107,21 @@ def _with_live_visit(visits: DataFrame, created: DataFrame, changes: DataFrame,
 def replay(spark: SparkSession, db: Tables, subs: DataFrame | None = None,
            job: str = "process_submission_log") -> tuple[DataFrame, Tables]:
     """Apply a submission log to the store; (outcome per submission, resulting store)."""
-    subs = (db.submissions if subs is None else subs).checkpoint(eager=True)
+    subs = stored(sb.with_bodies(db.submissions if subs is None else subs), "submissions")
     writer = StoreWriter(spark, db, job)
     log = judge_persons(writer, subs, reach_new=True)
     seen = {"person_lifetimes": log.lifetimes, "snapshots": log.snapshots}
 
-    stored = {"visits": writer.commit(ingest.ingest_facts(writer.db, "visit", subs, **seen))}
-    created = _created(stored["visits"])
+    outcomes = {"visits": writer.commit(ingest.ingest_facts(writer.db, "visit", subs, **seen))}
+    created = _created(outcomes["visits"])
     changes = fact_changes.judged_changes(writer.db, "visits", subs, created)
     passed = _with_live_visit(writer.db.visits, created, changes, subs).checkpoint(eager=True)
     for kind, table in (("lab", "lab_findings"), ("oncology", "oncology_findings")):
-        stored[table] = writer.commit(ingest.ingest_facts(writer.db, kind, subs, passed=passed, **seen))
+        outcomes[table] = writer.commit(ingest.ingest_facts(writer.db, kind, subs, passed=passed, **seen))
     parts = [_tagged(log.registered, "client"), _judged(log.updates), _judged(log.deletions)]
     for kind, table in zip(("visit", "lab", "oncology"), FACT_TABLES):
-        requests, _ = commit_changes(writer, table, subs, _created(stored[table]))
-        parts += [_tagged(stored[table], kind), _judged(requests)]
+        requests, _ = commit_changes(writer, table, subs, _created(outcomes[table]))
+        parts += [_tagged(outcomes[table], kind), _judged(requests)]
     change_persons(writer, log)
 
     entries = writer.output("log_entries", questions.log_entries(writer.db, subs))
@@ -147,7 +148,8 @@ def replay_persons(spark: SparkSession, db: Tables) -> tuple[DataFrame, Tables]:
     that their person had at that time.  Requests address only persons who were
     stored before the log.
     """
-    subs = db.submissions.where(F.col("kind").isin("client", "client_update", "client_delete", "visit"))
+    subs = stored(sb.with_bodies(db.submissions.where(
+        F.col("kind").isin("client", "client_update", "client_delete", "visit"))), "submissions")
     writer = StoreWriter(spark, db, "replay_person_requests")
     log = judge_persons(writer, subs, reach_new=False)
     visits = ingest.ingest_facts(writer.db.replace(persons=log.persons), "visit", subs,

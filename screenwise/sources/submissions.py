@@ -107,19 +107,27 @@ AUDIT_ENTITY = {"persons": "Clients", "visits": "Tallies", "lab_findings": "Find
                 "oncology_findings": "Oncologies"}
 
 
-def parsed(subs: DataFrame, kinds) -> DataFrame:
-    """Submissions of ``kinds`` with the body parsed into ``m`` (null when not a JSON object)."""
-    if isinstance(kinds, str):
-        kinds = (kinds,)
+def with_bodies(subs: DataFrame) -> DataFrame:
+    """``subs`` with every body parsed into ``m`` (null when not a JSON object).
+
+    Jobs that read bodies in many steps store this once; ``parsed`` then uses it.
+    """
     # In an array before a mark: a body with anything after its object, be it a bracket, does
     # not leave exactly these two.
     listed = F.concat(F.lit("["), F.col("body"), F.lit(',{"end":"1"}]'))
     marked = (F.size("m") == 2) & (F.to_json(F.get("m", F.lit(1))) == '{"end":"1"}')
-    return (subs.where(F.col("kind").isin(*kinds))
-            .withColumn("m", F.from_json(listed, f"array<{BODY_TYPE}>"))
+    return (subs.withColumn("m", F.from_json(listed, f"array<{BODY_TYPE}>"))
             .withColumn("m", F.when(marked, F.get("m", F.lit(0)))))
 
 
+def parsed(subs: DataFrame, kinds) -> DataFrame:
+    """Submissions of ``kinds`` with their body as ``m`` (see ``with_bodies``)."""
+    if isinstance(kinds, str):
+        kinds = (kinds,)
+    subs = subs.where(F.col("kind").isin(*kinds))
+    return subs if "m" in subs.columns else with_bodies(subs)
+
+
 def field(name: str) -> Column:
     """The body's text for a field (null when absent or null)."""
     return F.col("m").getItem(name)

@@ -34,3 +34,11 @@ def test_backslash_in_a_search_term(spark):
     rows = spark.createDataFrame([("a\\b",), ("ab",)], "t string")
     for options in ({}, {"lower_first": True}, {"ignore_case": False}):
         assert [r.t for r in rows.where(matches_any(["t"], "a\\b", **options)).collect()] == ["a\\b"]
+
+
+def test_stored_bodies_are_not_parsed_again(spark):
+    subs = spark.createDataFrame([("visit", '{"ClientId": 7}'), ("lab", "{}")], "kind string, body string")
+    stored = sb.with_bodies(subs).checkpoint()
+    again = sb.parsed(stored, "visit")
+    assert "from_json" not in again._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.m for r in again.collect()] == [{"ClientId": "7"}]
