@@ -282,13 +282,15 @@ FROM z"""
 PERSON_RISK_SQL = _person_risk_sql()
 
 
-def population_health(db: Tables, f: Filters = Filters()) -> DataFrame:
+def population_health(db: Tables, f: Filters = Filters(), levels: DataFrame | None = None) -> DataFrame:
     """Counts and shares of people per risk level, plus the visit volume.
 
+    ``levels`` is a stored result of ``person_risk`` over the same tables and filters, if there is one.
     The person rows and the visits per person are stacked and counted by one
     global aggregate, so the two one-row results need no cross join.
     """
-    risk = person_risk(db, f).select(F.lit(True).alias("is_person"), "risk_level")
+    levels = person_risk(db, f) if levels is None else levels
+    risk = levels.select(F.lit(True).alias("is_person"), "risk_level")
     risk = risk.withColumn("visits", F.lit(0).cast("bigint"))
     visits = facts_in_scope(db, CLIENT_LIVE, f=f).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("visits"))

@@ -58,7 +58,7 @@ def nightly_refresh(spark: SparkSession, path: str, remote: Tables | None = None
 
     out = StoreWriter(spark, current, "nightly_refresh_reports")
     person_risk = out.output("person_risk", risk.person_risk(current))
-    health = out.output("population_health", risk.population_health(current))
+    health = out.output("population_health", risk.population_health(current, levels=person_risk))
     summary = reports.summary_metrics(current)
     daily = reports.daily_summary(current)
     exports.export_csv(daily, f"{out.run}/daily_summary.csv")

@@ -6,6 +6,7 @@ import pytest
 
 from screenwise.operators import periods, risk
 from screenwise.plans import queries
+from screenwise.sources.tables import load_tables
 from tests.conftest import assert_same, duck, store
 
 STORES = ["sf0.01", "odd"]
@@ -33,3 +34,9 @@ def test_matches_sql(spark, name, query, sql):
     base = store(name)
     df = getattr(queries, query)(spark, base)
     assert_same(df, duck(base), sql)
+
+
+def test_population_health_from_stored_levels(spark):
+    db = load_tables(spark, store("sf0.001"))
+    levels = risk.person_risk(db).checkpoint()
+    assert risk.population_health(db, levels=levels).collect() == risk.population_health(db).collect()
