@@ -5,7 +5,9 @@ Counts come from depth-truncated suffix trees, built in groups of word prefixes:
 1. Three passes mark the words, then pairs, then runs of three, that may be
    frequent enough.  A phrase can't be more frequent than the runs inside it.
 2. From every word on, the text is read as far as it may be part of a frequent
-   phrase, at most one maximal phrase long.  Equal suffixes are added up.
+   phrase, at most one maximal phrase long.  Equal suffixes are added up, first
+   within each task; there is at most one per core, since each sends its own count
+   of every suffix that it meets.
 3. Suffixes are grouped by their first word, or by more words where too many
    suffixes share it.  A task sorts those of its groups and sweeps over them:
    the total of a leaf counts for every node above it.
@@ -148,9 +150,10 @@ def _frequent(docs: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarra
 def _suffixes(docs: DataFrame, marks: list[np.ndarray], depth: int) -> DataFrame:
     """``lang``, ``suffix`` and ``n``: what follows each place of the texts, as far as it may be frequent.
 
-    The empty suffix counts all words of a language.
+    The empty suffix counts all words of a language.  A suffix has a row for each task that met it.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(marks)
+    context = docs.sparkSession.sparkContext
+    sent = context.broadcast(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -184,8 +187,7 @@ def _suffixes(docs: DataFrame, marks: list[np.ndarray], depth: int) -> DataFrame
                 yield found_so_far()
         yield found_so_far()
 
-    found = docs.mapInArrow(run, "lang string, suffix string, n long")
-    return found.groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
+    return docs.coalesce(context.defaultParallelism).mapInArrow(run, "lang string, suffix string, n long")
 
 
 def _with_prefix_lengths(suffixes: DataFrame, depth: int, limit: int) -> DataFrame:
@@ -267,7 +269,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     marks: list[np.ndarray] = []
     for _ in range(min(MARKED_WORDS, longest)):
         marks.append(_frequent(docs, least, marks))
-    suffixes = stored(_suffixes(docs, marks, longest), "suffixes")
+    suffixes = stored(
+        _suffixes(docs, marks, longest).groupBy("lang", "suffix").agg(F.sum("n").alias("n")), "suffixes")
     totals = suffixes.where("suffix = ''").select("lang", "n")
     found = stored(_counts(suffixes.where("suffix <> ''"), least, longest, suffixes_per_prefix), "phrase_counts")
 

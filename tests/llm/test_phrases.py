@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from screenwise.llm import phrases
 from screenwise.llm.phrases import collocations
 
 SCHEMA = "text string, lang string, words string"
@@ -70,3 +71,19 @@ def test_no_words_no_phrases(spark):
 def test_a_very_long_text(spark):
     docs = spark.createDataFrame([("two words, " * 400_000, "en", "")], SCHEMA)
     assert [tuple(r)[1:6] for r in collocations(docs).collect()] == [(1, "two words", 400_000, 400_000, 400_000)]
+
+
+def test_more_partitions_send_no_more_counts(spark):
+    """Each core sends a phrase once, however many partitions hold it."""
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(40 * cores, numPartitions=4 * cores).selectExpr("'en' AS lang", "'one two three' AS text")
+    marks = []
+    for _ in range(3):
+        marks.append(phrases._frequent(docs, 20, marks))
+    sent = phrases._suffixes(docs, marks, 3).collect()
+    totals = Counter()
+    for row in sent:
+        totals[row.suffix] += row.n
+    n = 40 * cores
+    assert totals == {"": 3 * n, "one two three": n, "two three": n, "three": n}
+    assert len(sent) <= len(totals) * cores
